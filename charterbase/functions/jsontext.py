@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def compact_object(text):
@@ -25,7 +26,7 @@ def compact_object(text):
     return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def compact_json_object(texts: pd.Series) -> pd.Series:
     """Arrow-batched: each JSON object re-serialised compactly, member order kept."""
     return texts.map(compact_object)

@@ -108,3 +108,182 @@ def classify_pages(spark, root):
     from charterbase.operators.pages import classify_pages as classify
 
     return classify(_cap(spark, root))
+
+
+# --- ranges, shards and checkpoints ------------------------------------------
+
+def _profiles(spark, root):
+    return _t(spark, root, "registry_profiles")
+
+
+def _span(spark, root, state):
+    from charterbase.plans.backfills import default_range
+
+    return default_range(_cap(spark, root), _profiles(spark, root), state)
+
+
+def id_range(spark, root):
+    """Candidate IDs of every backfill state over the span its captures cover."""
+    from charterbase.operators.ranges import id_range as make
+
+    profiles = _profiles(spark, root)
+    out = None
+    for state in ("CO", "DE", "MD", "MO", "MS", "NY", "OH", "PA", "WY"):
+        start, end = _span(spark, root, state)
+        df = make(spark, profiles, state, start, end)
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def bucket_id_range(spark, root):
+    """100 shards of every backfill state's registry range."""
+    from charterbase.operators.ranges import bucket_all_ranges
+
+    return bucket_all_ranges(spark, _profiles(spark, root), 100)
+
+
+def read_progress(spark, root):
+    from charterbase.sources.progress import read_progress as read
+
+    return read(_t(spark, root, "progress_lines"))
+
+
+def distinct_completed(spark, root):
+    from charterbase.sources.progress import distinct_completed as done
+
+    return done(_t(spark, root, "progress_lines"))
+
+
+def resume_backfill(spark, root):
+    from charterbase.sources.progress import resume_backfill as resume
+
+    return resume(_t(spark, root, "progress_lines"))
+
+
+def pending_ids(spark, root):
+    """MO candidates over the span its ledgers cover, minus the finished ones."""
+    from charterbase.operators.ranges import id_range as make
+    from charterbase.sources.progress import done_span
+    from charterbase.sources.progress import pending_ids as pending
+
+    lines = _t(spark, root, "progress_lines")
+    start, end = done_span(lines, "MO")
+    cand = make(spark, _profiles(spark, root), "MO", start, end)
+    return pending(cand, lines, "MO")
+
+
+# --- backfills ------------------------------------------------------------------
+
+def pa_backfill(spark, root):
+    from charterbase.plans.backfills import pa_backfill as run
+
+    start, end = _span(spark, root, "PA")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+
+
+def ny_backfill(spark, root):
+    from charterbase.plans.backfills import ny_backfill as run
+
+    start, end = _span(spark, root, "NY")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+
+
+def oh_backfill(spark, root):
+    from charterbase.plans.backfills import oh_backfill as run
+
+    start, end = _span(spark, root, "OH")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+
+
+def co_backfill(spark, root):
+    from charterbase.plans.backfills import co_backfill as run
+
+    start, end = _span(spark, root, "CO")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+
+
+def de_backfill(spark, root):
+    from charterbase.plans.backfills import de_backfill as run
+
+    start, end = _span(spark, root, "DE")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+
+
+def md_backfill(spark, root):
+    from charterbase.plans.backfills import md_backfill as run
+
+    return run(spark, _cap(spark, root))
+
+
+def mo_bulk_backfill(spark, root):
+    """MO over the captured span, skipping IDs already in the done ledgers."""
+    from charterbase.plans.backfills import mo_bulk_backfill as run
+    from charterbase.sources.progress import distinct_completed as done
+
+    start, end = _span(spark, root, "MO")
+    finished = done(_t(spark, root, "progress_lines")).filter("state = 'MO'")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, done=finished)
+
+
+def ms_backfill(spark, root):
+    from charterbase.plans.backfills import ms_backfill as run
+
+    start, end = _span(spark, root, "MS")
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, 100)
+
+
+def _ms_outcomes(spark, root):
+    from charterbase.plans.backfills import ms_outcomes
+
+    start, end = _span(spark, root, "MS")
+    return ms_outcomes(spark, _cap(spark, root), _profiles(spark, root), start, end, 100), start, end
+
+
+def progress_marks(spark, root):
+    from charterbase.plans.backfills import progress_marks_from
+
+    out, start, end = _ms_outcomes(spark, root)
+    return progress_marks_from(out, spark, start, end, 100)
+
+
+def shard_summary(spark, root):
+    from charterbase.plans.backfills import shard_summary_from
+
+    out, start, end = _ms_outcomes(spark, root)
+    return shard_summary_from(out, spark, start, end, 100)
+
+
+def wy_backfill(spark, root):
+    """WY: every captured filing year, over the span of numbers captured for it."""
+    from pyspark.sql import functions as F
+
+    from charterbase.operators.ranges import expand_ranges
+    from charterbase.plans.backfills import wy_backfill_keys
+
+    cap = _cap(spark, root)
+    keys = cap.filter("profile = 'wy'").select(
+        F.regexp_extract("entity_key", "^([0-9]{4})-([0-9]+)$", 1).alias("year"),
+        F.regexp_extract("entity_key", "^([0-9]{4})-([0-9]+)$", 2).cast("long").alias("n"),
+    ).filter("year != ''")
+    spans = keys.groupBy("year").agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
+    cand = expand_ranges(spans, "lo", "hi", "n").select(
+        F.format_string("%s-%09d", F.col("year"), F.col("n")).alias("entity_key"))
+    return wy_backfill_keys(cap, cand)
+
+
+def ny_records(spark, root):
+    from charterbase.plans.backfills import ny_records as run
+
+    return run(_cap(spark, root))
+
+
+def co_records(spark, root):
+    from charterbase.plans.backfills import co_records as run
+
+    return run(_cap(spark, root))
+
+
+def md_records(spark, root):
+    from charterbase.plans.backfills import md_records as run
+
+    return run(_cap(spark, root))
