@@ -287,3 +287,69 @@ def md_records(spark, root):
     from charterbase.plans.backfills import md_records as run
 
     return run(_cap(spark, root))
+
+
+# --- hits, records and provenance ---------------------------------------------
+
+def first_hit(spark, root):
+    from charterbase.operators.records import first_hit as run
+
+    return run(_cap(spark, root), _profiles(spark, root))
+
+
+def join_hits_details(spark, root):
+    from charterbase.operators.records import join_hits_details as run
+
+    return run(_cap(spark, root), _profiles(spark, root))
+
+
+def filter_valid_records(spark, root):
+    from charterbase.operators.records import filter_valid_records as run
+
+    return run(_cap(spark, root))
+
+
+def fold_label_values(spark, root):
+    """Field maps folded from the WY general label/value pairs."""
+    from charterbase.operators.records import fold_label_values as run
+
+    return run(wy.wy_general(_cap(spark, root)))
+
+
+def latest_per_day(spark, root):
+    from charterbase.operators.records import latest_per_day as run
+
+    return run(_cap(spark, root))
+
+
+def add_source_urls(spark, root):
+    from charterbase.operators.records import add_source_urls as run
+
+    return run(_cap(spark, root))
+
+
+def clean_columns(spark, root):
+    """Raw text of PA, DE and OH extractions, cleaned by each profile's variant."""
+    from charterbase.operators.records import clean_raw_columns
+
+    return clean_raw_columns(_cap(spark, root))
+
+
+def project_paths(spark, root):
+    """OH entity fields read by nested path, with casts and defaults."""
+    from charterbase.operators.records import OH_SPECS
+    from charterbase.operators.records import project_paths as run
+
+    return run(_cap(spark, root), "oh", "detail", OH_SPECS)
+
+
+def quarantine_pages(spark, root):
+    from charterbase.operators.records import quarantine_pages as run
+
+    return run(_cap(spark, root))
+
+
+def read_captures_table(spark, root):
+    from charterbase.sources.tables import read_captures_table as run
+
+    return run(spark, root)
