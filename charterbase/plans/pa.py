@@ -55,9 +55,13 @@ def _value(entries, label):
     return F.coalesce(clean_value(v, "pa"), F.lit(""))
 
 
+def detail_columns_of(entries):
+    """The twelve fixed columns of a detail list column."""
+    return [_value(entries, label).alias(name) for name, label in DETAIL_LABELS]
+
+
 def detail_columns(entries_col="entries"):
-    e = F.col(entries_col)
-    return [_value(e, label).alias(name) for name, label in DETAIL_LABELS]
+    return detail_columns_of(F.col(entries_col))
 
 
 def pa_details(captures: DataFrame) -> DataFrame:
