@@ -48,4 +48,7 @@ def map_pages(df: DataFrame, parse, page_schema: StructType, keep=("capture_id",
             arrays.append(pa.array(errors, type=pa.string()))
             yield pa.RecordBatch.from_arrays(arrays, names=keep + ["page", "error"])
 
+    from charterbase.session import ship_package
+
+    ship_package(df.sparkSession)
     return df.select(*keep, body).mapInArrow(run, out_schema)

@@ -12,6 +12,9 @@ from charterbase.schemas import PROFILES, TABLES
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table under ``root`` with its declared schema."""
+    from charterbase.session import ship_package
+
+    ship_package(spark)
     path = os.path.join(root, f"{name}.parquet")
     return spark.read.schema(TABLES[name]).parquet(path)
 
