@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from charterbase.operators import attempts, hits
 from charterbase.plans import al, ca, co, de, fl, md, mo, ms, nc, oh, pa, wy
-from charterbase.sources.tables import read_captures, read_table
+from charterbase.sources import tables
 
 
 def _cap(spark: SparkSession, root: str) -> DataFrame:
-    return read_captures(spark, root)
+    return tables.read_captures(spark, root)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    return tables.read_table(spark, root, name)
 
 
 # --- extraction jobs ---------------------------------------------------------
@@ -66,6 +66,12 @@ def json_search_hits(spark, root): return hits.json_search_hits(_cap(spark, root
 def ms_search_hits(spark, root): return hits.ms_search_hits(_cap(spark, root))
 
 
+def link_search_hits(spark, root):
+    from charterbase.operators.records import link_search_hits as run
+
+    return run(_cap(spark, root))
+
+
 def match_hits_numeric(spark, root):
     return hits.match_hits_numeric(hits.json_search_hits(_cap(spark, root)))
 
@@ -349,7 +355,33 @@ def quarantine_pages(spark, root):
     return run(_cap(spark, root))
 
 
-def read_captures_table(spark, root):
-    from charterbase.sources.tables import read_captures_table as run
+def read_captures(spark, root):
+    """The captures table under its declared schema, one row per log row."""
+    return tables.read_captures_table(spark, root)
+
+
+# --- lookups ----------------------------------------------------------------------
+
+def route_by_state(spark, root):
+    from charterbase.operators.lookups import route_by_state as run
+
+    return run(_t(spark, root, "lookup_requests"), _profiles(spark, root))
+
 
-    return run(spark, root)
+def lookup_demand(spark, root, k: int = 10):
+    from charterbase.operators.lookups import lookup_demand as run
+
+    return run(_t(spark, root, "lookup_requests"), k)
+
+
+def registry_lookups(spark, root):
+    from charterbase.operators.lookups import registry_lookups as run
+
+    return run(_t(spark, root, "lookup_requests"), _cap(spark, root), _profiles(spark, root))
+
+
+def assemble_records(spark, root):
+    """Every profile's records, serialised under the registries' own labels."""
+    from charterbase.plans.records import assemble_records as run
+
+    return run(_cap(spark, root))

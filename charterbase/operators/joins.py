@@ -34,3 +34,13 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left", t
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
     ).drop("_hot")
     return lhs.join(rhs, keys + ["_salt"], how).drop("_salt")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    For side tables that are small by nature (one row per state or profile): the
+    count proves the bound at run time, and a table that outgrew it simply takes
+    the shuffle join path instead of exhausting executor memory.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

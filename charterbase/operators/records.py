@@ -31,6 +31,17 @@ def _link_hits(pages: DataFrame) -> DataFrame:
         "capture_id", "l.pos", F.col("l.href").alias("ref"), F.lit(None).cast("array<string>").alias("title"))
 
 
+def link_search_hits(captures: DataFrame) -> DataFrame:
+    """NC and MO lookup detail links of search pages, resolved against the capture's site base."""
+    cols = ("capture_id", "profile", "entity_key")
+    out = None
+    for pages in (nc.nc_search_pages(captures), mo.mo_lookup_search_pages(captures)):
+        links = pages.select(*cols, F.explode("page.links").alias("l")).select(
+            *cols, F.col("l.pos").cast("int").alias("pos"), F.col("l.link").alias("link"))
+        out = links if out is None else out.unionByName(links)
+    return out.dropDuplicates(["capture_id", "pos"])
+
+
 def candidate_hits(captures: DataFrame) -> DataFrame:
     """Matched hits of every profile as (capture_id, pos, ref, title)."""
     jh = json_search_hits(captures)

@@ -30,12 +30,15 @@ NC_ADDRESS_KEYS = ["mailing address", "Principal office address", "Registered of
 def al_record(p: Column) -> Column:
     general = F.struct(p["entity_name"].alias("Entity Name"),
                        *[p[c].alias(label) for c, label in zip(al.GENERAL_COLUMNS, al.GENERAL_LABELS)])
-    roles = []
-    for section, role in AL_ROLE_SECTIONS:
-        rows = F.filter(p["parties"], lambda x, r=role: x["role"] == r)
-        roles.append(F.transform(rows, lambda x, r=role: F.struct(
-            x["name"].alias(f"{r} Name"), x["street_address"].alias(f"{r} Street Address"),
-            x["mailing_address"].alias(f"{r} Mailing Address"))).alias(section))
+    def role_rows(role):
+        # Spark reads a second lambda parameter as the element index, so the role is
+        # bound by this closure rather than a default argument.
+        rows = F.filter(p["parties"], lambda x: x["role"] == role)
+        return F.transform(rows, lambda x: F.struct(
+            x["name"].alias(f"{role} Name"), x["street_address"].alias(f"{role} Street Address"),
+            x["mailing_address"].alias(f"{role} Mailing Address")))
+
+    roles = [role_rows(role).alias(section) for section, role in AL_ROLE_SECTIONS]
     tx = F.transform(p["transactions"], lambda t: F.map_from_arrays(
         F.array(F.lit("Transaction Date"), t["label"]), F.array(t["date"], t["value"])))
     docs = F.transform(F.when(F.size(p["documents"]) > 0, p["documents"]).otherwise(F.array(F.lit(""))),
