@@ -385,3 +385,30 @@ def assemble_records(spark, root):
     from charterbase.plans.records import assemble_records as run
 
     return run(_cap(spark, root))
+
+
+# --- snapshots and shard files ----------------------------------------------------
+
+def snapshot_versions(spark, root):
+    from charterbase.sources.snapshots import snapshot_versions as run
+
+    return run(_t(spark, root, "snapshot_objects"))
+
+
+def snapshot_changes(spark, root):
+    from charterbase.sources.snapshots import snapshot_changes, snapshot_versions
+
+    return snapshot_changes(snapshot_versions(_t(spark, root, "snapshot_objects")))
+
+
+def union_shards(spark, root):
+    from charterbase.sources.shards import union_shards as run
+
+    return run(_t(spark, root, "shard_lines"))
+
+
+def ms_merge_shards(spark, root):
+    """The MS shards merged in BusinessId order (the ranked table; ``write_merged`` publishes it)."""
+    from charterbase.sources.shards import merge_shards
+
+    return merge_shards(_t(spark, root, "shard_lines")).drop("line")
