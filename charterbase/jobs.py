@@ -238,11 +238,11 @@ def ms_backfill(spark, root):
     return run(spark, _cap(spark, root), _profiles(spark, root), start, end, 100)
 
 
-def _ms_outcomes(spark, root):
+def _ms_outcomes(spark, root, n: int = 100):
     from charterbase.plans.backfills import ms_outcomes
 
     start, end = _span(spark, root, "MS")
-    return ms_outcomes(spark, _cap(spark, root), _profiles(spark, root), start, end, 100), start, end
+    return ms_outcomes(spark, _cap(spark, root), _profiles(spark, root), start, end, n), start, end
 
 
 def progress_marks(spark, root):
@@ -412,3 +412,62 @@ def ms_merge_shards(spark, root):
     from charterbase.sources.shards import merge_shards
 
     return merge_shards(_t(spark, root, "shard_lines")).drop("line")
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _stream_of_table(spark, root, name, files_per_batch: int = 1):
+    """A file stream over one stored table (the table's own file in ``root``)."""
+    from charterbase.schemas import TABLES
+
+    return (spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+            .option("maxFilesPerTrigger", files_per_batch).parquet(root))
+
+
+def stream_lookups(spark, root):
+    """Lookup requests answered as a stream against stored per-key answers; returns the answers written."""
+    from charterbase.operators.joins import bounded_broadcast
+    from charterbase.operators.lookups import MAX_PROFILE_ROWS, key_answers, lookup_profiles
+    from charterbase.session import scratch_path
+    from charterbase.streaming.jobs import latest_per_key, start_lookup_stream
+
+    base = scratch_path(spark, "stream-lookups")
+    profiles = _profiles(spark, root)
+    names = [r["profile"] for r in lookup_profiles(profiles).select("profile").distinct().collect()]
+    key_answers(_cap(spark, root), names).write.parquet(f"{base}/answers")
+    answers = spark.read.parquet(f"{base}/answers")
+    routes = bounded_broadcast(lookup_profiles(profiles), MAX_PROFILE_ROWS)
+    q = start_lookup_stream(_stream_of_table(spark, root, "lookup_requests"), routes, answers,
+                            f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return latest_per_key(spark, f"{base}/out", ["request_id"])
+
+
+def stream_ingest(spark, root):
+    """Captures ingested as a stream, one kept attempt per request key; returns the kept table."""
+    from charterbase.session import scratch_path
+    from charterbase.streaming.jobs import latest_per_key, start_ingest_stream
+
+    base = scratch_path(spark, "stream-ingest")
+    q = start_ingest_stream(_stream_of_table(spark, root, "captures"), f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    from charterbase.schemas import REQUEST_KEY
+
+    return latest_per_key(spark, f"{base}/out", REQUEST_KEY)
+
+
+def stream_progress(spark, root, n: int = 100, files: int = 8):
+    """MS outcomes replayed from their ledger as a stream into per-shard counts and resume points."""
+    from charterbase.plans.backfills import write_outcome_ledger
+    from charterbase.schemas import OUTCOME_LEDGER
+    from charterbase.session import scratch_path
+    from charterbase.streaming.jobs import latest_per_key, start_progress_stream
+
+    out, _, _ = _ms_outcomes(spark, root, n)
+    base = scratch_path(spark, "stream-progress")
+    write_outcome_ledger(out, _cap(spark, root), "ms", f"{base}/ledger", files)
+    stream = (spark.readStream.schema(OUTCOME_LEDGER).option("maxFilesPerTrigger", 1)
+              .parquet(f"{base}/ledger"))
+    q = start_progress_stream(stream, f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return latest_per_key(spark, f"{base}/out", ["shard"])

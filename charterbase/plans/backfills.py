@@ -446,6 +446,22 @@ def ms_outcomes(spark, captures, profiles, start, end, n: int = 100) -> DataFram
     return out.withColumn("outcome", outcome)
 
 
+def write_outcome_ledger(outcomes: DataFrame, captures: DataFrame, profile: str, path: str,
+                         files: int = 8) -> None:
+    """Append candidates' outcomes to a Parquet ledger in the order they finished.
+
+    A candidate finished when its last capture was fetched; never-captured
+    candidates come last.  The rows are range-partitioned on that time into
+    ``files`` parts, so a stream over the ledger sees them in time order.
+    """
+    last = of_profile(captures, profile).groupBy("entity_key").agg(F.max("fetched_at").alias("finished_at"))
+    rows = outcomes.join(last, "entity_key", "left").select(
+        F.col("id").cast("long"), "entity_key", F.col("shard").cast("int"), "shard_start", "shard_end", "outcome",
+        "finished_at")
+    order = F.coalesce(F.unix_micros("finished_at"), F.lit((1 << 62)))
+    rows.repartitionByRange(files, order, "id").sortWithinPartitions(order, "id").write.mode("append").parquet(path)
+
+
 def ms_filing_ids(cap: DataFrame) -> DataFrame:
     from charterbase.operators.hits import ms_search_hits
 

@@ -99,3 +99,16 @@ PROFILES = (
 
 # Columns that identify one request: all attempts of it share them.
 REQUEST_KEY = ["run_id", "profile", "entity_key", "step", "ref"]
+
+# The outcome ledger a backfill appends as candidates finish: one row per candidate.
+OUTCOME_LEDGER = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("entity_key", StringType()),
+        StructField("shard", IntegerType()),
+        StructField("shard_start", LongType()),
+        StructField("shard_end", LongType()),
+        StructField("outcome", StringType()),
+        StructField("finished_at", TimestampType()),
+    ]
+)
