@@ -10,6 +10,7 @@ tables themselves, so every job covers all the data it is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from charterbase.operators import attempts, hits
 from charterbase.plans import al, ca, co, de, fl, md, mo, ms, nc, oh, pa, wy
@@ -471,3 +472,22 @@ def stream_progress(spark, root, n: int = 100, files: int = 8):
     q = start_progress_stream(stream, f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return latest_per_key(spark, f"{base}/out", ["shard"])
+
+
+# --- entities across states ---------------------------------------------------------
+
+def entity_directory(spark, root):
+    """One typed row per state and entity, from its latest usable detail page."""
+    from charterbase.operators.entities import entity_directory as run
+    from charterbase.operators.records import join_hits_details as hits
+
+    cap = _cap(spark, root)
+    names = hits(cap, _profiles(spark, root)).filter(F.col("hit_name").isNotNull()).select(
+        "detail_capture_id", "hit_name").dropDuplicates(["detail_capture_id"])
+    return run(cap, names)
+
+
+def entity_status_changes(spark, root):
+    from charterbase.operators.entities import entity_status_changes as run
+
+    return run(_cap(spark, root))
