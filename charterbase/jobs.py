@@ -491,3 +491,13 @@ def entity_status_changes(spark, root):
     from charterbase.operators.entities import entity_status_changes as run
 
     return run(_cap(spark, root))
+
+
+def extract_pages(spark, root):
+    """The declared-spec extractor run over every usable WY filing page."""
+    from charterbase.operators.extract import WY_FILING_SPEC
+    from charterbase.operators.extract import extract_pages as run
+    from charterbase.plans.common import pages_of
+
+    pages = pages_of(_cap(spark, root), "wy", "detail").dropDuplicates(["capture_id"])
+    return run(pages, WY_FILING_SPEC)
