@@ -73,7 +73,7 @@ def label_attempts(captures: DataFrame, policies: DataFrame) -> DataFrame:
         .when(contains(F.col("blocked_statuses"), F.col("status_")), "blocked")
         .when(contains(F.col("final_errors"), F.col("error_kind")), "failed")
         .when(not_retried, "failed")
-        .when(~F.col("uncounted_") & (F.col("counted") >= F.col("max_attempts")), "exhausted")
+        .when(F.col("counted") >= F.col("max_attempts"), "exhausted")
         .otherwise("retry")
     )
     return df.withColumn("outcome", outcome)
@@ -130,3 +130,36 @@ def capture_health(captures: DataFrame, policies: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("attempts",) + OUTCOMES + ("requests", "unrecovered")],
     )
+
+
+# The same labels stated in SQL over the stored tables (an independent check of
+# ``classify_attempts``): one row per capture_id with its outcome.
+ATTEMPT_OUTCOMES_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT capture_id, run_id, profile, entity_key, step, ref, attempt, fetched_at,
+         http_status, error_kind, body
+  FROM captures
+), s AS (
+  SELECT a.*, p.*,
+         (http_status = 200 AND body IS NOT NULL AND regexp_matches(body, '[^\s\x0B\x1C-\x1F\x85\p{Z}]')) AS ok,
+         CASE WHEN http_status = 200 THEN NULL ELSE http_status END AS st
+  FROM a LEFT JOIN retry_policies p USING (profile)
+), c AS (
+  SELECT *,
+         SUM(CASE WHEN st IS NOT NULL AND st = uncounted_status THEN 0 ELSE 1 END) OVER (
+           PARTITION BY run_id, profile, entity_key, step, ref
+           ORDER BY attempt, fetched_at, capture_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS counted
+  FROM s
+)
+SELECT capture_id,
+  CASE
+    WHEN ok THEN 'ok'
+    WHEN st IS NOT NULL AND list_contains(final_statuses, st) THEN 'not_found'
+    WHEN st IS NOT NULL AND list_contains(blocked_statuses, st) THEN 'blocked'
+    WHEN error_kind IS NOT NULL AND list_contains(final_errors, error_kind) THEN 'failed'
+    WHEN len(retry_statuses) > 0 AND (st IS NULL OR NOT list_contains(retry_statuses, st)) THEN 'failed'
+    WHEN counted >= max_attempts THEN 'exhausted'
+    ELSE 'retry'
+  END AS outcome
+FROM c
+"""

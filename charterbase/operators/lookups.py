@@ -167,3 +167,31 @@ def answer_requests(requests: DataFrame, routes: DataFrame, answers: DataFrame)
         F.when(F.col("status") != "success", message[F.col("status")]).alias("message"),
         F.when(F.col("status") == "success", F.col("data")).alias("data"),
     )
+
+
+# ``route_by_state`` stated in SQL over the stored tables.
+ROUTED_REQUESTS_SQL = r"""
+WITH r AS (
+  SELECT lower(state) AS state_lc, min(profile) AS profile
+  FROM registry_profiles WHERE family = 'lookup' GROUP BY 1
+)
+SELECT q.request_id, r.profile, r.profile IS NULL AS rejected
+FROM lookup_requests q
+LEFT JOIN r ON r.state_lc = lower(regexp_replace(q.state, '^[\s\x0B\x1C-\x1F\x85\p{Z}]+|[\s\x0B\x1C-\x1F\x85\p{Z}]+$', '', 'g'))
+"""
+
+# ``lookup_demand`` (k = 10) stated in SQL over the stored tables.
+TOP_REQUESTED_KEYS_SQL = r"""
+WITH n AS (
+  SELECT upper(regexp_replace(state, '^[\s\x0B\x1C-\x1F\x85\p{Z}]+|[\s\x0B\x1C-\x1F\x85\p{Z}]+$', '', 'g')) AS state,
+         regexp_replace(entity_key, '^[\s\x0B\x1C-\x1F\x85\p{Z}]+|[\s\x0B\x1C-\x1F\x85\p{Z}]+$', '', 'g') AS entity_key,
+         requested_at
+  FROM lookup_requests
+), c AS (
+  SELECT state, entity_key, count(*) AS requests, min(requested_at) AS first_at, max(requested_at) AS last_at
+  FROM n WHERE entity_key IS NOT NULL AND entity_key <> '' GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY requests DESC, entity_key ASC) AS rank FROM c
+)
+SELECT state, entity_key, requests, first_at, last_at, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""

@@ -288,3 +288,16 @@ def quarantine_pages(captures: DataFrame) -> DataFrame:
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("append").partitionBy("step").parquet(path)
+
+
+# ``latest_per_day`` stated in SQL over the stored captures.
+LATEST_DAILY_WRITES_SQL = """
+WITH d AS (
+  SELECT DISTINCT capture_id, state, entity_key, fetched_at FROM captures
+  WHERE profile IN ('ny', 'oh', 'pa') AND step = 'detail' AND http_status = 200
+    AND body IS NOT NULL AND regexp_matches(body, '[^\\s\\x0B\\x1C-\\x1F\\x85\\p{Z}]')
+)
+SELECT state, CAST(timezone('UTC', fetched_at) AS DATE) AS day, entity_key,
+       arg_max(capture_id, (fetched_at, capture_id)) AS capture_id, count(*) AS writes
+FROM d GROUP BY 1, 2, 3
+"""

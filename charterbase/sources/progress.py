@@ -90,3 +90,48 @@ def done_span(lines: DataFrame, state: str):
     row = df.agg(F.min("shard_start").alias("a"), F.max("shard_end").alias("b")).first()
     return row["a"], row["b"]
 
+
+
+# ``read_progress`` stated in SQL over the stored lines.
+CHECKPOINTS_SQL = """
+WITH f AS (
+  SELECT DISTINCT file_name, line_no, line,
+         upper(regexp_extract(file_name, '^([^/]+)/progress_([0-9]+)_([0-9]+)\\.(txt|json)$', 1)) AS state,
+         lower(regexp_extract(file_name, '^([^/]+)/progress_([0-9]+)_([0-9]+)\\.(txt|json)$', 1)) AS folder,
+         CAST(regexp_extract(file_name, '^([^/]+)/progress_([0-9]+)_([0-9]+)\\.(txt|json)$', 2) AS BIGINT) AS shard_start,
+         CAST(regexp_extract(file_name, '^([^/]+)/progress_([0-9]+)_([0-9]+)\\.(txt|json)$', 3) AS BIGINT) AS shard_end,
+         regexp_replace(line, '^[\\s\\x0B\\x1C-\\x1F\\x85\\p{Z}]+|[\\s\\x0B\\x1C-\\x1F\\x85\\p{Z}]+$', '', 'g') AS t
+  FROM progress_lines
+  WHERE regexp_matches(file_name, '^([^/]+)/progress_([0-9]+)_([0-9]+)\\.(txt|json)$')
+), files AS (
+  SELECT file_name, state, folder, shard_start, shard_end,
+         arg_min(t, line_no) AS first_t, string_agg(line, chr(10) ORDER BY line_no) AS body
+  FROM f WHERE folder <> 'mo' GROUP BY ALL
+)
+SELECT file_name, state, CASE WHEN folder = 'oh' THEN 'next' ELSE 'last' END AS kind, shard_start, shard_end,
+  CASE
+    WHEN folder = 'ms' THEN
+      CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                AND json_type(body, '$.last_id') IN ('UBIGINT', 'BIGINT')
+           THEN CAST(json_extract(body, '$.last_id') AS BIGINT) ELSE shard_start - 1 END
+    WHEN folder = 'oh' THEN coalesce(CASE WHEN regexp_matches(first_t, '^[0-9]+$') THEN TRY_CAST(first_t AS BIGINT) END, 1)
+    ELSE CASE WHEN regexp_matches(first_t, '^[0-9]+$') THEN TRY_CAST(first_t AS BIGINT) END
+  END AS id
+FROM files
+UNION ALL
+SELECT DISTINCT file_name, state, 'done', shard_start, shard_end, CAST(t AS BIGINT)
+FROM f WHERE folder = 'mo' AND regexp_matches(t, '^[0-9]+$')
+"""
+
+# ``distinct_completed`` stated in SQL over the stored lines.
+DONE_IDS_SQL = """
+WITH f AS (
+  SELECT DISTINCT file_name, line_no, line FROM progress_lines
+  WHERE regexp_matches(file_name, '^mo/progress_([0-9]+)_([0-9]+)\\.(txt|json)$')
+), t AS (
+  SELECT 'MO' AS state,
+         regexp_replace(line, '^[\\s\\x0B\\x1C-\\x1F\\x85\\p{Z}]+|[\\s\\x0B\\x1C-\\x1F\\x85\\p{Z}]+$', '', 'g') AS v
+  FROM f
+)
+SELECT state, CAST(v AS BIGINT) AS id, count(*) AS n_lines FROM t WHERE regexp_matches(v, '^[0-9]+$') GROUP BY 1, 2
+"""

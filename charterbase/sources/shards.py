@@ -75,3 +75,26 @@ def merge_shards(lines: DataFrame, folder: str = "ms") -> DataFrame:
 def write_merged(ranked: DataFrame, path: str) -> None:
     """Write the merged lines as one JSON-lines dataset in rank order; inputs are never touched."""
     ranked.orderBy("rank").select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+
+
+# ``merge_shards`` (without the line text) stated in SQL over the stored lines.
+MERGED_ORDER_SQL = """
+WITH f AS (
+  SELECT DISTINCT file_name, line_no, line FROM shard_lines
+  WHERE starts_with(file_name, 'ms/')
+    AND starts_with(regexp_extract(file_name, '([^/]*)$', 1), 'data_ids_')
+    AND ends_with(file_name, '.jsonl')
+    AND json_valid(line) AND json_type(line) = 'OBJECT'
+), r AS (
+  SELECT file_name, line_no, line,
+         coalesce(TRY_CAST(split_part(regexp_extract(file_name, '([^/]*)$', 1), '_', 3) AS BIGINT), 0) AS shard_start,
+         TRY_CAST(json_extract(line, '$.BusinessId') AS BIGINT) AS business_id,
+         json_extract_string(line, '$.FilingId') AS filing_id,
+         CASE WHEN json_type(line, '$.OfficersDirectors') = 'ARRAY'
+              THEN CAST(json_array_length(line, '$.OfficersDirectors') AS INTEGER) END AS n_officers
+  FROM f
+)
+SELECT file_name, line_no, shard_start, business_id, filing_id, n_officers,
+       row_number() OVER (ORDER BY coalesce(business_id, 0), shard_start, line, file_name, line_no) AS rank
+FROM r
+"""
