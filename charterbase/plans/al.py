@@ -95,8 +95,8 @@ def parse_al_detail(body):
     parties, error = [], False
     for role in ROLES:
         names = values_of(f"{role} Name")
-        streets = values_of(f"{role} Street Address") or [""]
-        mails = values_of(f"{role} Mailing Address") or [""]
+        streets = values_of(f"{role} Street Address")
+        mails = values_of(f"{role} Mailing Address")
         if not names:
             parties.append({"role": role, "pos": 0, "name": "", "street_address": "", "mailing_address": ""})
             continue
