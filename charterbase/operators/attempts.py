@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from charterbase.operators.joins import SIDE_TABLE_ROWS, bounded_broadcast
 from charterbase.operators.pages import is_blank, with_usability
 from charterbase.schemas import REQUEST_KEY
 
@@ -48,7 +49,7 @@ def _attempt_meta(captures: DataFrame) -> DataFrame:
 def label_attempts(captures: DataFrame, policies: DataFrame) -> DataFrame:
     """Every distinct attempt with its policy columns, counted attempts and outcome."""
     meta = _attempt_meta(captures)
-    pol = F.broadcast(policies)  # one row per profile: fixed and tiny
+    pol = bounded_broadcast(policies, SIDE_TABLE_ROWS)  # one row per profile
     df = meta.join(pol, "profile", "left")
     ok = (F.col("http_status") == 200) & ~F.col("blank")
     # a 200 with a blank body is a failure without a status

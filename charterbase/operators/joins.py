@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
 
+# Side tables keyed by state or profile (registry profiles, retry policies): one
+# row per state and family, so a few hundred rows at most.
+SIDE_TABLE_ROWS = 1_000
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left", threshold: int = 100_000,
                    buckets: int = 32, salt_source: str | None = None) -> DataFrame:
@@ -26,7 +30,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left", t
     if n_hot == 0 or n_hot > MAX_HOT_KEYS:
         return left.join(right, keys, how)
     hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    src = F.col(salt_source) if salt_source else F.monotonically_increasing_id()
+    # the salt is a hash of the row itself, so a retried task salts every row the same way
+    src = F.col(salt_source) if salt_source else F.xxhash64(*[F.col(c) for c in left.columns])
     lhs = left.join(hot, keys, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(src), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from charterbase.functions.text import trim_ws
-from charterbase.operators.joins import bounded_broadcast, skew_safe_join
+from charterbase.operators.joins import SIDE_TABLE_ROWS, bounded_broadcast, skew_safe_join
 
 # Messages of the error envelopes, one per status.
 MESSAGES = {
@@ -28,8 +28,7 @@ MESSAGES = {
 # Profiles whose lookup starts with a search page whose hit leads to the detail page.
 SEARCH_FIRST = ("ca", "de", "mo_lookup", "nc", "pa")
 
-# Registry profiles: one row per state and family, so at most a few hundred rows.
-MAX_PROFILE_ROWS = 1_000
+MAX_PROFILE_ROWS = SIDE_TABLE_ROWS
 
 
 def lookup_profiles(profiles: DataFrame) -> DataFrame:

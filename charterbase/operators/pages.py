@@ -1,4 +1,4 @@
-"""Page classification (F4): which status-200 bodies are usable content.
+"""Page classification: which status-200 bodies are usable content.
 
 MO sites answer with a human-verification page, a "URL Not Found" banner or an
 unrendered shell; DE answers with a CAPTCHA form.  These tests need the element

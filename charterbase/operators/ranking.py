@@ -33,5 +33,6 @@ def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
     offsets = spark.createDataFrame([(r["_pid"], s) for r, s in zip(counts, starts)], "_pid int, _off long")
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    # one row per partition, built on the driver from counts it already holds
     ranked = ordered.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + within + 1)
     return ranked.drop("_ord", "_pid", "_mid", "_off")

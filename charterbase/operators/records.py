@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charterbase.operators.attempts import first_usable_attempt
+from charterbase.operators.joins import SIDE_TABLE_ROWS, bounded_broadcast
 from charterbase.operators.hits import (
     ca_name, json_search_hits, match_hits_numeric, match_hits_title, ms_search_hits, pa_entity_number, pa_name,
     pa_title_parts,
@@ -87,7 +88,7 @@ def first_hit_with_titles(captures: DataFrame, profiles: DataFrame) -> DataFrame
     bf = profiles.filter(F.col("family") == "backfill").select(
         F.col("profile"), F.col("id_start"), F.col("id_end"))
     num = F.regexp_extract("entity_key", "([0-9]+)$", 1).try_cast("long")
-    hits = hits.join(F.broadcast(bf), "profile", "left").withColumn(
+    hits = hits.join(bounded_broadcast(bf, SIDE_TABLE_ROWS), "profile", "left").withColumn(
         "keep_all", (F.col("profile") == "de") & num.between(F.col("id_start"), F.col("id_end")))
     top = hits.groupBy(*HIT_KEY).agg(F.min("pos").alias("top"))
     hits = hits.join(top, HIT_KEY, "inner").filter(F.col("keep_all") | (F.col("pos") == F.col("top")))

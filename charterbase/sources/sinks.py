@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from charterbase.operators.joins import bounded_broadcast
 from charterbase.session import ensure_checkpoint_dir
 
+# States times days one snapshot write touches; a run usually writes one day.
+SNAPSHOT_DAYS = 100_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
@@ -61,7 +65,8 @@ def write_snapshot(spark: SparkSession, records: DataFrame, root: str, run_date:
             "id long, written_at timestamp, record string, state string, snapshot_date string"
         ).json(root)
         touched = new.select("state", "snapshot_date").distinct()
-        old = old.join(F.broadcast(touched), ["state", "snapshot_date"], "left_semi")
+        # one row per state and day written by this run
+        old = old.join(bounded_broadcast(touched, SNAPSHOT_DAYS), ["state", "snapshot_date"], "left_semi")
         merged = old.select(*new.columns).unionByName(new)
     ensure_checkpoint_dir(spark)
     latest = latest_per_key(merged, ["state", "snapshot_date", "id"], ["written_at"]).checkpoint(eager=True)

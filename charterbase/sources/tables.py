@@ -1,4 +1,4 @@
-"""Scans of the stored tables with their declared schemas (S3 and friends)."""
+"""Scans of the stored tables with their declared schemas."""
 
 from __future__ import annotations
 
