@@ -45,3 +45,38 @@ def duck(sf_dir, sql, tables=("captures", "lookup_requests", "progress_lines", "
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
+
+
+T0 = None
+
+
+def make_captures(spark, rows):
+    """A captures DataFrame from dicts; unspecified columns take plain defaults.
+
+    ``fetched_at`` may be given as seconds after a fixed start time.  All bodies
+    and keys built with this helper are made up for the tests.
+    """
+    import datetime as dt
+
+    from charterbase.schemas import CAPTURES
+
+    start = dt.datetime(2026, 1, 5, 0, 0, 0)
+    out = []
+    for i, r in enumerate(rows):
+        d = {
+            "capture_id": i + 1, "run_id": "run-1", "profile": "pa", "state": "PA", "entity_key": "1",
+            "step": "search", "ref": "", "attempt": 1, "fetched_at": 0, "url": None, "http_status": 200,
+            "error_kind": None, "retry_after_s": None, "body": None,
+        }
+        d.update(r)
+        if isinstance(d["fetched_at"], (int, float)):
+            d["fetched_at"] = start + dt.timedelta(seconds=d["fetched_at"])
+        out.append(tuple(d[f.name] for f in CAPTURES.fields))
+    return spark.createDataFrame(out, CAPTURES)
+
+
+def table_of(spark, name, rows):
+    """One of the stored tables' schemas filled with ``rows`` (tuples in column order)."""
+    from charterbase.schemas import TABLES
+
+    return spark.createDataFrame(rows, TABLES[name])
