@@ -21,6 +21,17 @@ def _cap(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_captures(spark, root)
 
 
+def _staged(spark: SparkSession, root: str, profiles=None) -> DataFrame:
+    """Captures for jobs that read many registries' pages or one registry's many page types.
+
+    They read a copy partitioned by profile and step, so each branch of the plan
+    scans only its own folders (see ``tables.staged_captures``).
+    """
+    from charterbase.schemas import PROFILES
+
+    return tables.staged_captures(spark, root, profiles or PROFILES)
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return tables.read_table(spark, root, name)
 
@@ -185,7 +196,7 @@ def pa_backfill(spark, root):
     from charterbase.plans.backfills import pa_backfill as run
 
     start, end = _span(spark, root, "PA")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+    return run(spark, _staged(spark, root, ("pa",)), _profiles(spark, root), start, end)
 
 
 def ny_backfill(spark, root):
@@ -206,20 +217,20 @@ def co_backfill(spark, root):
     from charterbase.plans.backfills import co_backfill as run
 
     start, end = _span(spark, root, "CO")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+    return run(spark, _staged(spark, root, ("co",)), _profiles(spark, root), start, end)
 
 
 def de_backfill(spark, root):
     from charterbase.plans.backfills import de_backfill as run
 
     start, end = _span(spark, root, "DE")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+    return run(spark, _staged(spark, root, ("de",)), _profiles(spark, root), start, end)
 
 
 def md_backfill(spark, root):
     from charterbase.plans.backfills import md_backfill as run
 
-    return run(spark, _cap(spark, root))
+    return run(spark, _staged(spark, root, ("md",)))
 
 
 def mo_bulk_backfill(spark, root):
@@ -287,13 +298,13 @@ def ny_records(spark, root):
 def co_records(spark, root):
     from charterbase.plans.backfills import co_records as run
 
-    return run(_cap(spark, root))
+    return run(_staged(spark, root, ("co",)))
 
 
 def md_records(spark, root):
     from charterbase.plans.backfills import md_records as run
 
-    return run(_cap(spark, root))
+    return run(_staged(spark, root, ("md",)))
 
 
 # --- hits, records and provenance ---------------------------------------------
@@ -301,19 +312,19 @@ def md_records(spark, root):
 def first_hit(spark, root):
     from charterbase.operators.records import first_hit as run
 
-    return run(_cap(spark, root), _profiles(spark, root))
+    return run(_staged(spark, root), _profiles(spark, root))
 
 
 def join_hits_details(spark, root):
     from charterbase.operators.records import join_hits_details as run
 
-    return run(_cap(spark, root), _profiles(spark, root))
+    return run(_staged(spark, root), _profiles(spark, root))
 
 
 def filter_valid_records(spark, root):
     from charterbase.operators.records import filter_valid_records as run
 
-    return run(_cap(spark, root))
+    return run(_staged(spark, root))
 
 
 def fold_label_values(spark, root):
@@ -339,7 +350,7 @@ def clean_columns(spark, root):
     """Raw text of PA, DE and OH extractions, cleaned by each profile's variant."""
     from charterbase.operators.records import clean_raw_columns
 
-    return clean_raw_columns(_cap(spark, root))
+    return clean_raw_columns(_staged(spark, root))
 
 
 def project_paths(spark, root):
@@ -353,7 +364,7 @@ def project_paths(spark, root):
 def quarantine_pages(spark, root):
     from charterbase.operators.records import quarantine_pages as run
 
-    return run(_cap(spark, root))
+    return run(_staged(spark, root, ("wy",)))
 
 
 def read_captures(spark, root):
@@ -378,14 +389,14 @@ def lookup_demand(spark, root, k: int = 10):
 def registry_lookups(spark, root):
     from charterbase.operators.lookups import registry_lookups as run
 
-    return run(_t(spark, root, "lookup_requests"), _cap(spark, root), _profiles(spark, root))
+    return run(_t(spark, root, "lookup_requests"), _staged(spark, root), _profiles(spark, root))
 
 
 def assemble_records(spark, root):
     """Every profile's records, serialised under the registries' own labels."""
     from charterbase.plans.records import assemble_records as run
 
-    return run(_cap(spark, root))
+    return run(_staged(spark, root))
 
 
 # --- snapshots and shard files ----------------------------------------------------
@@ -435,7 +446,7 @@ def stream_lookups(spark, root):
     base = scratch_path(spark, "stream-lookups")
     profiles = _profiles(spark, root)
     names = [r["profile"] for r in lookup_profiles(profiles).select("profile").distinct().collect()]
-    key_answers(_cap(spark, root), names).write.parquet(f"{base}/answers")
+    key_answers(_staged(spark, root), names).write.parquet(f"{base}/answers")
     answers = spark.read.parquet(f"{base}/answers")
     routes = bounded_broadcast(lookup_profiles(profiles), MAX_PROFILE_ROWS)
     q = start_lookup_stream(_stream_of_table(spark, root, "lookup_requests"), routes, answers,
@@ -481,7 +492,7 @@ def entity_directory(spark, root):
     from charterbase.operators.entities import entity_directory as run
     from charterbase.operators.records import join_hits_details as hits
 
-    cap = _cap(spark, root)
+    cap = _staged(spark, root)
     names = hits(cap, _profiles(spark, root)).filter(F.col("hit_name").isNotNull()).select(
         "detail_capture_id", "hit_name").dropDuplicates(["detail_capture_id"])
     return run(cap, names)
@@ -490,7 +501,7 @@ def entity_directory(spark, root):
 def entity_status_changes(spark, root):
     from charterbase.operators.entities import entity_status_changes as run
 
-    return run(_cap(spark, root))
+    return run(_staged(spark, root))
 
 
 def extract_pages(spark, root):

@@ -97,6 +97,9 @@ PROFILES = (
     "ms", "nc", "ny", "oh", "pa", "wy",
 )
 
+# The page types a request fetches.
+STEPS = ("search", "detail", "history", "property", "assumed_names", "addresses")
+
 # Columns that identify one request: all attempts of it share them.
 REQUEST_KEY = ["run_id", "profile", "entity_key", "step", "ref"]
 

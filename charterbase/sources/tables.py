@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.schemas import PROFILES, TABLES
+from charterbase.schemas import PROFILES, STEPS, TABLES
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,6 +34,48 @@ def read_captures(spark: SparkSession, root: str, dedupe: bool = False) -> DataF
     return df
 
 
+_STAGED: dict = {}
+_STAGE_LOCK = threading.Lock()
+
+
+def _signature(spark: SparkSession, path: str):
+    """(bytes, files, modification time) of a stored table, so a changed input is staged again."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
+def staged_captures(spark: SparkSession, root: str, profiles=PROFILES) -> DataFrame:
+    """The captures of ``profiles``, read through a copy partitioned by profile and step.
+
+    Jobs that assemble several registries' pages read the attempt log once per
+    registry and page type.  On an unsorted table every such scan reads every
+    body; on this copy each branch's ``profile``/``step`` filter prunes to its
+    own folders.  The copy is written once per input version (size, file count
+    and modification time) into the shared checkpoint folder, with no shuffle:
+    each scan task writes its rows to the folders they belong to.  A table that
+    is already stored partitioned this way can be read with ``read_captures``.
+    """
+    from charterbase.session import scratch_path
+
+    src = os.path.join(root, "captures.parquet")
+    want = frozenset(profiles)
+    sig = (id(spark.sparkContext._jsc), os.path.abspath(src) if "://" not in src else src,
+           _signature(spark, src))
+    with _STAGE_LOCK:
+        path = next((p for (k, have), p in _STAGED.items() if k == sig and want <= have), None)
+        if path is None:
+            path = scratch_path(spark, "captures-by-profile")
+            raw = read_table(spark, root, "captures")
+            (raw.filter(F.col("profile").isin(*sorted(want)) & F.col("step").isin(*STEPS))
+             .write.partitionBy("profile", "step").parquet(path))
+            _STAGED[(sig, want)] = path
+    staged = spark.read.schema(TABLES["captures"]).parquet(path)
+    return staged.filter(F.col("profile").isin(*sorted(want))).select(*TABLES["captures"].fieldNames())
+
+
 def distinct_captures(df: DataFrame) -> DataFrame:
     """One row per capture_id, unknown profiles rejected; columns and bodies unchanged."""
     return df.filter(F.col("profile").isin(*PROFILES)).dropDuplicates(["capture_id"])

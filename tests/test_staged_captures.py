@@ -1,0 +1,36 @@
+"""The partitioned copy of captures returns the same rows as the stored table and prunes by partition."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from charterbase.sources import tables
+from tests.conftest import make_captures
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_staged_copy_equals_table_and_is_reused(spark):
+    root = tempfile.mkdtemp(prefix="captures-")
+    # made-up log rows of three registries, one row repeated
+    cap = make_captures(spark, [
+        dict(profile="pa", step="search", body="{}"), dict(profile="pa", step="detail", ref="9", body="{}"),
+        dict(profile="wy", state="WY", step="detail", body="<html></html>"),
+        dict(profile="ms", state="MS", step="search", http_status=None, error_kind="read_timeout"),
+    ])
+    cap.unionByName(cap.limit(1)).coalesce(1).write.parquet(os.path.join(root, "captures.parquet"))
+    raw = tables.read_captures(spark, root)
+
+    staged = tables.staged_captures(spark, root)
+    assert staged.columns == raw.columns
+    assert _rows(staged) == _rows(raw)
+
+    only_pa = tables.staged_captures(spark, root, ("pa",))
+    assert _rows(only_pa) == _rows(raw.filter("profile = 'pa'"))
+    # the same input version is staged once; a subset reuses the full copy
+    assert len([k for k in tables._STAGED if k[0][1].endswith(os.path.join(root, "captures.parquet"))]) == 1
+    plan = only_pa._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(profile" in plan or "PartitionFilters: [profile" in plan
