@@ -420,7 +420,7 @@ def union_shards(spark, root):
 
 
 def ms_merge_shards(spark, root):
-    """The MS shards merged in BusinessId order (the ranked table; ``write_merged`` publishes it)."""
+    """The MS shards merged in BusinessId order (the ranked table; ``compact_sorted`` publishes it)."""
     from charterbase.sources.shards import merge_shards
 
     return merge_shards(_t(spark, root, "shard_lines")).drop("line")

@@ -136,10 +136,10 @@ def registry_lookups(requests: DataFrame, captures: DataFrame, profiles: DataFra
     if answers is None:
         names = [r["profile"] for r in lookup_profiles(profiles).select("profile").distinct().collect()]
         answers = key_answers(captures, names)
-    return answer_requests(requests, routes, answers)
+    return lookup_entities(requests, routes, answers)
 
 
-def answer_requests(requests: DataFrame, routes: DataFrame, answers: DataFrame) -> DataFrame:
+def lookup_entities(requests: DataFrame, routes: DataFrame, answers: DataFrame) -> DataFrame:
     """Route requests, normalise keys and join them to the per-key answers.
 
     The join is many-to-one and the popular key may hold a large share of the

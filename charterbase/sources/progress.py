@@ -78,6 +78,39 @@ def resume_backfill(lines: DataFrame) -> DataFrame:
     return cand.join(done, ["file_name", "id"], "left_anti").select("state", "shard_start", "id")
 
 
+def resume_ids(ids: DataFrame, checkpoints: DataFrame, bucket: int = 1 << 16) -> DataFrame:
+    """Candidates still to do: past the checkpoint of the shard file whose range holds them.
+
+    ``ids`` has ``state`` and ``id``; ``checkpoints`` is :func:`read_progress`
+    output.  Kept are IDs ``>`` a last ID (all when it is null), ``>=`` a next ID,
+    and IDs not in a done ledger; IDs outside every checkpointed shard of their
+    state are kept too, since nothing recorded them.  Output: state, shard_start
+    (null outside any shard), id.
+
+    Matching an ID to the shard whose range holds it is a range join.  Both sides
+    are keyed by (state, id div ``bucket``): a shard is listed once per bucket it
+    overlaps, so the join is an equi-join on the bucket plus a range check, and
+    no state's candidates meet in one task.
+    """
+    shards = checkpoints.groupBy("file_name", "state", "kind", "shard_start", "shard_end").agg(
+        F.min(F.when(F.col("kind") == "last", F.coalesce(F.col("id") + 1, F.col("shard_start")))
+              .when(F.col("kind") == "next", F.col("id"))
+              .otherwise(F.col("shard_start"))).alias("lo"))
+    b = F.lit(bucket).cast("long")
+    shards = shards.withColumn("b", F.explode(F.sequence(F.floor(F.col("shard_start") / b).cast("long"),
+                                                         F.floor(F.col("shard_end") / b).cast("long"))))
+    cand = ids.select(F.upper(F.col("state")).alias("state"), "id").withColumn(
+        "b", F.floor(F.col("id") / b).cast("long"))
+    inside = F.col("c.id").between(F.col("s.shard_start"), F.col("s.shard_end"))
+    joined = cand.alias("c").join(shards.alias("s"), (F.col("c.state") == F.col("s.state"))
+                                  & (F.col("c.b") == F.col("s.b")) & inside, "left")
+    joined = joined.select(F.col("c.state").alias("state"), F.col("c.id").alias("id"), "s.file_name",
+                           "s.shard_start", "s.lo")
+    past = joined.filter(F.col("file_name").isNull() | (F.col("id") >= F.col("lo")))
+    done = checkpoints.filter(F.col("kind") == "done").select("file_name", "id")
+    return past.join(done, ["file_name", "id"], "left_anti").select("state", "shard_start", "id")
+
+
 def pending_ids(candidates: DataFrame, lines: DataFrame, state: str) -> DataFrame:
     """Candidates of ``state`` that are not in its done ledgers."""
     done = distinct_completed(lines).filter(F.col("state") == state.upper()).select("id")

@@ -9,7 +9,7 @@ skipped, never fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from charterbase.functions.codec import json_object
@@ -72,11 +72,44 @@ def merge_shards(lines: DataFrame, folder: str = "ms") -> DataFrame:
     return global_rank(rows, order, "rank")
 
 
-def write_merged(ranked: DataFrame, path: str) -> None:
-    """Write the merged lines as one JSON-lines dataset in rank order; inputs are never touched."""
+def compact_sorted(ranked: DataFrame, path: str) -> None:
+    """Write the merged lines as one JSON-lines dataset in rank order; inputs are never touched.
+
+    The sort is a range-partitioned ``orderBy``: part files follow each other in
+    rank order and no task holds more than its range.
+    """
     ranked.orderBy("rank").select(F.col("line").alias("value")).write.mode("overwrite").text(path)
 
 
+def read_jsonl_shards(spark, folder: str, pattern: str = "data_ids*.jsonl", block_rows: int = 1 << 20) -> DataFrame:
+    """Lines of JSON-lines shard files under ``folder`` as (file_name, line_no, line).
+
+    ``file_name`` is the file's parent folder and base name (``ms/data_ids_A_B.jsonl``),
+    the layout ``merge_shards`` and ``union_shards`` read.  Files are read as
+    splittable text, so a large file is spread over many tasks.  Line numbers come
+    from the split each line was read in: a small table of per-split line counts
+    (one row per split) gives each split's first line number, and a line's place
+    inside its split gives the rest.  ``block_rows`` bounds that table for the
+    broadcast; beyond it the join shuffles.
+    """
+    from charterbase.operators.joins import bounded_broadcast
+
+    raw = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
+           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("mid")))
+    # a split's lines keep their file order inside the task that reads them
+    blocks = raw.groupBy("path", "block").agg(F.min("mid").alias("first_mid"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("first_line", F.coalesce(before, F.lit(0)) + 1).drop("n")
+    numbered = raw.join(bounded_broadcast(blocks, block_rows), ["path", "block"])
+    parts = F.split("path", "/")
+    name = F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
+    return numbered.select(name.alias("file_name"),
+                           (F.col("first_line") + F.col("mid") - F.col("first_mid")).cast("int").alias("line_no"),
+                           "line")
+
+
 # ``merge_shards`` (without the line text) stated in SQL over the stored lines.
 MERGED_ORDER_SQL = """
 WITH f AS (

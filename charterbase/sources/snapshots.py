@@ -30,6 +30,17 @@ def _field(v, state, which: int):
     return expr
 
 
+def read_entity_objects(spark, root: str) -> DataFrame:
+    """Stored snapshot objects under ``root`` as (path, content), the gzipped bytes untouched.
+
+    Each object is one small file, so the binary file source reads it whole; the
+    path keeps its ``snapshots/STATE/YYYY-MM-DD/ID.json.gz`` tail for
+    ``snapshot_versions``.
+    """
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz")
+            .option("recursiveFileLookup", "true").load(root).select("path", "content"))
+
+
 def snapshot_versions(objects: DataFrame) -> DataFrame:
     """One row per parsed object: state, snapshot_date, id, name, status, version.
 

@@ -128,3 +128,43 @@ def test_ledger_json_is_what_the_backfill_writes(spark):
     lines = table_of(spark, "progress_lines", [("ms/progress_123456789000_123456789099.json", 1, text)])
     row = progress.read_progress(lines).collect()[0]
     assert (row["shard_start"], row["shard_end"], row["id"]) == (123456789000, 123456789099, 123456789012)
+
+
+def test_resume_ids_agrees_with_resume_backfill(spark):
+    lines = table_of(spark, "progress_lines", LINES)
+    # every ID of every checkpointed shard, plus IDs no checkpoint covers
+    spans = progress.read_progress(lines).select("state", "shard_start", "shard_end").distinct()
+    ids = ranges.expand_ranges(spans, "shard_start", "shard_end").select("state", "id").unionByName(
+        spark.createDataFrame([("CO", 5_000), ("mo", 399)], "state string, id long"))
+    got = {(r["state"], r["shard_start"], r["id"]) for r in progress.resume_ids(ids, progress.read_progress(lines),
+                                                                                  bucket=16).collect()}
+    want = {(r["state"], r["shard_start"], r["id"]) for r in progress.resume_backfill(lines).collect()}
+    assert got == want | {("CO", None, 5_000), ("MO", None, 399)}
+
+
+def test_read_jsonl_shards_numbers_lines(spark):
+    import os
+    import tempfile
+
+    from charterbase.sources import shards
+
+    folder = tempfile.mkdtemp(prefix="shards-")
+    os.makedirs(os.path.join(folder, "ms"))
+    # made-up shard files: one long enough to be read in several splits
+    big = [json.dumps({"BusinessId": i, "FilingId": f"F{i}"}) for i in range(3000)]
+    with open(os.path.join(folder, "ms", "data_ids_0_2999.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(os.path.join(folder, "ms", "data_ids_5_6.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write('{"BusinessId": 5}\n\n{"BusinessId": 6\n')
+    with open(os.path.join(folder, "ms", "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("not a shard\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in shards.read_jsonl_shards(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("ms/data_ids_0_2999.jsonl", i + 1): t for i, t in enumerate(big)}
+    want.update({("ms/data_ids_5_6.jsonl", 1): '{"BusinessId": 5}', ("ms/data_ids_5_6.jsonl", 2): "",
+                 ("ms/data_ids_5_6.jsonl", 3): '{"BusinessId": 6'})
+    assert got == want

@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from charterbase.operators.joins import skew_safe_join
-from charterbase.operators.lookups import answer_requests
+from charterbase.operators.lookups import lookup_entities
 from charterbase.operators.ranking import global_rank
 from charterbase.schemas import OUTCOME_LEDGER
 from charterbase.sources import shards, snapshots
@@ -144,6 +144,34 @@ def test_lookup_envelopes(spark):
     answers = spark.createDataFrame([("pa", "7", "success", '{"a": 1}')],
                                     "profile string, entity_key string, status string, data string")
     got = {r["request_id"]: (r["status"], r["success"], r["data"]) for r in
-           answer_requests(req, routes, answers).collect()}
+           lookup_entities(req, routes, answers).collect()}
     assert got == {1: ("success", True, '{"a": 1}'), 2: ("unknown_state", False, None),
                    3: ("bad_input", False, None), 4: ("not_captured", False, None), 5: ("bad_input", False, None)}
+
+
+def test_entity_objects_read_from_files(spark):
+    root = tempfile.mkdtemp(prefix="objects-")
+    # made-up stored objects in the snapshots/STATE/DAY/ID.json.gz layout
+    for day, status in (("2026-01-05", "Active"), ("2026-01-08", "Revoked")):
+        folder = os.path.join(root, "snapshots", "OH", day)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "77.json.gz"), "wb") as fh:
+            fh.write(_gz(json.dumps({"business_name": "C", "status": status})))
+    objects = snapshots.read_entity_objects(spark, root)
+    got = sorted((r["id"], str(r["snapshot_date"]), r["status"]) for r in
+                 snapshots.snapshot_versions(objects).collect())
+    assert got == [(77, "2026-01-05", "Active"), (77, "2026-01-08", "Revoked")]
+
+
+def test_compact_sorted_writes_rank_order(spark):
+    lines = [("ms/data_ids_1_3.jsonl", n, json.dumps({"BusinessId": b})) for n, b in ((1, 3), (2, 1), (3, 2))]
+    lines += [("ms/data_ids_4_5.jsonl", 1, json.dumps({"BusinessId": 0})), ("ms/data_ids_4_5.jsonl", 2, "{bad")]
+    ranked = shards.merge_shards(table_of(spark, "shard_lines", lines))
+    out = os.path.join(tempfile.mkdtemp(prefix="merged-"), "merged")
+    shards.compact_sorted(ranked, out)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    written = []
+    for f in parts:
+        with open(os.path.join(out, f), encoding="utf-8") as fh:
+            written += [json.loads(x)["BusinessId"] for x in fh if x.strip()]
+    assert written == [0, 1, 2, 3]
