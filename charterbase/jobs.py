@@ -512,3 +512,11 @@ def extract_pages(spark, root):
 
     pages = pages_of(_cap(spark, root), "wy", "detail").dropDuplicates(["capture_id"])
     return run(pages, WY_FILING_SPEC)
+
+
+def officer_directory(spark, root):
+    """People named on detail pages across registries, grouped by normalised name."""
+    from charterbase.operators.people import latest_details, officer_directory as run, party_rows
+
+    cap = _staged(spark, root, ("al", "fl", "ms", "nc", "pa", "wy"))
+    return run(party_rows(cap), latest_details(cap))
