@@ -78,9 +78,8 @@ def key_answers(captures: DataFrame, lookup_profile_names) -> DataFrame:
     latest run.  Columns: profile, entity_key, status, data.
     """
     from charterbase.operators.attempts import first_usable_attempt
-    from charterbase.operators.records import candidate_hits, filter_valid_records
-    from charterbase.plans import al
-    from charterbase.plans.records import assemble_records
+    from charterbase.operators.records import candidate_hits
+    from charterbase.plans.records import assemble_records_flagged
 
     cap = captures.filter(F.col("profile").isin(*lookup_profile_names))
     run_key = ["run_id", "profile", "entity_key"]
@@ -95,17 +94,15 @@ def key_answers(captures: DataFrame, lookup_profile_names) -> DataFrame:
     matched = usable_search.join(candidate_hits(cap).select("capture_id").distinct(), "capture_id", "left_semi") \
         .select(*run_key).distinct().withColumn("has_hit", F.lit(True))
 
-    details = fua.filter((F.col("step") == "detail") & F.col("usable")).select(*run_key, "capture_id")
-    validity = filter_valid_records(cap).select("capture_id", "valid")
-    party_errors = al.al_pages(cap).filter(F.col("page.parse_error")).select("capture_id").distinct() \
-        .withColumn("party_error", F.lit(True))
-    detail_valid = details.join(validity, "capture_id", "left").join(party_errors, "capture_id", "left") \
-        .groupBy(*run_key).agg(F.max(F.coalesce(F.col("valid"), F.lit(False))
-                                     & ~F.coalesce(F.col("party_error"), F.lit(False))).alias("valid"))
-    records = assemble_records(cap).select(*run_key, "record")
+    # For the lookup profiles a usable detail page yields a valid record exactly when
+    # its record could be assembled (AL: a name; PA: a non-empty detail list; the
+    # others: a parsed page) and AL found no role with fewer addresses than names,
+    # so validity comes out of the same page passes that build the records.
+    records = assemble_records_flagged(cap, fua, lookup_profile_names).select(
+        *run_key, "record", (~F.col("parse_error")).alias("valid"))
 
     df = (runs.join(last_seen, run_key, "left").join(matched, run_key, "left")
-          .join(detail_valid, run_key, "left").join(records, run_key, "left"))
+          .join(records, run_key, "left"))
     search_first = F.col("profile").isin(*SEARCH_FIRST)
     search_ok = F.coalesce(F.col("search_ok"), F.lit(False))
     detail_ok = F.coalesce(F.col("detail_ok"), F.lit(False))

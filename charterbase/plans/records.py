@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from charterbase.operators.attempts import first_usable_attempt
 from charterbase.plans import al, ca, de, fl, mo, ms, nc, oh, pa, wy
 from charterbase.plans.common import map_last_wins
+from charterbase.schemas import PROFILES
 
 # AL role sections and the key prefix of their entries.
 AL_ROLE_SECTIONS = [("Organizers", "Organizer"), ("Members", "Member"), ("Directors", "Director"),
@@ -165,79 +166,111 @@ def assemble_records(captures: DataFrame) -> DataFrame:
 
     Each record is built from the first usable attempt of each of its pages.
     """
-    fua = first_usable_attempt(captures)
-    parts = []
-
-    def pages(df, extra=()):
-        return df.select(F.col("capture_id"), F.col("page").alias("p"), *extra).dropDuplicates(["capture_id"])
-
-    d = _details(fua, "al").join(pages(al.al_pages(captures)), "capture_id")
-    parts.append(d.select(*KEY, _json(al_record(F.col("p"))).alias("record")))
-
-    d = _details(fua, "ca").join(ca.ca_drawers(captures).select("capture_id", "details").dropDuplicates(["capture_id"]),
-                                 "capture_id")
-    name = F.regexp_replace(F.coalesce(F.get(F.filter("details", lambda x: x["LABEL"] == "Business Name"), 0)["VALUE"],
-                                       F.lit("")), "^\\s+|\\s+$", "")
-    parts.append(d.select(*KEY, _json(ca_record(F.col("details"), name)).alias("record")))
-
-    d = _details(fua, "de").join(pages(de.de_detail_pages(captures)), "capture_id")
-    from charterbase.operators.records import DE_PAGE_PATH
-
-    parts.append(d.select(*KEY, _json(de_record(F.col("p"), F.lit(DE_PAGE_PATH))).alias("record")))
+    return assemble_records_flagged(captures).drop("parse_error")
 
-    d = _details(fua, "fl").join(pages(fl.fl_pages(captures)), "capture_id")
-    parts.append(d.select(*KEY, _json(fl_record(F.col("p"))).alias("record")))
 
-    d = _details(fua, "mo_lookup").join(pages(mo.mo_lookup_detail_pages(captures)), "capture_id")
-    addr_pages = mo.map_pages(mo.pages_of(captures, "mo_lookup", "addresses"), mo.parse_mo_lookup_addresses,
-                              mo.ADDRESS_PAGE, keep=("capture_id",))
-    a = _details(fua, "mo_lookup", "addresses").join(pages(addr_pages), "capture_id").select(
-        "run_id", "entity_key", F.col("p.rows").alias("addresses"))
-    d = d.join(a, ["run_id", "entity_key"], "left")
-    parts.append(d.select(*KEY, _json(mo_lookup_record(F.col("p"), F.col("addresses"), F.col("ref"))).alias("record")))
+def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None, profiles=None) -> DataFrame:
+    """``assemble_records`` plus ``parse_error``: the page parsed but broke a registry rule.
 
-    d = _details(fua, "nc").join(pages(nc.nc_pages(captures)), "capture_id")
-    parts.append(d.select(*KEY, _json(nc_record(F.col("p"))).alias("record")))
-
-    d = _details(fua, "ms").join(pages(ms.ms_detail_pages(captures)), "capture_id")
-    parts.append(d.select(*KEY, _json(ms_record(F.col("p"), F.col("entity_key").try_cast("long"), F.col("ref"))).alias("record")))
-
-    d = _details(fua, "mo_bulk").join(pages(mo.mo_bulk_pages(captures)), "capture_id")
-    parts.append(d.select(*KEY, _json(mo_bulk_record(F.col("p"), F.col("entity_key"))).alias("record")))
-
-    d = _details(fua, "wy").join(pages(wy.wy_detail_pages(captures)), "capture_id")
-    parts.append(d.select(*KEY, _json(F.struct(F.col("entity_key").alias("Filing ID"),
-                                               *_wy_parts(F.col("p")))).alias("record")))
+    Only AL has such a rule (a role with fewer addresses than names); its record
+    is still built, and callers that answer lookups turn the flag into an error.
+    ``fua`` may pass in a :func:`first_usable_attempt` the caller already holds;
+    ``profiles`` limits the records to those registries (all when None).
+    """
+    fua = first_usable_attempt(captures) if fua is None else fua
+    want = set(PROFILES if profiles is None else profiles)
+    parts = []
 
-    lists = pa.detail_lists(captures).select("capture_id", "entries").dropDuplicates(["capture_id"])
-    d = _details(fua, "pa").join(lists, "capture_id")
-    parts.append(d.select(*KEY, _json(pa_record(F.col("entries"), F.lit(None).cast("array<string>"),
-                                                F.col("ref"))).alias("record")))
+    def pages(df, extra=()):
+        return df.select(F.col("capture_id"), F.col("page").alias("p"), *extra).dropDuplicates(["capture_id"])
 
-    ohp = oh.oh_parsed(captures).filter("valid").dropDuplicates(["capture_id"])
-    d = _details(fua, "oh").join(ohp.drop("run_id", "entity_key", "fetched_at", "attempt"), "capture_id")
-    parts.append(d.select(*KEY, F.to_json(oh_record(), {"ignoreNullFields": "false"}).alias("record")))
+    if "al" in want:
+        d = _details(fua, "al").join(pages(al.al_pages(captures)), "capture_id")
+        parts.append(d.select(*KEY, _json(al_record(F.col("p"))).alias("record"),
+                              F.col("p.parse_error").alias("parse_error")))
+
+    if "ca" in want:
+        d = _details(fua, "ca").join(ca.ca_drawers(captures).select("capture_id", "details").dropDuplicates(["capture_id"]),
+                                     "capture_id")
+        name = F.regexp_replace(F.coalesce(F.get(F.filter("details", lambda x: x["LABEL"] == "Business Name"), 0)["VALUE"],
+                                           F.lit("")), "^\\s+|\\s+$", "")
+        parts.append(d.select(*KEY, _json(ca_record(F.col("details"), name)).alias("record")))
+
+    if "de" in want:
+        d = _details(fua, "de").join(pages(de.de_detail_pages(captures)), "capture_id")
+        from charterbase.operators.records import DE_PAGE_PATH
+
+        parts.append(d.select(*KEY, _json(de_record(F.col("p"), F.lit(DE_PAGE_PATH))).alias("record")))
+
+    if "fl" in want:
+        d = _details(fua, "fl").join(pages(fl.fl_pages(captures)), "capture_id")
+        parts.append(d.select(*KEY, _json(fl_record(F.col("p"))).alias("record")))
+
+    if "mo_lookup" in want:
+        d = _details(fua, "mo_lookup").join(pages(mo.mo_lookup_detail_pages(captures)), "capture_id")
+        addr_pages = mo.map_pages(mo.pages_of(captures, "mo_lookup", "addresses"), mo.parse_mo_lookup_addresses,
+                                  mo.ADDRESS_PAGE, keep=("capture_id",))
+        a = _details(fua, "mo_lookup", "addresses").join(pages(addr_pages), "capture_id").select(
+            "run_id", "entity_key", F.col("p.rows").alias("addresses"))
+        d = d.join(a, ["run_id", "entity_key"], "left")
+        parts.append(d.select(*KEY, _json(mo_lookup_record(F.col("p"), F.col("addresses"), F.col("ref"))).alias("record")))
+
+    if "nc" in want:
+        d = _details(fua, "nc").join(pages(nc.nc_pages(captures)), "capture_id")
+        parts.append(d.select(*KEY, _json(nc_record(F.col("p"))).alias("record")))
+
+    if "ms" in want:
+        d = _details(fua, "ms").join(pages(ms.ms_detail_pages(captures)), "capture_id")
+        parts.append(d.select(*KEY, _json(ms_record(F.col("p"), F.col("entity_key").try_cast("long"), F.col("ref"))).alias("record")))
+
+    if "mo_bulk" in want:
+        d = _details(fua, "mo_bulk").join(pages(mo.mo_bulk_pages(captures)), "capture_id")
+        parts.append(d.select(*KEY, _json(mo_bulk_record(F.col("p"), F.col("entity_key"))).alias("record")))
+
+    if "wy" in want:
+        d = _details(fua, "wy").join(pages(wy.wy_detail_pages(captures)), "capture_id")
+        parts.append(d.select(*KEY, _json(F.struct(F.col("entity_key").alias("Filing ID"),
+                                                   *_wy_parts(F.col("p")))).alias("record")))
+
+    if "pa" in want:
+        lists = pa.detail_lists(captures).select("capture_id", "entries").dropDuplicates(["capture_id"])
+        d = _details(fua, "pa").join(lists, "capture_id")
+        parts.append(d.select(*KEY, _json(pa_record(F.col("entries"), F.lit(None).cast("array<string>"),
+                                                    F.col("ref"))).alias("record")))
+
+    if "oh" in want:
+        ohp = oh.oh_parsed(captures).filter("valid").dropDuplicates(["capture_id"])
+        d = _details(fua, "oh").join(ohp.drop("run_id", "entity_key", "fetched_at", "attempt"), "capture_id")
+        parts.append(d.select(*KEY, F.to_json(oh_record(), {"ignoreNullFields": "false"}).alias("record")))
 
     from charterbase.plans.backfills import co_records, md_records, ny_records
 
-    c = co_records(captures)
-    parts.append(c.select("run_id", F.lit("co").alias("profile"), "entity_key", F.to_json(F.struct(
-        F.col("details").alias("Details"), F.col("registered_agent").alias("Registered Agent"),
-        F.col("history").alias("History and Documents"))).alias("record")))
-    m = md_records(captures)
-    parts.append(m.select("run_id", F.lit("md").alias("profile"), "entity_key", F.to_json(F.struct(
-        F.col("entity_key").alias("Business ID"), F.col("general").alias("General Information"),
-        F.col("filing_history").alias("Filing History"),
-        F.col("annual_reports").alias("Annual Report/Personal Property Tax Filings"),
-        F.col("assessments").alias("Personal Property Assessments Summary"))).alias("record")))
-    n = ny_records(captures)
-    parts.append(n.select("run_id", F.lit("ny").alias("profile"), "entity_key", F.concat(
-        F.lit('{"entity_information":'), F.col("entity_information"), F.lit(',"entity_assumed_name_history":'),
-        F.coalesce(F.col("entity_assumed_name_history"), F.lit("null")), F.lit("}")).alias("record")))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if "co" in want:
+        c = co_records(captures)
+        parts.append(c.select("run_id", F.lit("co").alias("profile"), "entity_key", F.to_json(F.struct(
+            F.col("details").alias("Details"), F.col("registered_agent").alias("Registered Agent"),
+            F.col("history").alias("History and Documents"))).alias("record")))
+    if "md" in want:
+        m = md_records(captures)
+        parts.append(m.select("run_id", F.lit("md").alias("profile"), "entity_key", F.to_json(F.struct(
+            F.col("entity_key").alias("Business ID"), F.col("general").alias("General Information"),
+            F.col("filing_history").alias("Filing History"),
+            F.col("annual_reports").alias("Annual Report/Personal Property Tax Filings"),
+            F.col("assessments").alias("Personal Property Assessments Summary"))).alias("record")))
+    if "ny" in want:
+        n = ny_records(captures)
+        parts.append(n.select("run_id", F.lit("ny").alias("profile"), "entity_key", F.concat(
+            F.lit('{"entity_information":'), F.col("entity_information"), F.lit(',"entity_assumed_name_history":'),
+            F.coalesce(F.col("entity_assumed_name_history"), F.lit("null")), F.lit("}")).alias("record")))
+
+    out = None
+    for p in parts:
+        if "parse_error" not in p.columns:
+            p = p.withColumn("parse_error", F.lit(False))
+        out = p if out is None else out.unionByName(p)
+    if out is None:
+        return captures.sparkSession.createDataFrame(
+            [], "run_id string, profile string, entity_key string, record string, parse_error boolean")
     return out.dropDuplicates(KEY)
 
 
