@@ -17,7 +17,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     ship_package(spark)
     path = os.path.join(root, f"{name}.parquet")
-    return spark.read.schema(TABLES[name]).parquet(path)
+    # a table stored partitioned reads its partition columns last; keep the declared order
+    return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].fieldNames())
 
 
 def read_captures(spark: SparkSession, root: str, dedupe: bool = False) -> DataFrame:
@@ -47,6 +48,16 @@ def _signature(spark: SparkSession, path: str):
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
 
 
+def _partitioned_by_profile(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of ``profile=...`` partitions."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith("profile=") for st in fs.listStatus(hpath))
+
+
 def staged_captures(spark: SparkSession, root: str, profiles=PROFILES) -> DataFrame:
     """The captures of ``profiles``, read through a copy partitioned by profile and step.
 
@@ -62,6 +73,10 @@ def staged_captures(spark: SparkSession, root: str, profiles=PROFILES) -> DataFr
 
     src = os.path.join(root, "captures.parquet")
     want = frozenset(profiles)
+    if _partitioned_by_profile(spark, src):
+        # already stored in the layout the copy would have: read it in place
+        stored = spark.read.schema(TABLES["captures"]).parquet(src)
+        return stored.filter(F.col("profile").isin(*sorted(want))).select(*TABLES["captures"].fieldNames())
     sig = (id(spark.sparkContext._jsc), os.path.abspath(src) if "://" not in src else src,
            _signature(spark, src))
     with _STAGE_LOCK:

@@ -34,3 +34,14 @@ def test_staged_copy_equals_table_and_is_reused(spark):
     assert len([k for k in tables._STAGED if k[0][1].endswith(os.path.join(root, "captures.parquet"))]) == 1
     plan = only_pa._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(profile" in plan or "PartitionFilters: [profile" in plan
+
+
+def test_partitioned_table_is_read_in_place(spark):
+    root = tempfile.mkdtemp(prefix="captures-parted-")
+    cap = make_captures(spark, [dict(profile="pa", body="{}"), dict(profile="wy", state="WY", step="detail", body="x")])
+    cap.write.partitionBy("profile", "step").parquet(os.path.join(root, "captures.parquet"))
+    before = set(tables._STAGED.values())
+    got = tables.staged_captures(spark, root, ("wy",))
+    assert set(tables._STAGED.values()) == before
+    assert [r["profile"] for r in got.collect()] == ["wy"]
+    assert got.columns == tables.read_captures(spark, root).columns
