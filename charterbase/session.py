@@ -21,6 +21,17 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Sizing defaults, applied only where the cluster's own configuration is silent.
+SIZE_CONF = {
+    # A page body is up to several KB of HTML plus a 1-6 KB hidden form value;
+    # 2,000 rows per Arrow batch keeps one batch of bodies and their parsed trees
+    # in a Python worker well under 100 MB, whatever the scan split size (the
+    # default 128 MB splits keep a 100 TB scan near 800,000 tasks).
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Shuffled rows are small typed rows; AQE coalesces toward 128 MB partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app: str = "charterbase", extra: dict | None = None) -> SparkSession:
@@ -39,6 +50,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark.sparkContext.setLogLevel("ERROR")
     for k, v in JOB_CONF.items():
         spark.conf.set(k, v)
+    launched = spark.sparkContext.getConf()
+    for k, v in SIZE_CONF.items():
+        if not launched.contains(k) and k not in (extra or {}):
+            spark.conf.set(k, v)
     ensure_checkpoint_dir(spark)
     return spark
 
