@@ -520,3 +520,12 @@ def officer_directory(spark, root):
 
     cap = _staged(spark, root, ("al", "fl", "ms", "nc", "pa", "wy"))
     return run(party_rows(cap), latest_details(cap))
+
+
+def filing_timeline(spark, root):
+    """Every registry's filing rows with typed dates, from each entity's latest usable detail page."""
+    from charterbase.operators.filings import filing_rows, filing_timeline as run
+    from charterbase.operators.people import latest_details
+
+    cap = _staged(spark, root, ("al", "co", "fl", "md", "mo_bulk", "oh", "wy"))
+    return run(filing_rows(cap), latest_details(cap, ("detail", "history")))

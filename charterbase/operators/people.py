@@ -45,15 +45,18 @@ def party_rows(captures: DataFrame) -> DataFrame:
     return out
 
 
-def latest_details(captures: DataFrame) -> DataFrame:
-    """Per (profile, entity_key), the usable detail capture of its latest run: capture_id, state."""
+def latest_details(captures: DataFrame, steps=("detail",)) -> DataFrame:
+    """Per (profile, entity_key, step), the usable capture of its latest run: capture_id, state.
+
+    ``steps`` names the page types wanted (CO keeps its filings on a history page).
+    """
     from charterbase.operators.attempts import first_usable_attempt
 
-    fua = first_usable_attempt(captures.filter(F.col("step") == "detail")).filter("usable")
+    fua = first_usable_attempt(captures.filter(F.col("step").isin(*steps))).filter("usable")
     when = captures.select("capture_id", "state", "fetched_at").dropDuplicates(["capture_id"])
-    picked = fua.join(when, "capture_id").groupBy("profile", "entity_key").agg(
+    picked = fua.join(when, "capture_id").groupBy("profile", "entity_key", "step").agg(
         F.max(F.struct("fetched_at", "capture_id", "state")).alias("d"))
-    return picked.select("profile", "entity_key", F.col("d.capture_id").alias("capture_id"),
+    return picked.select("profile", "entity_key", "step", F.col("d.capture_id").alias("capture_id"),
                          F.col("d.state").alias("state"))
 
 
