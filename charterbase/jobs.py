@@ -143,12 +143,14 @@ def _span(spark, root, state):
 def id_range(spark, root):
     """Candidate IDs of every backfill state over the span its captures cover."""
     from charterbase.operators.ranges import id_range as make
+    from charterbase.plans.backfills import captured_spans
 
     profiles = _profiles(spark, root)
+    spans = captured_spans(_cap(spark, root), profiles)
     out = None
     for state in ("CO", "DE", "MD", "MO", "MS", "NY", "OH", "PA", "WY"):
-        start, end = _span(spark, root, state)
-        df = make(spark, profiles, state, start, end)
+        a, b, inclusive = spans.get(state, (0, -1, True))
+        df = make(spark, profiles, state, a, b if inclusive else b + 1, inclusive)
         out = df if out is None else out.unionByName(df)
     return out
 

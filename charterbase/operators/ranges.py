@@ -42,9 +42,14 @@ def backfill_profile(profiles: DataFrame, state: str):
     return row
 
 
-def id_range(spark: SparkSession, profiles: DataFrame, state: str, start: int, end: int) -> DataFrame:
-    """Candidate IDs of a state's backfill range; the end is included where the state says so."""
-    inclusive = bool(backfill_profile(profiles, state)["end_inclusive"])
+def id_range(spark: SparkSession, profiles: DataFrame, state: str, start: int, end: int,
+             inclusive: bool | None = None) -> DataFrame:
+    """Candidate IDs of a state's backfill range; the end is included where the state says so.
+
+    ``inclusive`` may pass the state's end rule when the caller already read it.
+    """
+    if inclusive is None:
+        inclusive = bool(backfill_profile(profiles, state)["end_inclusive"])
     stop = end + 1 if inclusive else end
     ids = spark.range(start, max(stop, start))
     return ids.select(F.lit(state.upper()).alias("state"), F.col("id"), key_text(state, F.col("id")).alias("entity_key"))

@@ -67,6 +67,26 @@ def captured_span(captures: DataFrame, profiles: DataFrame, state: str):
     return row["a"], row["b"]
 
 
+def captured_spans(captures: DataFrame, profiles: DataFrame) -> dict:
+    """{state: (first, last, end_inclusive)} of every backfill state, in one aggregate over the log.
+
+    The same span as :func:`captured_span`, for all states at once: captures are
+    joined to the (bounded, broadcast) backfill profiles and reduced to one
+    min/max row per state, so only a handful of rows reach the driver.
+    """
+    from charterbase.operators.joins import SIDE_TABLE_ROWS, bounded_broadcast
+
+    bf = profiles.filter(F.col("family") == "backfill").select(
+        F.upper("state").alias("state"), "profile", "id_start", "id_end", "end_inclusive")
+    last = F.when(F.col("end_inclusive"), F.col("id_end")).otherwise(F.col("id_end") - 1)
+    num = captures.select("profile", key_number(F.col("entity_key")).alias("n"))
+    joined = num.join(bounded_broadcast(bf, SIDE_TABLE_ROWS), "profile").filter(
+        F.col("n").between(F.col("id_start"), last))
+    rows = joined.groupBy("state").agg(F.min("n").alias("a"), F.max("n").alias("b"),
+                                       F.first("end_inclusive").alias("inc")).collect()
+    return {r["state"]: (r["a"], r["b"], bool(r["inc"])) for r in rows}
+
+
 def default_range(captures: DataFrame, profiles: DataFrame, state: str):
     """(start, end) in the state's own convention (end included or not) over the captured span."""
     a, b = captured_span(captures, profiles, state)
