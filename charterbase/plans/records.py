@@ -186,7 +186,7 @@ def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None,
 
     if "al" in want:
         d = _details(fua, "al").join(pages(al.al_pages(captures)), "capture_id")
-        parts.append(d.select(*KEY, _json(al_record(F.col("p"))).alias("record"),
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(al_record(F.col("p"))).alias("record"),
                               F.col("p.parse_error").alias("parse_error")))
 
     if "ca" in want:
@@ -194,17 +194,17 @@ def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None,
                                      "capture_id")
         name = F.regexp_replace(F.coalesce(F.get(F.filter("details", lambda x: x["LABEL"] == "Business Name"), 0)["VALUE"],
                                            F.lit("")), "^\\s+|\\s+$", "")
-        parts.append(d.select(*KEY, _json(ca_record(F.col("details"), name)).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(ca_record(F.col("details"), name)).alias("record")))
 
     if "de" in want:
         d = _details(fua, "de").join(pages(de.de_detail_pages(captures)), "capture_id")
         from charterbase.operators.records import DE_PAGE_PATH
 
-        parts.append(d.select(*KEY, _json(de_record(F.col("p"), F.lit(DE_PAGE_PATH))).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(de_record(F.col("p"), F.lit(DE_PAGE_PATH))).alias("record")))
 
     if "fl" in want:
         d = _details(fua, "fl").join(pages(fl.fl_pages(captures)), "capture_id")
-        parts.append(d.select(*KEY, _json(fl_record(F.col("p"))).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(fl_record(F.col("p"))).alias("record")))
 
     if "mo_lookup" in want:
         d = _details(fua, "mo_lookup").join(pages(mo.mo_lookup_detail_pages(captures)), "capture_id")
@@ -213,35 +213,35 @@ def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None,
         a = _details(fua, "mo_lookup", "addresses").join(pages(addr_pages), "capture_id").select(
             "run_id", "entity_key", F.col("p.rows").alias("addresses"))
         d = d.join(a, ["run_id", "entity_key"], "left")
-        parts.append(d.select(*KEY, _json(mo_lookup_record(F.col("p"), F.col("addresses"), F.col("ref"))).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(mo_lookup_record(F.col("p"), F.col("addresses"), F.col("ref"))).alias("record")))
 
     if "nc" in want:
         d = _details(fua, "nc").join(pages(nc.nc_pages(captures)), "capture_id")
-        parts.append(d.select(*KEY, _json(nc_record(F.col("p"))).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(nc_record(F.col("p"))).alias("record")))
 
     if "ms" in want:
         d = _details(fua, "ms").join(pages(ms.ms_detail_pages(captures)), "capture_id")
-        parts.append(d.select(*KEY, _json(ms_record(F.col("p"), F.col("entity_key").try_cast("long"), F.col("ref"))).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(ms_record(F.col("p"), F.col("entity_key").try_cast("long"), F.col("ref"))).alias("record")))
 
     if "mo_bulk" in want:
         d = _details(fua, "mo_bulk").join(pages(mo.mo_bulk_pages(captures)), "capture_id")
-        parts.append(d.select(*KEY, _json(mo_bulk_record(F.col("p"), F.col("entity_key"))).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(mo_bulk_record(F.col("p"), F.col("entity_key"))).alias("record")))
 
     if "wy" in want:
         d = _details(fua, "wy").join(pages(wy.wy_detail_pages(captures)), "capture_id")
-        parts.append(d.select(*KEY, _json(F.struct(F.col("entity_key").alias("Filing ID"),
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(F.struct(F.col("entity_key").alias("Filing ID"),
                                                    *_wy_parts(F.col("p")))).alias("record")))
 
     if "pa" in want:
         lists = pa.detail_lists(captures).select("capture_id", "entries").dropDuplicates(["capture_id"])
         d = _details(fua, "pa").join(lists, "capture_id")
-        parts.append(d.select(*KEY, _json(pa_record(F.col("entries"), F.lit(None).cast("array<string>"),
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(pa_record(F.col("entries"), F.lit(None).cast("array<string>"),
                                                     F.col("ref"))).alias("record")))
 
     if "oh" in want:
         ohp = oh.oh_parsed(captures).filter("valid").dropDuplicates(["capture_id"])
         d = _details(fua, "oh").join(ohp.drop("run_id", "entity_key", "fetched_at", "attempt"), "capture_id")
-        parts.append(d.select(*KEY, F.to_json(oh_record(), {"ignoreNullFields": "false"}).alias("record")))
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), F.to_json(oh_record(), {"ignoreNullFields": "false"}).alias("record")))
 
     from charterbase.plans.backfills import co_records, md_records, ny_records
 
@@ -267,11 +267,16 @@ def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None,
     for p in parts:
         if "parse_error" not in p.columns:
             p = p.withColumn("parse_error", F.lit(False))
+        if "_order" not in p.columns:
+            p = p.withColumn("_order", F.lit(0).cast("long"))
         out = p if out is None else out.unionByName(p)
     if out is None:
         return captures.sparkSession.createDataFrame(
             [], "run_id string, profile string, entity_key string, record string, parse_error boolean")
-    return out.dropDuplicates(KEY)
+    # a run with several usable detail pages (DE keeps every search hit) gets the
+    # record of its lowest detail capture_id, the same one on every run of the job
+    one = out.groupBy(*KEY).agg(F.min_by(F.struct("record", "parse_error"), "_order").alias("r"))
+    return one.select(*KEY, F.col("r.record").alias("record"), F.col("r.parse_error").alias("parse_error"))
 
 
 def _wy_parts(p: Column):

@@ -47,7 +47,7 @@ def _data(scale="sf0.001"):
 
 
 @pytest.mark.parametrize("name", ["classify_attempts", "first_usable_attempt", "pa_backfill", "ms_merge_shards",
-                                  "lookup_demand", "entity_directory"])
+                                  "lookup_demand", "entity_directory", "assemble_records", "officer_directory"])
 def test_results_do_not_depend_on_partition_count(spark, name):
     def rows():
         df = getattr(jobs, name)(spark, _data())
