@@ -495,8 +495,9 @@ def entity_directory(spark, root):
     from charterbase.operators.records import join_hits_details as hits
 
     cap = _staged(spark, root)
-    names = hits(cap, _profiles(spark, root)).filter(F.col("hit_name").isNotNull()).select(
-        "detail_capture_id", "hit_name").dropDuplicates(["detail_capture_id"])
+    # two hits may lead to one detail page; the name kept is the first in sort order
+    names = hits(cap, _profiles(spark, root)).filter(F.col("hit_name").isNotNull()).groupBy(
+        "detail_capture_id").agg(F.min("hit_name").alias("hit_name"))
     return run(cap, names)
 
 
