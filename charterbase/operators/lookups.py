@@ -71,7 +71,7 @@ def lookup_demand(requests: DataFrame, k: int = 10) -> DataFrame:
 def key_answers(captures: DataFrame, lookup_profile_names) -> DataFrame:
     """One answer per captured (profile, entity_key) of the lookup profiles.
 
-    Each run of a key is judged on its own: a search-first profile needs a usable
+    Each run of a key is decided on its own: a search-first profile needs a usable
     search page; a matched hit then needs a usable detail page; a usable detail
     needs a valid record.  A usable search without a matching hit is a success
     with ``{}``.  The key's answer comes from its latest successful run, else its
@@ -116,8 +116,8 @@ def key_answers(captures: DataFrame, lookup_profile_names) -> DataFrame:
         .otherwise("success")
     )
     data = F.when(search_first & search_ok & ~has_hit, F.lit("{}")).when(status == "success", F.col("record"))
-    judged = df.select("profile", "entity_key", "seen_at", status.alias("status"), data.alias("data"))
-    best = judged.groupBy("profile", "entity_key").agg(
+    decided = df.select("profile", "entity_key", "seen_at", status.alias("status"), data.alias("data"))
+    best = decided.groupBy("profile", "entity_key").agg(
         F.max(F.struct((F.col("status") == "success").alias("ok"), "seen_at", "status", "data")).alias("b"))
     return best.select("profile", "entity_key", F.col("b.status").alias("status"), F.col("b.data").alias("data"))
 

@@ -47,8 +47,6 @@ def duck(sf_dir, sql, tables=("captures", "lookup_requests", "progress_lines", "
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
 
 
-T0 = None
-
 
 def make_captures(spark, rows):
     """A captures DataFrame from dicts; unspecified columns take plain defaults.
