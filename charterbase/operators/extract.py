@@ -21,6 +21,8 @@ one row with the error instead of failing the job.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -114,6 +116,40 @@ def extract_pages(pages: DataFrame, spec) -> DataFrame:
     return ok.unionByName(bad)
 
 
+def register_extract_udtf(spark, name: str = "extract_page") -> None:
+    """Register ``name(body, spec_json)`` as a SQL table function running a spec over one page.
+
+    For SQL users: ``SELECT c.capture_id, e.* FROM captures c,
+    LATERAL extract_page(c.body, '<spec as JSON>') e`` gives the rows
+    :func:`extract_pages` gives, with the same error rule.  A table function is
+    called row by row; DataFrame pipelines should use :func:`extract_pages`,
+    which parses pages in Arrow batches.
+    """
+    from pyspark.sql.functions import udtf
+
+    from charterbase.session import ship_package
+
+    @udtf(returnType="item string, pos int, key string, value string, error string")
+    class ExtractPage:
+        def __init__(self):
+            self._specs = {}
+
+        def eval(self, body, spec_json):
+            try:
+                spec = self._specs.get(spec_json)
+                if spec is None:
+                    spec = self._specs.setdefault(spec_json, json.loads(spec_json))
+                rows = run_spec(spec, body)["rows"]
+            except Exception as exc:
+                yield None, None, None, None, f"{type(exc).__name__}: {exc}"[:500]
+                return
+            for r in rows:
+                yield r["item"], r["pos"], r["key"], r["value"], None
+
+    ship_package(spark)
+    spark.udtf.register(name, ExtractPage)
+
+
 # A spec for Wyoming filing pages, written as a new registry would be added.
 WY_FILING_SPEC = [
     {"name": "general", "kind": "pairs", "label": {"cls": "fieldLabel"}, "value": {"cls": "fieldData"},
