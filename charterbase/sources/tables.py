@@ -65,9 +65,10 @@ def staged_captures(spark: SparkSession, root: str, profiles=PROFILES) -> DataFr
     registry and page type.  On an unsorted table every such scan reads every
     body; on this copy each branch's ``profile``/``step`` filter prunes to its
     own folders.  The copy is written once per input version (size, file count
-    and modification time) into the shared checkpoint folder, with no shuffle:
-    each scan task writes its rows to the folders they belong to.  A table that
-    is already stored partitioned this way can be read with ``read_captures``.
+    and modification time) into the shared checkpoint folder.  Writing it is one
+    shuffle of the selected rows, rebalanced by profile and step so files come
+    out near the advisory partition size rather than one small file per scan task
+    and folder.  A table already stored partitioned this way is read in place.
     """
     from charterbase.session import scratch_path
 
@@ -84,7 +85,11 @@ def staged_captures(spark: SparkSession, root: str, profiles=PROFILES) -> DataFr
         if path is None:
             path = scratch_path(spark, "captures-by-profile")
             raw = read_table(spark, root, "captures")
+            # REBALANCE lets AQE cut the shuffle into partitions of the advisory size,
+            # splitting a hot profile and step, so each folder gets a few large files
+            # instead of one small file per scan task
             (raw.filter(F.col("profile").isin(*sorted(want)) & F.col("step").isin(*STEPS))
+             .hint("rebalance", "profile", "step")
              .write.partitionBy("profile", "step").parquet(path))
             _STAGED[(sig, want)] = path
     staged = spark.read.schema(TABLES["captures"]).parquet(path)
