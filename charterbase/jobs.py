@@ -494,11 +494,16 @@ def entity_directory(spark, root):
     from charterbase.operators.entities import entity_directory as run
     from charterbase.operators.records import join_hits_details as hits
 
+    from charterbase.operators.attempts import pick_attempt
+    from charterbase.operators.pages import with_usability
+
     cap = _staged(spark, root)
+    # pages are classified once; the attempt choice and the usable details both use it
+    meta = with_usability(cap)
     # two hits may lead to one detail page; the name kept is the first in sort order
-    names = hits(cap, _profiles(spark, root)).filter(F.col("hit_name").isNotNull()).groupBy(
+    names = hits(cap, _profiles(spark, root), pick_attempt(meta)).filter(F.col("hit_name").isNotNull()).groupBy(
         "detail_capture_id").agg(F.min("hit_name").alias("hit_name"))
-    return run(cap, names)
+    return run(cap, names, meta)
 
 
 def entity_status_changes(spark, root):

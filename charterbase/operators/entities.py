@@ -75,21 +75,25 @@ def entity_facts(captures: DataFrame) -> DataFrame:
         .dropDuplicates(["capture_id"])
 
 
-def _usable_details(captures: DataFrame) -> DataFrame:
+def _usable_details(captures: DataFrame, usable: DataFrame | None = None) -> DataFrame:
     from charterbase.operators.pages import with_usability
 
-    return with_usability(captures.filter(F.col("step") == "detail")).filter("usable").select(
+    meta = with_usability(captures.filter(F.col("step") == "detail")) if usable is None else usable
+    return meta.filter((F.col("step") == "detail") & F.col("usable")).select(
         "capture_id", "run_id", "profile", "state", "entity_key", "ref", "fetched_at")
 
 
-def entity_directory(captures: DataFrame, hit_names: DataFrame | None = None) -> DataFrame:
+def entity_directory(captures: DataFrame, hit_names: DataFrame | None = None,
+                     usable: DataFrame | None = None) -> DataFrame:
     """One row per (state, entity_key) from its latest usable detail capture.
 
     ``hit_names`` (detail_capture_id, hit_name) supplies names for registries
     whose detail page carries none (PA takes the name from the search hit).
+    ``usable`` may pass in ``with_usability(captures)`` when the caller already
+    holds it, so pages are classified once.
     """
     facts = entity_facts(captures)
-    det = _usable_details(captures).join(facts, "capture_id", "inner")
+    det = _usable_details(captures, usable).join(facts, "capture_id", "inner")
     if hit_names is not None:
         det = det.join(hit_names.withColumnRenamed("detail_capture_id", "capture_id"), "capture_id", "left") \
             .withColumn("name", F.coalesce("name", squash(F.col("hit_name")))).drop("hit_name")

@@ -74,8 +74,8 @@ def _nonempty_details(captures: DataFrame) -> DataFrame:
     return pal.unionByName(mol).distinct()
 
 
-def first_hit_with_titles(captures: DataFrame, profiles: DataFrame) -> DataFrame:
-    fua = first_usable_attempt(captures)
+def first_hit_with_titles(captures: DataFrame, profiles: DataFrame, fua: DataFrame | None = None) -> DataFrame:
+    fua = first_usable_attempt(captures) if fua is None else fua
     hits = _usable_searches(fua).join(candidate_hits(captures), "capture_id", "inner")
     details = fua.filter((F.col("step") == "detail") & F.col("usable")).select(
         *HIT_KEY, "ref", F.col("capture_id").alias("detail_id"))
@@ -100,10 +100,13 @@ def first_hit(captures: DataFrame, profiles: DataFrame) -> DataFrame:
     return first_hit_with_titles(captures, profiles).select(*HIT_KEY, "pos", "ref")
 
 
-def join_hits_details(captures: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each chosen hit with its first usable detail capture and the hit fields carried over."""
-    hits = first_hit_with_titles(captures, profiles)
-    fua = first_usable_attempt(captures)
+def join_hits_details(captures: DataFrame, profiles: DataFrame, fua: DataFrame | None = None) -> DataFrame:
+    """Each chosen hit with its first usable detail capture and the hit fields carried over.
+
+    ``fua`` may pass in a :func:`first_usable_attempt` the caller already holds.
+    """
+    fua = first_usable_attempt(captures) if fua is None else fua
+    hits = first_hit_with_titles(captures, profiles, fua)
     details = fua.filter((F.col("step") == "detail") & F.col("usable")).select(
         *HIT_KEY, "ref", F.col("capture_id").alias("detail_capture_id"))
     out = hits.join(details, [*HIT_KEY, "ref"], "inner")
