@@ -285,11 +285,19 @@ def quarantine_pages(captures: DataFrame) -> DataFrame:
     empty = per.filter(~F.col("any_ok")).select(*key, F.col("last.capture_id").alias("capture_id"),
                                                 F.lit("empty_page").alias("reason"))
     rejects = no_link.unionByName(empty)
-    bodies = cap.select("capture_id", "body").dropDuplicates(["capture_id"])
-    out = rejects.join(bodies, "capture_id", "left")
+    # Only the rejected captures' bodies are needed.  The reject list is small
+    # metadata (a share of requests), so it is broadcast to the scan when it fits
+    # the bound and the bodies never shuffle; beyond the bound it is a shuffle join.
+    wanted = bounded_broadcast(rejects, MAX_REJECTS)
+    bodies = cap.select("capture_id", "body").join(wanted.select("capture_id"), "capture_id", "left_semi")
+    out = rejects.join(bodies.dropDuplicates(["capture_id"]), "capture_id", "left")
     return out.select("run_id", "entity_key", "step", "capture_id", "reason", "body")
 
 
+# Rejected WY requests broadcast to the scan that fetches their bodies; beyond it, a shuffle join.
+MAX_REJECTS = 1_000_000
+
+
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("append").partitionBy("step").parquet(path)
 
