@@ -518,8 +518,9 @@ def extract_pages(spark, root):
     from charterbase.operators.extract import extract_pages as run
     from charterbase.plans.common import pages_of
 
-    pages = pages_of(_cap(spark, root), "wy", "detail").dropDuplicates(["capture_id"])
-    return run(pages, WY_FILING_SPEC)
+    # copies of a log row yield identical rows; they are dropped after the parse, where rows are small
+    pages = pages_of(_cap(spark, root), "wy", "detail")
+    return run(pages, WY_FILING_SPEC).dropDuplicates(["capture_id", "item", "pos", "key"])
 
 
 def officer_directory(spark, root):
