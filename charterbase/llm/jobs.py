@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.llm import mixing, packing, quality, shingle_join, url_rules, vector_pairs
+from charterbase.llm import (licenses, mixing, packing, private_data, quality, repeats, shingle_join, token_counts,
+                             url_rules, vector_pairs)
+from charterbase.llm.common import word_count
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTED_VOCABULARY = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,18 +23,22 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as pieces of 2,048-token windows filled with related text; one row per piece."""
+def windows(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into 2,048-token windows; the id 1 ends each document."""
     with open(_tokenizer_file(PACKING_TOKENIZER), encoding="utf-8") as file:
-        pieces = packing.pack(_table(spark, folder, "documents"), file.read(), end_id=1)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-                         "offset")
+        return packing.pack(docs, file.read(), end_id=1)
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as pieces of windows filled with related text; one row per piece, with a checksum of its ids."""
+    return windows(_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, by source weights 3, 1, 2."""
     docs = _table(spark, folder, "documents")
-    sizes = docs.select(F.col("doc_id").cast("long"), "source", mixing.word_count(F.col("text")).alias("size"))
+    sizes = docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"))
     return mixing.sampled(sizes, size=F.col("size")).select("row.doc_id", "size", "source_size", "target",
                                         (F.col("copies") * F.col("size")).alias("taken"))
 
@@ -55,3 +62,33 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.95 or more."""
     return vector_pairs.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that occur earlier in the corpus, and how many sentences went."""
+    found = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "removed", "text")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document under a unigram vocabulary."""
+    with open(_tokenizer_file(COUNTED_VOCABULARY), "rb") as file:
+        return token_counts.counted(_table(spark, folder, "documents"), file.read())
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence of every document; documents lie in folders by source and language."""
+    docs = _table(spark, folder, "documents")
+    path = F.concat_ws("/", F.coalesce("source", F.lit("")), F.coalesce("lang", F.lit("")), "doc_id")
+    found = licenses.licensed(docs.select(path.alias("path"), "doc_id", "text"), licenses.template_table(spark))
+    return found.select("row.doc_id", "license", "score", "origin")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: strict finds by kind and as a digest, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = private_data.private_spans(docs, keep=["doc_id"])
+    counts = [F.size(F.filter("strict", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
+              for k in private_data.KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(private_data.written(F.col("strict")), 256).alias("base_sha256"),
+                        private_data.written(F.col("spans")).alias("spans"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from charterbase.llm.common import WORD, stored
+from charterbase.llm.common import stored, word_count
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -20,11 +20,6 @@ MOST_COPIES = 2
 ROWS_PER_PARTITION = 500_000
 
 
-def word_count(text: Column) -> Column:
-    """Number of words divided by ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
                    most: int = MOST_COPIES) -> DataFrame:
     """``source, source_size`` with each source's ``target`` (one row per source).
