@@ -9,6 +9,7 @@ neighbours that score best, and these fill the seed's window; the last of them i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,32 +29,47 @@ UNIT = "doc_id long, start long, length long, doc_tokens long, sketch long, ids
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+# Byte-level vocabularies write each byte as one letter: printable Latin-1 characters as themselves, the others in
+# order from U+0100.
+_unprinted = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(_unprinted)}
+
+
 class WordIds(dict):
     """Token ids of white-space separated words, as bytes; each distinct word is encoded once.
 
     Exact for tokenizers that lower-case, drop white space and split letters from punctuation before the merges: no
-    token then crosses a space, and a full stop or comma after a letter stands alone.
+    token then crosses a space, a full stop or comma after a letter stands alone, and a word of Latin letters needs the
+    merges only.
     """
 
-    LIMIT = 2_000_000
+    LIMIT = 2_500_000
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
+        self.merges = self.tokenizer.model
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def __missing__(self, word: str) -> bytes:
-        plain = word.lower() if word.isascii() and "<|" not in word else word
-        if plain != word:
-            found = self[plain]
-        elif len(word) > 1 and word[-1] in ".," and "a" <= word[-2] <= "z":
-            found = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            found = np.array(ids, self.dtype).tobytes()
-        self[word] = found
+        plain, end = word, b""
+        latin = max(word, default="") <= "\xff"
+        if latin and "<|" not in word:
+            plain = word.lower()
+            if len(plain) > 1 and plain[-1] in ".," and plain[-2].isalpha():
+                plain, end = plain[:-1], self[plain[-1]]
+        found = self.get(plain) if plain is not word else None
+        if found is None:
+            if latin and plain.isalpha():
+                letters = plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = [token.id for token in self.merges.tokenize(letters)]
+            else:
+                ids = self.tokenizer.encode(plain, add_special_tokens=False).ids
+            self[plain] = found = np.array(ids, self.dtype).tobytes()
+        if plain is not word:
+            self[word] = found = found + end
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -63,12 +79,32 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+@cache
+def word_ids(spec: str) -> WordIds:
+    """The words that this process has encoded so far, over all its tasks."""
+    return WordIds(spec)
+
+
+def terms(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids of each list: the list's number, the id, and how often it occurs there."""
+    lists = np.repeat(np.arange(len(ids), dtype=np.uint64), [len(x) for x in ids])
+    both = lists << np.uint64(32) | np.concatenate(ids)
+    if len(ids) <= 1 << 16 and ids[0].itemsize == 2:  # half as wide, and much faster to sort
+        both = (lists.astype(np.uint32) << np.uint32(16)) | np.concatenate(ids)
+    both.sort()
+    first = np.flatnonzero(np.r_[True, both[1:] != both[:-1]])
+    half = both.dtype.type(both.itemsize * 4)
+    times = np.diff(np.r_[first, len(both)])
+    both = both[first]
+    return (both >> half).astype(np.int64), (both & ((both.dtype.type(1) << half) - both.dtype.type(1))).astype(np.int64), times
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> DataFrame:
     """``docs`` cut into windows and one shorter rest each (``UNIT`` columns)."""
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)  # one vocabulary file, a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(spec.value)
+        words = word_ids(spec.value)
         end = np.array([end_id], words.dtype).tobytes()
         width = len(end)
         for batch in batches:
@@ -98,8 +134,9 @@ def unit_frequencies(units: DataFrame, dtype: str, vocabulary: int) -> np.ndarra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                counts[np.unique(np.frombuffer(ids, dtype))] += 1
+            if batch.num_rows:
+                _, token, _ = terms([np.frombuffer(ids, dtype) for ids in batch.column(0).to_pylist()])
+                counts += np.bincount(token, minlength=vocabulary)
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["token", "units"])
 
@@ -116,25 +153,24 @@ class Shard:
     def __init__(self, ids: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         self.ids, self.n = ids, len(ids)
         lengths = np.array([len(x) for x in ids])
-        unit = np.repeat(np.arange(self.n), lengths)
-        pairs, times = np.unique(unit * len(rarity) + np.concatenate(ids), return_counts=True)
-        unit, token = np.divmod(pairs, len(rarity))
+        unit, token, times = terms(ids)
         norm = K1 * (1 - B + B * lengths[unit] / mean_length)
         weight = rarity[token] * times * (K1 + 1) / (times + norm)
-        # a unit's query is its heaviest terms
-        order = np.lexsort((-weight, unit))
-        rank = np.arange(len(order)) - np.searchsorted(unit[order], unit[order])
-        kept = order[rank < QUERY_TERMS]
+        # a unit's query is its heaviest terms; positive floats sort like their bits
+        heavy = np.uint64(0xFFFFFFFF) - weight.astype(np.float32).view(np.uint32)
+        order = np.argsort(unit.astype(np.uint64) << np.uint64(32) | heavy)
+        first = np.r_[0, np.cumsum(np.bincount(unit, minlength=self.n))]
+        kept = order[np.arange(len(order)) - first[unit] < QUERY_TERMS]  # units keep their places in this order
         self.query = np.split(token[kept], np.searchsorted(unit[kept], np.arange(1, self.n)))
-        order = np.argsort(token, kind="stable")
-        self.terms, self.unit, self.weight = token[order], unit[order], weight[order]
+        order = np.argsort(token.astype(ids[0].dtype), kind="stable")
+        self.first = np.r_[0, np.cumsum(np.bincount(token, minlength=len(rarity)))]
+        self.unit, self.weight = unit[order], weight[order]
         self.free = np.ones(self.n, bool)
 
     def neighbours(self, seed: int) -> list[int]:
         """Unused units that share the seed's query terms, best first."""
-        low = np.searchsorted(self.terms, self.query[seed])
-        high = np.searchsorted(self.terms, self.query[seed], "right")
-        postings = [slice(a, b) for a, b in zip(low, high, strict=True)]
+        query = self.query[seed]
+        postings = [slice(a, b) for a, b in zip(self.first[query].tolist(), self.first[query + 1].tolist(), strict=True)]
         score = np.bincount(np.concatenate([self.unit[p] for p in postings]),
                             np.concatenate([self.weight[p] for p in postings]), self.n) * self.free
         best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if self.n > NEIGHBOURS else np.arange(self.n)

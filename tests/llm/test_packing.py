@@ -20,7 +20,7 @@ def test_round_trip_of_all_ids(spark, tokenizer):
 
     # made-up texts: long, short, odd characters, empty, null and repeated
     texts = ["The quick, brown fox. " * 700, "Gêner l’İstanbul ΣΑΣ e\u0301t!. ,. <|endoftext|> <|EndOfText|>", "", None,
-             "a\tb\u00a0c\x1cd\r\n\ne", "x" * 9000, "same words here", "same words here"]
+             "Übergrößen, ÉTÉ. ñandú ªº µ× ÿ.Ÿ ß", "a\tb\u00a0c\x1cd\r\n\ne", "x" * 9000, "same words here", "same words here"]
     texts += [f"river bank water number {i} flows, " * (i % 40) for i in range(300)]
     rows = [(i, t, i) for i, t in enumerate(texts)] + [(None, "nobody", 0)]
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, length int"), tokenizer, 1).collect()
@@ -49,7 +49,7 @@ def test_round_trip_of_all_ids(spark, tokenizer):
 def test_neighbours_share_the_seeds_words():
     rng = np.random.default_rng(1)
     topics = [rng.integers(100 * t, 100 * t + 60, (20, 50)) for t in range(8)]
-    ids = [row for k in range(20) for row in (t[k] for t in topics)]
+    ids = [row.astype("<u2") for k in range(20) for row in (t[k] for t in topics)]
     rarity = np.ones(1000)
     windows = list(packing.pack_shard(ids, 500, rarity, 50.0))
     alike = [len({unit % 8 for unit, _, _ in w}) for w in windows]
