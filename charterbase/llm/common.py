@@ -39,7 +39,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     out (row keys) stay as they are.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

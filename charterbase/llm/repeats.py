@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,23 @@ from pyspark.sql import functions as F
 from charterbase.llm.common import MIX, WordHashes, map_batches, prepare, stored, utf8, word_grams
 
 MIN_WORDS = 25    # a repeated passage of twice as many words always holds a whole run
-LONG = 12         # longer sentences are cut after words whose hash ends in zeros, so that copies are cut alike
-CUT = np.uint64(3)
-
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+|$)[ \t\r\n\f\v]*")
-KNOWN = WordHashes()  # of this process
+SHORT, LONG = 7, 16
 FACTOR = 0xD1342543DE82EF95
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LINE_END = "\x01"
+
+
+class MarkedHashes(WordHashes):
+    """Hashes of words whose lowest bit tells whether the word ends a sentence or a line."""
+
+    def __missing__(self, word: bytes) -> int:
+        plain = word.rstrip(LINE_END.encode())
+        end = len(plain) < len(word) or plain.endswith((b".", b"!", b"?"))
+        self[word] = found = (xxhash.xxh3_64_intdigest(plain) | 1) - (not end) if plain else 1
+        return found
+
+
+KNOWN = MarkedHashes()  # of this process
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -32,32 +44,26 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(max(0, n - 1), base, np.uint64)])[:n]
 
 
-def sentences(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Where each sentence of a text starts (and the text's end), the hashed words, and each sentence's first word."""
-    starts: list[int] = []
-    hashes: list[np.ndarray] = []
-    for found in SENTENCE.finditer(text):
-        if found.start() == found.end():
-            continue
-        words = KNOWN.of(utf8(found[0].lower()).split())
-        begins = [0]
-        if len(words) > LONG:
-            cuts = np.flatnonzero((words >> np.uint64(7)) & CUT == 0) + 1
-            for cut in cuts[cuts < len(words)].tolist():
-                if cut - begins[-1] >= LONG // 2:
-                    begins.append(cut)
-        at = [found.start()]
-        if len(begins) > 1:
-            places = [m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", found[0])]
-            at += [found.start() + places[b] for b in begins[1:]]
-        starts += at
-        hashes += np.split(words, begins[1:])
-    first = np.cumsum([0, *map(len, hashes)])
-    return [*starts, len(text)], np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), first
-
-
-def runs(words: np.ndarray, first: np.ndarray, least: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and hash of the shortest runs of sentences with ``least`` words, from each start and to each end."""
+def sentences(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of a text, and at which word each sentence begins (and the last one ends).
+
+    An end that follows another one within ``SHORT`` words does not count, and sentences of more than ``LONG`` words
+    are cut after words whose hash has certain bits.  Both depend on the words around alone, so that copies of a passage
+    are cut alike wherever they stand.
+    """
+    words = KNOWN.of(utf8(text.lower().replace("\n", LINE_END + " ")).split())
+    words = words[words != 1]  # line ends that stand alone
+    ends = np.flatnonzero(words & np.uint64(1)) + 1
+    words = words >> np.uint64(1)
+    first = np.unique(np.r_[0, ends[np.diff(ends, prepend=0) >= SHORT], len(words)])
+    if len(first) > 1 and (np.diff(first) > LONG).any():
+        long = np.repeat(np.diff(first) > LONG, np.diff(first))
+        first = np.union1d(first, np.flatnonzero(long & ((words >> np.uint64(9)) & np.uint64(7) == 0)) + 1)
+    return words, first
+
+
+def runs(words: np.ndarray, first: np.ndarray, least: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Place (begin << 32 | end) and hash of the shortest runs of sentences with ``least`` words, from each start and to each end."""
     n = len(first) - 1
     ends = np.searchsorted(first, first[:-1] + least)
     starts = np.searchsorted(first, first[1:] - least, "right") - 1
@@ -70,7 +76,7 @@ def runs(words: np.ndarray, first: np.ndarray, least: int = MIN_WORDS) -> tuple[
     total = np.r_[np.uint64(0), np.cumsum(word_grams(words, 1) * powers(FACTOR, len(words)))]
     part = (total[first[end]] - total[first[begin]]) * powers(pow(FACTOR, -1, 1 << 64), len(words) + 1)[first[begin]]
     part ^= part >> np.uint64(32)
-    return begin, end, part * MIX + (first[end] - first[begin]).astype(np.uint64)
+    return begin << 32 | end, part * MIX + (first[end] - first[begin]).astype(np.uint64)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -88,26 +94,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40  # numbers all sentences; a document has its first one's
         for batch in batches:
-            columns: list[list] = [[] for _ in range(4)]
+            columns: list[list] = [[] for _ in range(3)]
             for text in batch.column("row").field("text").to_pylist():
-                _, words, first = sentences(text or "")
-                found = (at, *runs(words, first)) if len(words) >= MIN_WORDS else (at, [], [], [])
+                words, first = sentences(text or "")
+                found = (at, *runs(words, first)) if len(words) >= MIN_WORDS else (at, [], [])
                 for column, value in zip(columns, found, strict=True):
                     column.append(value)
                 at += len(first)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.list_(pa.int32())),
-                 pa.array(columns[2], pa.list_(pa.int32())),
-                 pa.array([np.asarray(c, np.uint64).view(np.int64) for c in columns[3]], pa.list_(pa.int64()))],
-                names=["row", "at", "begin", "end", "hash"])
-
-    rows = stored(given.mapInArrow(hashed, f"row {kind}, at long, begin array<int>, end array<int>, hash array<long>"),
-                  "sentences")
-    spans = rows.select("at", F.inline(F.arrays_zip("begin", "end", "hash")))
-    place = F.col("at") + F.col("begin")
+                [batch.column("row"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.list_(pa.int64())),
+                 pa.array([np.asarray(c, np.uint64).view(np.int64) for c in columns[2]], pa.list_(pa.int64()))],
+                names=["row", "at", "span", "hash"])
+
+    rows = stored(given.mapInArrow(hashed, f"row {kind}, at long, span array<long>, hash array<long>"), "sentences")
+    spans = rows.select("at", F.inline(F.arrays_zip("span", "hash")))
+    place = F.col("at") + F.shiftright("span", 32)
     first = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = spans.join(first.select("hash", "first"), "hash").filter(place > F.col("first"))
-    marked = later.groupBy("at").agg(F.collect_set(F.struct("begin", "end")).alias("gone"))
+    marked = later.groupBy("at").agg(F.collect_list("span").alias("gone"))
 
     def strip(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, removed = [], []
@@ -115,10 +119,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                               strict=True):
             count = 0
             if gone:
-                starts, _, first = sentences(text)
+                _, first = sentences(text)
                 covered = np.zeros(len(first) - 1, bool)
                 for span in gone:
-                    covered[span["begin"]:span["end"]] = True
+                    covered[span >> 32:span & 0xFFFFFFFF] = True
+                words = [found.start() for found in WORD.finditer(text)]
+                starts = [0, *(words[i] for i in first[1:-1]), len(text)]
                 text = "".join(text[starts[i]:starts[i + 1]] for i in np.flatnonzero(~covered))
                 count = int(covered.sum())
             texts.append(text)
