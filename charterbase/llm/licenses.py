@@ -65,9 +65,8 @@ def _notices(files: DataFrame, templates: DataFrame, close: float) -> DataFrame:
     # a term is the rarer, the fewer lines and templates hold it
     frequency = terms.select("term", "times").union(known.select("term", F.lit(1))).groupBy("term").agg(
         F.sum("times").alias("df"))
-    total = distinct.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("lines")).crossJoin(  # one row each
-        templates.agg(F.count(F.lit(1)).alias("templates"))).select((F.col("lines") + F.col("templates")).alias("total"))
-    rarity = frequency.crossJoin(F.broadcast(total)).select("term", (1 + F.log(F.col("total") / F.col("df"))).alias("idf"))
+    total = (distinct.agg(F.sum("times")).first()[0] or 0) + templates.count()
+    rarity = frequency.select("term", (1 + F.log(F.lit(total) / F.col("df"))).alias("idf"))
     weight = F.col("tf") * F.col("idf")
     terms = terms.join(rarity, "term").withColumn("weight", weight)
     known = known.join(rarity, "term").withColumn("weight", weight)

@@ -64,10 +64,9 @@ def judged(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> Data
              .withColumn("digest", digest).drop("expression").withColumn("short", F.substring("digest", 1, PREFIX)))
     # only shapes that some rule has are worth expanding: so many host labels, so many characters of path
     shapes = known.groupBy("labels").agg(F.collect_set("path_length").alias("lengths"))
-    shapes = shapes.agg(F.collect_list(F.struct("labels", "lengths")).alias("shapes"))
     address = given.filter("host <> ''").select("host", "path").distinct().withColumn("parts", F.split("host", r"\."))
-    expanded = (address.crossJoin(F.broadcast(shapes))  # one row: the shapes of all rules
-                .select("host", "path", "parts", F.inline("shapes")).filter("labels <= size(parts)")
+    expanded = (address.withColumn("labels", F.explode(F.sequence(F.lit(1), F.size("parts"))))
+                .join(shapes, "labels")
                 .withColumn("length", F.explode("lengths")).filter("length <= length(path)")
                 .select("host", "path", F.concat(F.array_join(F.expr("slice(parts, -labels, labels)"), "."),
                                                  F.lit("\n"), F.expr("substring(path, 1, length)")).alias("expression"))
