@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.llm.common import word_count
+from charterbase.llm.common import stored, word_count
 
 # Usual wordings of licence notices, each with the licence's SPDX identifier.
 TEMPLATES = (
@@ -51,11 +51,16 @@ def template_table(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
     return spark.createDataFrame(list(templates), "license string, wording string")
 
 
-def _notices(files: DataFrame, templates: DataFrame, close: float) -> DataFrame:
-    """``path, license, score, n`` of each file's lines that match a template; ``n`` counts the line's words."""
-    lines = (files.filter(F.col("text").rlike(MAYBE_NOTICE))
-             .select("path", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-             .filter(F.col("line").rlike(MAYBE_NOTICE)))
+def _candidates(files: DataFrame) -> DataFrame:
+    """``path, n_words, lines`` of the files with lines that may be notices, stored: the one pass over all texts."""
+    lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(MAYBE_NOTICE))
+    return stored(files.filter(F.col("text").rlike(MAYBE_NOTICE)).select(
+        "path", word_count(F.col("text")).alias("n_words"), lines.alias("lines")), "notices")
+
+
+def _notices(candidates: DataFrame, templates: DataFrame, close: float) -> DataFrame:
+    """``path, license, score, n`` of each line that matches a template; ``n`` counts the line's words."""
+    lines = candidates.select("path", F.explode("lines").alias("line"))
     # each distinct line is compared once
     distinct = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times"))
     terms = distinct.select("line", "times", F.explode(_words(F.col("line"))).alias("term")).groupBy(
@@ -90,10 +95,10 @@ def licensed(files: DataFrame, templates: DataFrame, close: float = CLOSE, part:
     score and origin are null where there is none.  Null and empty texts have no notice but inherit; a null path
     inherits nothing.  Rows with equal paths count as parts of one file.  An empty table gives no rows.
     """
-    notices = _notices(files, templates, close).groupBy("path").agg(
-        F.max(F.struct("score", "license")).alias("best"), F.sum("n").alias("in_notices"))
-    words = files.join(notices.select("path"), "path", "left_semi").groupBy("path").agg(
-        F.sum(word_count(F.col("text"))).alias("n_words"))
+    candidates = _candidates(files)
+    notices = stored(_notices(candidates, templates, close).groupBy("path").agg(
+        F.max(F.struct("score", "license")).alias("best"), F.sum("n").alias("in_notices")), "notices")
+    words = candidates.groupBy("path").agg(F.sum("n_words").alias("n_words"))
     folder = F.regexp_extract("path", r"^(.*)/", 1)
     whole = (notices.join(words, "path").filter(F.col("in_notices") >= part * F.col("n_words"))
              .groupBy(folder.alias("folder")).agg(F.max("best").alias("above")))

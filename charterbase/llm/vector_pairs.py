@@ -13,6 +13,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ SLACK = 1e-12            # rounding of sums in double precision
 
 def unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the usable vectors of ``width`` finite components that are not all zero, and those at length one."""
-    lengths = np.array([-1 if v is None else v for v in pa.compute.list_value_length(vectors).to_pylist()])
+    lengths = np.array([-1 if v is None else v for v in pc.list_value_length(vectors).to_pylist()])
     at = np.flatnonzero(lengths == width)
     flat = vectors.take(pa.array(at)).flatten().cast(pa.float64())
     rows = np.asarray(flat.fill_null(np.nan)).reshape(-1, width)
