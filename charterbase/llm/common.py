@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from charterbase.session import scratch_path, ship_package
 
-# Whole texts travel to the Python workers; this many rows keep a batch of long documents in bounds.
-TEXT_ROWS_PER_BATCH = 1000
+# Whole texts travel to the Python workers, long ones next to each other where a table is sorted by size: a batch ends
+# at whichever bound it meets first.
+BATCH_BOUNDS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 # White space of the word rules: space and the five control characters \t \n \v \f \r.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,11 +27,11 @@ def word_count(text: Column) -> Column:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Make the package importable on executors and bound the rows of an Arrow batch, where the cluster has not."""
+    """Make the package importable on executors and bound an Arrow batch, where the cluster has not."""
     ship_package(spark)
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not spark.sparkContext.getConf().contains(name):
-        spark.conf.set(name, str(TEXT_ROWS_PER_BATCH))
+    for name, value in BATCH_BOUNDS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -93,16 +95,16 @@ def binary_rows(column: pa.ChunkedArray | pa.Array, dtype: str) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words (bytes) that are the same in every process."""
 
-    LIMIT = 1_000_000
+    LIMIT = 300_000  # some 50 MB
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(self) < self.LIMIT:
+            self[word] = found
         return found
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        """The hashes of ``words``; those kept are dropped when they grow past ``LIMIT``."""
-        if len(self) > self.LIMIT:
-            self.clear()
+        """The hashes of ``words``."""
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 

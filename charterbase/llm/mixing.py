@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from charterbase.llm.common import stored, word_count
+from charterbase.operators.joins import bounded_broadcast
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
-# Rows of narrow sizes or whole texts in one sorted partition; partitions spill, so this only sets parallelism.
-ROWS_PER_PARTITION = 500_000
+ROWS_PER_PARTITION = 40_000  # about 128 MB of texts; what is written stays in files that later steps can share out
+MOST_RUNS = 100_000  # rows of 50 bytes
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
@@ -77,7 +78,8 @@ def sampled(docs: DataFrame, size: Column | None = None, weights: tuple = WEIGHT
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     copies = F.floor(offset + rate * (position + 1)) - F.floor(offset + rate * position)
-    return placed.join(runs, source.eqNullSafe(F.col("source")) & (part == F.col("part"))).select(
+    # at most a row per partition and source, so broadcast where that is few: the documents then stay where they are
+    return placed.join(bounded_broadcast(runs, MOST_RUNS), source.eqNullSafe(F.col("source")) & (part == F.col("part"))).select(
         "row", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 

@@ -43,7 +43,7 @@ class WordIds(dict):
     merges only.
     """
 
-    LIMIT = 2_500_000
+    LIMIT = 500_000  # some 90 MB; later words, by then rare ones, are encoded each time
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -60,6 +60,7 @@ class WordIds(dict):
             plain = word.lower()
             if len(plain) > 1 and plain[-1] in ".," and plain[-2].isalpha():
                 plain, end = plain[:-1], self[plain[-1]]
+        room = len(self) < self.LIMIT
         found = self.get(plain) if plain is not word else None
         if found is None:
             if latin and plain.isalpha():
@@ -67,15 +68,17 @@ class WordIds(dict):
                 ids = [token.id for token in self.merges.tokenize(letters)]
             else:
                 ids = self.tokenizer.encode(plain, add_special_tokens=False).ids
-            self[plain] = found = np.array(ids, self.dtype).tobytes()
+            found = np.array(ids, self.dtype).tobytes()
+            if room:
+                self[plain] = found
         if plain is not word:
-            self[word] = found = found + end
+            found += end
+            if room:
+                self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; the words kept are dropped when they grow past ``LIMIT``."""
-        if len(self) > self.LIMIT:
-            self.clear()
+        """The ids of a whole text."""
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 

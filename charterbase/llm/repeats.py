@@ -32,7 +32,9 @@ class MarkedHashes(WordHashes):
     def __missing__(self, word: bytes) -> int:
         plain = word.rstrip(LINE_END.encode())
         end = len(plain) < len(word) or plain.endswith((b".", b"!", b"?"))
-        self[word] = found = (xxhash.xxh3_64_intdigest(plain) | 1) - (not end) if plain else 1
+        found = (xxhash.xxh3_64_intdigest(plain) | 1) - (not end) if plain else 1
+        if len(self) < self.LIMIT:
+            self[word] = found
         return found
 
 
