@@ -46,16 +46,19 @@ def delete_chars(c, chars: str) -> Column:
     return F.translate(c, chars, "")
 
 
+def utc_day(c) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col_of(c)) / F.lit(86_400_000_000))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
 def clean_value(c, profile: str) -> Column:
     """One profile's cleaner: delete its characters, then squash.
 
-    ``ms`` turns null into ""; ``oh`` deletes CR only and keeps null; elsewhere null
-    stays null.
+    ``ms`` turns null into ""; elsewhere null stays null.
     """
     c = col_of(c)
-    if profile == "oh":
-        return delete_chars(c, "\r")
-    out = squash(delete_chars(c, DELETE_BY_PROFILE.get(profile, "")))
+    out = squash(delete_chars(c, "\r" if profile == "oh" else DELETE_BY_PROFILE.get(profile, "")))
     if profile == "ms":
         out = F.coalesce(out, F.lit(""))
     return out

@@ -364,9 +364,15 @@ def project_paths(spark, root):
 
 
 def quarantine_pages(spark, root):
+    """Unusable WY pages, written to a quarantine dataset partitioned by step and read back from it."""
     from charterbase.operators.records import quarantine_pages as run
+    from charterbase.operators.records import write_quarantine
+    from charterbase.session import scratch_path
 
-    return run(_staged(spark, root, ("wy",)))
+    rejects = run(_staged(spark, root, ("wy",)))
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(rejects, path)
+    return spark.read.schema(rejects.schema).parquet(path).select(rejects.columns)
 
 
 def read_captures(spark, root):
@@ -422,20 +428,27 @@ def union_shards(spark, root):
 
 
 def ms_merge_shards(spark, root):
-    """The MS shards merged in BusinessId order (the ranked table; ``compact_sorted`` publishes it)."""
-    from charterbase.sources.shards import merge_shards
+    """The MS shards merged in BusinessId order: written as one dataset in that order, and its ranks returned."""
+    from charterbase.session import scratch_path
+    from charterbase.sources.shards import compact_sorted, merge_shards
 
-    return merge_shards(_t(spark, root, "shard_lines")).drop("line")
+    ranked = merge_shards(_t(spark, root, "shard_lines"))
+    compact_sorted(ranked, scratch_path(spark, "ms-merged"))
+    return ranked.drop("line")
 
 
 # --- streams ---------------------------------------------------------------------------
 
 def _stream_of_table(spark, root, name, files_per_batch: int = 1):
-    """A file stream over one stored table (the table's own file in ``root``)."""
+    """A file stream over one stored table, which is a single file or a folder of part files."""
     from charterbase.schemas import TABLES
 
-    return (spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(root))
+    stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return stream.parquet(f"{root}/{name}.parquet")
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_lookups(spark, root):

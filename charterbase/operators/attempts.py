@@ -112,7 +112,9 @@ OUTCOMES = ("ok", "retry", "blocked", "failed", "exhausted", "not_found")
 
 def capture_health(captures: DataFrame, policies: DataFrame) -> DataFrame:
     """Fetch health per profile and UTC day: attempts, outcomes and unrecovered requests."""
-    df = label_attempts(captures, policies).withColumn("day", F.to_date("fetched_at"))
+    from charterbase.functions.text import utc_day
+
+    df = label_attempts(captures, policies).withColumn("day", utc_day(F.col("fetched_at")))
     per_day = df.groupBy("profile", "day").agg(
         F.count("*").alias("attempts"),
         *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES],
@@ -121,7 +123,7 @@ def capture_health(captures: DataFrame, policies: DataFrame) -> DataFrame:
         F.min(F.struct("fetched_at", "capture_id")).alias("first"),
         F.max((F.col("outcome") == "ok").cast("int")).alias("any_ok"),
     )
-    reqs = per_req.groupBy("profile", F.to_date("first.fetched_at").alias("day")).agg(
+    reqs = per_req.groupBy("profile", utc_day(F.col("first.fetched_at")).alias("day")).agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("any_ok") == 0).alias("unrecovered"),
     )

@@ -3,8 +3,7 @@
 Lookup requests are heavily skewed: one popular key can hold a large share of
 all requests.  A plain sort-merge join on the key sends all of them to one
 task.  ``skew_safe_join`` finds the hot keys with one aggregate over the left
-side (their number is bounded by ``rows / threshold``, so the hot list is small
-and broadcast with a proven size bound), spreads each hot key's left rows over
+side (at most ``rows / threshold`` keys, which Spark broadcasts where that is few), spreads each hot key's left rows over
 ``buckets`` salt values and replicates only the hot keys' right rows to match.
 Cold keys join as usual; AQE's skew-join splitting stays on as a second guard.
 """
@@ -14,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 10_000
-
 # Side tables keyed by state or profile (registry profiles, retry policies): one
 # row per state and family, so a few hundred rows at most.
 SIDE_TABLE_ROWS = 1_000
@@ -26,10 +23,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left", t
     """``left.join(right, keys, how)`` for a right side with one row per key, hot keys salted."""
     keys = list(keys)
     hot = left.groupBy(*keys).count().filter(F.col("count") >= threshold).select(*keys)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
+    if hot.isEmpty():
         return left.join(right, keys, how)
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    hot = hot.withColumn("_hot", F.lit(True))
     # the salt is a hash of the row itself, so a retried task salts every row the same way
     src = F.col(salt_source) if salt_source else F.xxhash64(*[F.col(c) for c in left.columns])
     lhs = left.join(hot, keys, "left").withColumn(

@@ -164,13 +164,14 @@ def fold_label_values(pairs: DataFrame) -> DataFrame:
 
 def latest_per_day(captures: DataFrame) -> DataFrame:
     """The last written record per state, UTC day and entity among ny, oh and pa details."""
+    from charterbase.functions.text import utc_day
     from charterbase.operators.pages import is_blank
 
     det = captures.filter(
         F.col("profile").isin("ny", "oh", "pa") & (F.col("step") == "detail") & (F.col("http_status") == 200)
         & ~is_blank("body")
     ).select("capture_id", "state", "entity_key", "fetched_at").dropDuplicates(["capture_id"])
-    day = F.to_date("fetched_at")
+    day = utc_day(F.col("fetched_at"))
     agg = det.groupBy("state", day.alias("day"), "entity_key").agg(
         F.max(F.struct("fetched_at", "capture_id")).alias("last"), F.count("*").alias("writes"))
     return agg.select("state", "day", "entity_key", F.col("last.capture_id").alias("capture_id"), "writes")

@@ -65,7 +65,11 @@ def distinct_completed(lines: DataFrame) -> DataFrame:
 def resume_backfill(lines: DataFrame) -> DataFrame:
     """Candidate IDs each shard still has to process after a stop."""
     prog = read_progress(lines)
-    shards = prog.select("file_name", "state", "kind", "shard_start", "shard_end", "id").withColumn(
+    # a done ledger without a valid line has finished nothing, so its whole shard is still to do
+    ledgers = progress_files(lines).filter(F.col("folder") == "mo").select(
+        "file_name", "state", F.lit("done").alias("kind"), "shard_start", "shard_end",
+        F.lit(None).cast("long").alias("id")).distinct()
+    shards = prog.select("file_name", "state", "kind", "shard_start", "shard_end", "id").union(ledgers).withColumn(
         "lo",
         F.when(F.col("kind") == "last", F.coalesce(F.col("id") + 1, F.col("shard_start")))
         .when(F.col("kind") == "next", F.col("id"))
