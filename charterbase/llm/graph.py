@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,22 @@ def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def spanning(n: int, links: Iterable[tuple[np.ndarray, np.ndarray]], held: int = 1 << 18) -> np.ndarray:
+    """``forest`` over link arrays that come one after the other, of which about ``held`` links are kept at once."""
+    root, parts, count = np.arange(n), [], 0
+
+    def joined() -> np.ndarray:
+        own = np.flatnonzero(root != np.arange(n))
+        return forest(n, np.concatenate([own, *(a for a, _ in parts)]), np.concatenate([root[own], *(b for _, b in parts)]))
+
+    for a, b in links:
+        parts.append((a, b))
+        count += len(a)
+        if count > held:
+            root, parts, count = joined(), [], 0
+    return joined()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a``, ``b``); the component is its smallest node.
 

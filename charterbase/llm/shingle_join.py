@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charterbase.llm.common import MIX, WordHashes, binary_rows, keyed, prepare, stored, utf8, whole_groups, word_grams
-from charterbase.llm.graph import components, forest
+from charterbase.llm.graph import components, forest, spanning
 from charterbase.llm.pair_tiles import neighbours, tiled
 
 WORDS = 5
@@ -27,6 +27,7 @@ TOLERANCE = 1e-7
 COMPARED = 11        # MinHash values looked at before each decision
 TILE_MEMBERS = 512
 TILE_SHINGLES = 1_000_000
+LEAST_SHINGLES = 2000  # that a text counts in its tile, so that tables of all pairs in a task stay small too
 
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(1, 1 << 63, ROWS * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -118,10 +119,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         for table in whole_groups(batches, "task"):
             at, task, side = (table.column(c).to_numpy() for c in ("at", "task", "side"))
             values = binary_rows(table.column("signature"), "<u4")
-            found = [likely(values, a, b) for a, b in neighbours(task, side)]
-            if not found:
-                continue
-            root = forest(len(at), np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]))
+            root = spanning(len(at), (likely(values, a, b) for a, b in neighbours(task, side)))
             linked = np.flatnonzero(root != np.arange(len(at)))
             yield pa.RecordBatch.from_arrays([pa.array(at[linked]), pa.array(at[root[linked]])], names=["a", "b"])
 
@@ -150,7 +148,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _verified(texts: DataFrame, rows: DataFrame, groups: DataFrame) -> DataFrame:
     """``at, links, root`` per task: linked documents of other texts, and the first text reached in the task."""
     members = texts.select("at", "grams", "copies").join(groups.select(F.col("node").alias("at"), "component"), "at")
-    dealt = tiled(members, "component", F.col("grams"), TILE_SHINGLES).select("at", "task", "side", "copies")
+    dealt = tiled(members, "component", F.greatest("grams", F.lit(LEAST_SHINGLES)), TILE_SHINGLES).select("at", "task", "side", "copies")
     dealt = dealt.join(rows.select("at", F.col("row.text").alias("text")), "at")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

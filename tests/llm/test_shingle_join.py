@@ -14,6 +14,7 @@ def grams(text):
 def test_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE_MEMBERS", 16)  # so that groups span several tiles
     monkeypatch.setattr(shingle_join, "TILE_SHINGLES", 3000)
+    monkeypatch.setattr(shingle_join, "LEAST_SHINGLES", 100)
     rng = random.Random(3)
     texts = []
     for family in range(12):  # made-up texts, each with edited copies
