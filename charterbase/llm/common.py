@@ -34,14 +34,14 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Later steps then start from files that survive a lost executor, and values that depend on how rows were dealt
     out (row keys) stay as they are.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
