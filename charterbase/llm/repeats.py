@@ -108,7 +108,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                  pa.array([np.asarray(c, np.uint64).view(np.int64) for c in columns[2]], pa.list_(pa.int64()))],
                 names=["row", "at", "span", "hash"])
 
-    rows = stored(given.mapInArrow(hashed, f"row {kind}, at long, span array<long>, hash array<long>"), "sentences")
+    rows = stored(given.mapInArrow(hashed, f"row {kind}, at long, span array<long>, hash array<long>"), "sentences",
+                  compression="zstd")
     spans = rows.select("at", F.inline(F.arrays_zip("span", "hash")))
     place = F.col("at") + F.shiftright("span", 32)
     first = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
