@@ -61,6 +61,20 @@ class Node:
             yield n
             stack.extend(reversed(n.elements()))
 
+    def walk(self):
+        """Descendant elements and texts in document order."""
+        for child in self.children:
+            yield child
+            if isinstance(child, Node):
+                yield from child.walk()
+
+    def closest(self, tag):
+        """The nearest element of this tag that holds this one."""
+        node = self.parent
+        while node is not None and node.tag != tag:
+            node = node.parent
+        return node
+
     def find_all(self, tag=None, cls=None, id=None, pred=None):
         out = []
         for n in self.iter():

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 from charterbase.functions.arrow import map_pages
-from charterbase.functions.html import parse_html, row_cells
+from charterbase.functions.html import parse_html
+from charterbase.functions.readers import cell_texts, under_header
 from charterbase.plans.common import dedupe, pages_of
 
-LABEL_CLASSES = ("entity_conf_column_header_medium", "entity_conf_column_header_micro")
+LABEL_CLASSES = {"entity_conf_column_header_medium", "entity_conf_column_header_micro"}
+# words in a table's title and the section they name; the first match counts
+SECTIONS = {"details": "details", "registered agent": "registered_agent"}
 
 PAIR = StructType([
     StructField("section", StringType()), StructField("pos", IntegerType()),
@@ -20,62 +26,35 @@ SECTIONS_PAGE = StructType([StructField("pairs", ArrayType(PAIR))])
 HISTORY_PAGE = StructType([StructField("rows", ArrayType(MapType(StringType(), StringType())))])
 
 
+def section_of(title: str) -> str | None:
+    """The section that a table's title names, if it is one of the two that are read."""
+    return next((name for words, name in SECTIONS.items() if words in title.lower()), None)
+
+
 def parse_co_detail(body):
-    root = parse_html(body)
-    pairs, counts = [], {}
-    for header in root.find_all("td", cls="entity_conf_table_header"):
-        name = header.tight().lower()
-        if "details" in name:
-            section = "details"
-        elif "registered agent" in name:
-            section = "registered_agent"
-        else:
-            continue
-        table = header.parent
-        while table is not None and table.tag != "table":
-            table = table.parent
-        if table is None:
+    """Label and value pairs of each section's table; a value is the cell right after its label."""
+    pairs, positions = [], defaultdict(count)
+    for title in parse_html(body).find_all(cls="entity_conf_table_header"):
+        section, table = section_of(title.tight()), title.closest("table")
+        if section is None or table is None:
             continue
-        for tr in table.find_all("tr"):
-            cells = row_cells(tr)
-            i = 0
-            while i < len(cells):
-                c = cells[i]
-                if c.tag == "th" and any(k in c.classes for k in LABEL_CLASSES):
-                    if i + 1 < len(cells) and cells[i + 1].tag == "td":
-                        pos = counts.get(section, 0)
-                        counts[section] = pos + 1
-                        pairs.append({"section": section, "pos": pos, "label": c.tight(),
-                                      "value": cells[i + 1].joined(" ")})
-                        i += 2
-                        continue
-                i += 1
+        for label in table.find_all("th", pred=lambda th: LABEL_CLASSES & set(th.classes)):
+            value = label.next_element_sibling()
+            if value is not None and value.tag == "td":
+                pairs.append({"section": section, "pos": next(positions[section]), "label": label.tight(),
+                              "value": value.joined(" ")})
     return {"pairs": pairs}
 
 
 def parse_co_history(body):
-    root = parse_html(body)
-    box = root.find(id="box")
-    table = box.find("table") if box is not None else None
-    if table is None:
+    """Rows of the history table by header; the first column only numbers them."""
+    box = parse_html(body).find(id="box")
+    header, *data = cell_texts(box and box.find("table")) or [[]]
+    if len(header) < 2:
         return {"rows": []}
-    rows = table.find_all("tr")
-    if len(rows) < 2:
-        return {"rows": []}
-    headers = [th.tight() for th in row_cells(rows[0], ("th",))]
-    if len(headers) < 2:
-        return {"rows": []}
-    keys = ["Document" if "Document" in k else k for k in headers[1:]]
-    out = []
-    for tr in rows[1:]:
-        cells = row_cells(tr, ("td",))
-        if len(cells) < 2:
-            continue
-        values = [td.tight() for td in cells[1:]]
-        if len(values) != len(keys):
-            continue
-        out.append(dict(zip(keys, values)))
-    return {"rows": out}
+    # the header of the document column carries a note
+    header = ["Document" if "Document" in name else name for name in header]
+    return {"rows": under_header([header, *data], skip=1)}
 
 
 def co_section_pages(captures: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, MapType, StringType, StructField, StructType
 
 from charterbase.functions.arrow import map_pages
-from charterbase.functions.html import Node, parse_html
+from charterbase.functions.html import parse_html
+from charterbase.functions.readers import cell_texts, lines, squash, under_header
 from charterbase.plans.common import dedupe, pages_of
 
 ITEM = StructType([
@@ -26,63 +27,25 @@ PROPERTY_PAGE = StructType([
 ])
 
 
-def _clean(s: str) -> str:
-    return " ".join(s.replace("\x00", "").split())
-
-
-def _lines(data: Node):
-    """Text of ``data`` split at <br> elements, cleaned, blank parts dropped."""
-    parts, cur = [], []
-    stack = list(reversed(data.children))
-    while stack:
-        n = stack.pop()
-        if isinstance(n, str):
-            cur.append(n)
-        elif n.tag == "br":
-            parts.append("".join(cur))
-            cur = []
-        else:
-            stack.extend(reversed(n.children))
-    parts.append("".join(cur))
-    return [c for c in (_clean(p) for p in parts) if c]
-
-
-def read_grid(table: Node):
-    """Head cells are headers; body rows of matching width become maps (tight text)."""
-    if table is None:
-        return []
-    thead = table.find("thead")
-    headers = [th.tight() for th in thead.find_all("th")] if thead is not None else []
-    tbody = table.find("tbody")
-    rows = tbody.find_all("tr") if tbody is not None else []
-    out = []
-    for tr in rows:
-        cells = [c for c in tr.find_all() if c.tag in ("td", "th")]
-        if len(cells) != len(headers):
-            continue
-        out.append({h: c.tight() for h, c in zip(headers, cells)})
-    return out
-
-
 def parse_md_detail(body):
+    """The labelled items of an entity page, and its filing history by header."""
     root = parse_html(body)
-    general = []
-    for item in root.find_all(cls="fp_formItem"):
-        label = item.find(cls="fp_formItemLabel")
-        data = item.find(cls="fp_formItemData")
-        if label is None or data is None:
-            continue
-        general.append({"pos": len(general), "label": _clean(label.tight().rstrip(":")), "lines": _lines(data)})
-    return {"general": general, "filing_history": read_grid(root.find("table", id="tblFilingHistory"))}
+    items = [(item.find(cls="fp_formItemLabel"), item.find(cls="fp_formItemData"))
+             for item in root.find_all(cls="fp_formItem")]
+    general = [{"label": squash(label.tight().rstrip(":")), "lines": lines(data)} for label, data in items if label and data]
+    return {
+        "general": [{"pos": pos, **item} for pos, item in enumerate(general)],
+        "filing_history": under_header(cell_texts(root.find("table", id="tblFilingHistory"))),
+    }
 
 
 def parse_md_property(body):
-    root = parse_html(body)
-    tables = root.find_all("table")
+    """The first table of a property page lists annual reports, the second assessments."""
+    reports, assessments, *_ = [*parse_html(body).find_all("table"), None, None]
     return {
-        "annual_reports": read_grid(tables[0]) if len(tables) > 0 else [],
-        "assessments": read_grid(tables[1]) if len(tables) > 1 else [],
-        "has_assessments": len(tables) > 1,
+        "annual_reports": under_header(cell_texts(reports)),
+        "assessments": under_header(cell_texts(assessments)),
+        "has_assessments": assessments is not None,
     }
 
 
@@ -108,9 +71,9 @@ def md_filing_history(captures: DataFrame) -> DataFrame:
 
 
 def md_property_tables(captures: DataFrame) -> DataFrame:
-    p = md_property_pages(captures)
-    parts = []
-    for name in ("annual_reports", "assessments"):
-        ex = p.select("capture_id", F.lit(name).alias("table_name"), F.posexplode(f"page.{name}").alias("pos", "fields"))
-        parts.append(ex.select("capture_id", "table_name", F.col("pos").cast("int").alias("pos"), "fields"))
-    return dedupe(parts[0].unionByName(parts[1]), ["capture_id", "table_name", "pos"])
+    """Rows of both property tables from one pass over the pages."""
+    tables = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(f"page.{name}").alias("rows"))
+                       for name in ("annual_reports", "assessments")])
+    ex = md_property_pages(captures).select("capture_id", F.explode(tables).alias("t"))
+    rows = ex.select("capture_id", "t.table_name", F.posexplode("t.rows").alias("pos", "fields"))
+    return dedupe(rows.withColumn("pos", F.col("pos").cast("int")), ["capture_id", "table_name", "pos"])

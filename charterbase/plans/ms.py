@@ -6,12 +6,15 @@ contains the section title; the first ``table.subTable`` after it holds the rows
 
 from __future__ import annotations
 
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from charterbase.functions.arrow import map_pages
-from charterbase.functions.html import parse_html, row_cells
+from charterbase.functions.html import Node, parse_html, row_cells, table_rows
+from charterbase.functions.readers import squash
 from charterbase.plans.common import dedupe, map_last_wins, pages_of
 
 NAME_ROW = StructType([StructField("pos", IntegerType()), StructField("name", StringType()),
@@ -20,7 +23,6 @@ PAIR = StructType([StructField("label", StringType()), StructField("value", Stri
 OFFICER = StructType([StructField("pos", IntegerType()), StructField("name", StringType()),
                       StructField("title", StringType())])
 PAGE = StructType([
-    StructField("has_main", StringType()),
     StructField("name_history", ArrayType(NAME_ROW)),
     StructField("business_info", ArrayType(PAIR)),
     StructField("registered_agent", StringType()),
@@ -28,58 +30,29 @@ PAGE = StructType([
 ])
 
 
-def _sq(s):
-    return " ".join(s.split())
-
-
-def _section_table(main, title):
-    anchor = main.find("div", pred=lambda n: title in n.text())
-    if anchor is None:
-        return None
-    if anchor.tag == "table" and anchor.has_class("subTable"):
-        return anchor
-    for n in anchor.iter():
-        if n.tag == "table" and n.has_class("subTable"):
-            return n
-    for n in anchor.following(main):
-        if n.tag == "table" and n.has_class("subTable"):
-            return n
-    return None
+def section_rows(elements: list[Node], title: str) -> list[list[Node]]:
+    """Cells by row of the first ``subTable`` that starts after the first div holding ``title``."""
+    rest = dropwhile(lambda n: n.tag != "div" or title not in n.text(), elements)
+    table = next((n for n in rest if n.tag == "table" and n.has_class("subTable")), None)
+    return [row_cells(row, ("td",)) for row in table_rows(table)] if table else []
 
 
 def parse_ms_detail(body):
-    root = parse_html(body)
-    main = root.find("div", id="printDiv2")
-    out = {"has_main": None, "name_history": [], "business_info": [], "registered_agent": "", "officers": []}
-    if main is None:
-        return out
-    out["has_main"] = "yes"
-    t = _section_table(main, "Name History")
-    if t is not None:
-        for tr in t.find_all("tr")[1:]:
-            cells = row_cells(tr, ("td",))
-            if len(cells) >= 3:
-                out["name_history"].append({"pos": len(out["name_history"]), "name": _sq(cells[0].text()),
-                                            "name_type": _sq(cells[2].text())})
-    t = _section_table(main, "Business Information")
-    if t is not None:
-        for tr in t.find_all("tr"):
-            cells = row_cells(tr, ("td",))
-            if len(cells) == 2:
-                out["business_info"].append({"label": _sq(cells[0].text()).rstrip(":"), "value": _sq(cells[1].text())})
-    t = _section_table(main, "Registered Agent")
-    if t is not None:
-        td = t.find("td")
-        if td is not None:
-            out["registered_agent"] = _sq(td.text())
-    t = _section_table(main, "Officers & Directors")
-    if t is not None:
-        for tr in t.find_all("tr")[1:]:
-            cells = row_cells(tr, ("td",))
-            if len(cells) >= 3:
-                out["officers"].append({"pos": len(out["officers"]), "name": _sq(" ".join(cells[0].text_nodes())),
-                                        "title": _sq(cells[2].text())})
-    return out
+    """The four sections of the print view; names and officers stand in tables with a header and three columns or more."""
+    main = parse_html(body).find("div", id="printDiv2")
+    elements = list(main.iter()) if main else []
+    names, officers = ([row for row in section_rows(elements, title)[1:] if len(row) >= 3]
+                       for title in ("Name History", "Officers & Directors"))
+    agent = [cell for row in section_rows(elements, "Registered Agent") for cell in row]
+    return {
+        "name_history": [{"pos": pos, "name": squash(row[0].text()), "name_type": squash(row[2].text())}
+                         for pos, row in enumerate(names)],
+        "business_info": [{"label": squash(row[0].text()).rstrip(":"), "value": squash(row[1].text())}
+                          for row in section_rows(elements, "Business Information") if len(row) == 2],
+        "registered_agent": squash(agent[0].text()) if agent else "",
+        "officers": [{"pos": pos, "name": squash(row[0].joined(" ")), "title": squash(row[2].text())}
+                     for pos, row in enumerate(officers)],
+    }
 
 
 def ms_detail_pages(captures: DataFrame) -> DataFrame:
@@ -93,7 +66,8 @@ def ms_name_history(captures: DataFrame) -> DataFrame:
 
 
 def ms_business_info(captures: DataFrame) -> DataFrame:
-    p = ms_detail_pages(captures).filter(F.col("page.has_main").isNotNull())
+    """One row per page; a page without the print view has no fields and no agent."""
+    p = ms_detail_pages(captures)
     out = p.select("capture_id", map_last_wins(F.col("page.business_info")).alias("fields"),
                    F.col("page.registered_agent").alias("registered_agent"))
     return dedupe(out, ["capture_id"])

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from charterbase.functions.arrow import map_pages
 from charterbase.functions.html import Node, parse_html
+from charterbase.functions.readers import Labels, squash
 from charterbase.plans.common import dedupe, pages_of
 from charterbase.plans.mo import LINK, site_base
 
@@ -36,53 +37,36 @@ PAGE = StructType(
 SEARCH_PAGE = StructType([StructField("links", ArrayType(LINK))])
 
 
-def _sq(s):
-    return " ".join(s.split()) if s is not None else ""
+def value_beside(label: Node | None, tag: str | None = None, gap: str = "") -> str:
+    """The text of the next element of this tag beside a label, or without a tag of whatever comes next."""
+    if label is None:
+        return ""
+    rest = [label.next_element_sibling(tag)] if tag else label.next_siblings()
+    value = rest[0] if rest else None
+    return squash(gap.join(value.text_nodes()) if isinstance(value, Node) else value)
+
+
+def official(pos: int, item: Node) -> dict:
+    """A list item's title, name (the line with a link) and address (the line without one); the last of each counts."""
+    title = item.find("span", cls="boldSpan")
+    found = {"name": None, "address": None}
+    for line in item.find_all("div", cls="para-small"):
+        link = line.find("a")
+        found["name" if link else "address"] = squash((link or line).text())
+    return {"pos": pos, "title": squash(title.text()) if title else "", **found}
 
 
 def parse_nc_detail(body):
-    root = parse_html(body)
-    out = {c: "" for c, _ in GENERAL_LABELS + ADDRESS_LABELS}
-    out["officials"] = []
-    out["has_section"] = None
-    sec = root.find("section", pred=lambda n: "usa-section" in n.classes and "usa-section--singleEntry" in n.classes)
-    if sec is None:
-        return out
-    out["has_section"] = "yes"
-    spans = sec.find_all("span")
-    for col, label in GENERAL_LABELS:
-        want = label.lower()
-        span = next((s for s in spans if want in s.text().strip().lower()), None)
-        if span is None:
-            continue
-        if label == "Registered Agent":
-            a = span.next_element_sibling("a")
-            out[col] = _sq(a.text()) if a is not None else ""
-        else:
-            sib = span.next_siblings()
-            nxt = sib[0] if sib else None
-            out[col] = _sq(nxt if isinstance(nxt, str) else (nxt.text() if nxt is not None else ""))
-    for col, label in ADDRESS_LABELS:
-        want = label.lower()
-        span = next((s for s in spans if _sq(s.text()).lower() == want), None)
-        if span is None:
-            continue
-        div = span.next_element_sibling("div")
-        out[col] = _sq(div.joined(" ")) if div is not None else ""
-    ul = sec.find("ul")
-    if ul is not None:
-        for li in ul.find_all("li"):
-            bold = li.find("span", cls="boldSpan")
-            name = address = None
-            for div in li.find_all("div", cls="para-small"):
-                a = div.find("a")
-                if a is not None:
-                    name = _sq(a.text())
-                else:
-                    address = _sq(div.text())
-            out["officials"].append({"pos": len(out["officials"]), "title": _sq(bold.text()) if bold else "",
-                                     "name": name, "address": address})
-    return out
+    entry = parse_html(body).find("section", pred=lambda n: {"usa-section", "usa-section--singleEntry"} <= set(n.classes))
+    labels = Labels(entry.find_all("span") if entry else [])
+    officials = entry.find("ul") if entry else None
+    return {
+        "has_section": "yes" if entry else None,
+        **{column: value_beside(labels.holding(label), "a" if column == "registered_agent" else None)
+           for column, label in GENERAL_LABELS},
+        **{column: value_beside(labels.equal_to(label), "div", gap=" ") for column, label in ADDRESS_LABELS},
+        "officials": [official(*e) for e in enumerate(officials.find_all("li") if officials else [])],
+    }
 
 
 def parse_nc_search(tagged):
