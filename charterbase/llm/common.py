@@ -38,7 +38,7 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Later steps then start from files that survive a lost executor, and values that depend on how rows were dealt
-    out (row keys) stay as they are.
+    out (row keys) stay as they are.  Tables of whole texts are worth "zstd", which takes a third less disk.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path, compression=compression)

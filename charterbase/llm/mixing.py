@@ -66,7 +66,7 @@ def sampled(docs: DataFrame, size: Column | None = None, weights: tuple = WEIGHT
     partitions = max(1, -(-docs.count() // ROWS_PER_PARTITION))
     # sorted partitions, written once: a row's place is its number in the partition plus what lies before
     placed = stored(given.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                    .withColumn("place", F.monotonically_increasing_id()), "mixed")
+                    .withColumn("place", F.monotonically_increasing_id()), "mixed", "zstd")
     part = F.shiftright("place", 33)
     runs = placed.groupBy(source.alias("source"), part.alias("part")).agg(
         F.min("place").alias("begin"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))

@@ -132,7 +132,7 @@ def judged(docs: DataFrame, key: str | None = None) -> DataFrame:
 
 def cleaned(docs: DataFrame) -> DataFrame:
     """The documents that ``judged`` keeps, without their furniture lines, in the columns of ``docs``."""
-    rows = stored(keyed(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), "at"), "documents")
+    rows = stored(keyed(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), "at"), "documents", "zstd")
     verdicts = judged(rows.select("at", "row.doc_id", "row.source", "row.text"), key="at")
     kept = rows.join(verdicts.filter("kept").select("at", "removed"), "at")
 
