@@ -194,62 +194,67 @@ def pending_ids(spark, root):
 
 # --- backfills ------------------------------------------------------------------
 
+def _output(spark, name):
+    """Where a backfill writes its outcomes, records and progress: a new folder beside the checkpoints."""
+    from charterbase.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
 def pa_backfill(spark, root):
     from charterbase.plans.backfills import pa_backfill as run
 
     start, end = _span(spark, root, "PA")
-    return run(spark, _staged(spark, root, ("pa",)), _profiles(spark, root), start, end)
+    return run(spark, _staged(spark, root, ("pa",)), _profiles(spark, root), start, end, out_root=_output(spark, "pa-backfill"))
 
 
 def ny_backfill(spark, root):
     from charterbase.plans.backfills import ny_backfill as run
 
     start, end = _span(spark, root, "NY")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, out_root=_output(spark, "ny-backfill"))
 
 
 def oh_backfill(spark, root):
     from charterbase.plans.backfills import oh_backfill as run
 
     start, end = _span(spark, root, "OH")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end)
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, out_root=_output(spark, "oh-backfill"))
 
 
 def co_backfill(spark, root):
     from charterbase.plans.backfills import co_backfill as run
 
     start, end = _span(spark, root, "CO")
-    return run(spark, _staged(spark, root, ("co",)), _profiles(spark, root), start, end)
+    return run(spark, _staged(spark, root, ("co",)), _profiles(spark, root), start, end, out_root=_output(spark, "co-backfill"))
 
 
 def de_backfill(spark, root):
     from charterbase.plans.backfills import de_backfill as run
 
     start, end = _span(spark, root, "DE")
-    return run(spark, _staged(spark, root, ("de",)), _profiles(spark, root), start, end)
+    return run(spark, _staged(spark, root, ("de",)), _profiles(spark, root), start, end, out_root=_output(spark, "de-backfill"))
 
 
 def md_backfill(spark, root):
     from charterbase.plans.backfills import md_backfill as run
 
-    return run(spark, _staged(spark, root, ("md",)))
+    return run(spark, _staged(spark, root, ("md",)), out_root=_output(spark, "md-backfill"))
 
 
 def mo_bulk_backfill(spark, root):
-    """MO over the captured span, skipping IDs already in the done ledgers."""
+    """MO over the captured span."""
     from charterbase.plans.backfills import mo_bulk_backfill as run
-    from charterbase.sources.progress import distinct_completed as done
 
     start, end = _span(spark, root, "MO")
-    finished = done(_t(spark, root, "progress_lines")).filter("state = 'MO'")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, done=finished)
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, out_root=_output(spark, "mo-bulk-backfill"))
 
 
 def ms_backfill(spark, root):
     from charterbase.plans.backfills import ms_backfill as run
 
     start, end = _span(spark, root, "MS")
-    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, 100)
+    return run(spark, _cap(spark, root), _profiles(spark, root), start, end, 100, out_root=_output(spark, "ms-backfill"))
 
 
 def _ms_outcomes(spark, root, n: int = 100):
@@ -288,7 +293,7 @@ def wy_backfill(spark, root):
     spans = keys.groupBy("year").agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
     cand = expand_ranges(spans, "lo", "hi", "n").select(
         F.format_string("%s-%09d", F.col("year"), F.col("n")).alias("entity_key"))
-    return wy_backfill_keys(cap, cand)
+    return wy_backfill_keys(cap, cand, out_root=_output(spark, "wy-backfill"))
 
 
 def ny_records(spark, root):

@@ -22,6 +22,7 @@ from charterbase.operators.pages import is_blank
 from charterbase.operators.ranges import backfill_profile, id_range, key_number, shard_columns, shard_table
 from charterbase.plans import co, de, md, mo, ms, ny, oh, pa, wy
 from charterbase.plans.common import map_last_wins
+from charterbase.session import scratch_path
 from charterbase.sources import sinks
 
 
@@ -46,6 +47,13 @@ def status_ok(df: DataFrame) -> Column:
     return (F.col("http_status") == 200) & ~is_blank("body")
 
 
+def settled(outcomes: DataFrame) -> DataFrame:
+    """The outcomes written once and read back, so that records, progress and result come from one computation."""
+    path = scratch_path(outcomes.sparkSession, "outcomes")
+    outcomes.write.parquet(path)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
+
+
 def of_profile(captures: DataFrame, profile: str) -> DataFrame:
     return captures.filter(F.col("profile") == profile)
 
@@ -143,6 +151,7 @@ def pa_backfill(spark: SparkSession, captures: DataFrame, profiles: DataFrame, s
     outcome = F.when(F.col("t").isNotNull(), "saved").when(F.col("has_search"), "no_hit").otherwise("no_page")
     out = out.withColumn("outcome", outcome)
     if out_root is not None:
+        out = settled(out)
         saved = out.filter(F.col("outcome") == "saved")
         t_first, t_former = pa_title_parts(F.col("t.title"))
         details = F.struct(
@@ -203,6 +212,7 @@ def ny_backfill(spark, captures, profiles, start, end, out_root=None, run_date=N
     out = out.withColumn("outcome", F.when(F.col("info").isNotNull(), "saved").otherwise("no_page")).withColumn(
         "has_assumed_names", F.col("names").isNotNull())
     if out_root is not None:
+        out = settled(out)
         saved = out.filter(F.col("outcome") == "saved")
         record = F.concat(F.lit('{"entity_information":'), F.col("info"), F.lit(',"entity_assumed_name_history":'),
                           F.coalesce(F.col("names"), F.lit("null")), F.lit("}"))
@@ -235,6 +245,7 @@ def oh_backfill(spark, captures, profiles, start, end, out_root=None, run_date=N
     out = out.withColumn("n_filings", F.when(F.col("outcome") == "saved",
                                              F.coalesce(F.size(listing), F.lit(0))).cast("int"))
     if out_root is not None:
+        out = settled(out)
         saved = out.filter(F.col("outcome") == "saved")
         filings = F.transform(F.coalesce(listing, F.array()), lambda f: F.struct(
             f["tran_code_desc"].alias("filing_type"), f["effect_date"].alias("date_of_filing"),
@@ -266,6 +277,7 @@ def co_backfill(spark, captures, profiles, start, end, out_root=None) -> DataFra
     out = out.withColumn("n_history", F.when(F.col("outcome") == "saved",
                                              F.coalesce(F.size("rows"), F.lit(0))).cast("int"))
     if out_root is not None:
+        out = settled(out)
         saved = out.filter(F.col("outcome") == "saved")
         record = co_record(F.col("pairs"), F.col("rows"))
         sinks.write_jsonl(saved.select(F.col("id").alias("ID"), record.alias("r")).select("ID", "r.*"),
@@ -336,6 +348,7 @@ def de_backfill(spark, captures, profiles, start, end, run_date=None, out_root=N
     )
     out = out.withColumn("outcome", outcome)
     if out_root is not None:
+        out = settled(out)
         saved = out.filter(F.col("outcome") == "saved")
         record = de_record(F.col("detail"))
         sinks.write_daily_jsonl(saved.select(record.alias("r")).select("r.*"), f"{out_root}/records", "delaware",
@@ -376,6 +389,7 @@ def md_backfill(spark, captures, out_root=None) -> DataFrame:
     out = out.withColumn("n_filings", F.when(saved, F.size("d.filing_history")).cast("int")).withColumn(
         "has_assessments", F.when(saved, F.col("p.has_assessments")))
     if out_root is not None:
+        out = settled(out)
         rec = out.filter(saved).select(
             F.col("entity_key").alias("Business ID"),
             md_general_map(F.col("d.general")).alias("General Information"),
@@ -425,7 +439,8 @@ def mo_bulk_backfill(spark, captures, profiles, start, end, done: DataFrame | No
     out = out.withColumn("outcome", F.when(F.col("p").isNotNull(), "saved")
                          .otherwise(F.coalesce(F.col("l.cls"), F.lit("no_page"))))
     if out_root is not None:
-        saved = out.filter(F.col("outcome") == "saved").persist()
+        out = settled(out)
+        saved = out.filter(F.col("outcome") == "saved")
         general = F.struct(*[F.col(f"p.{c}").alias(label) for c, label in zip(mo.BULK_COLUMNS, MO_GENERAL_LABELS)])
 
         def table(name):
@@ -436,7 +451,6 @@ def mo_bulk_backfill(spark, captures, profiles, start, end, done: DataFrame | No
                            table("contacts").alias("Contacts"))
         sinks.write_jsonl(rec, f"{out_root}/records")
         sinks.write_progress(saved.select(F.lit("MO").alias("state"), "id"), f"{out_root}/done")
-        saved.unpersist()
     return out.select("entity_key", "outcome")
 
 
@@ -492,6 +506,7 @@ def ms_backfill(spark, captures, profiles, start, end, n: int = 100, out_root=No
     """MS: the range in ``n`` contiguous shards; records per shard, then one merged, sorted output."""
     out = ms_outcomes(spark, captures, profiles, start, end, n)
     if out_root is not None:
+        out = settled(out)
         pages = ms.ms_detail_pages(of_profile(captures, "ms")).select(
             F.col("capture_id").alias("detail_id"), "page").dropDuplicates(["detail_id"])
         saved = out.filter(F.col("outcome") == "saved").join(pages, "detail_id", "left")
@@ -508,7 +523,7 @@ def ms_backfill(spark, captures, profiles, start, end, n: int = 100, out_root=No
         sinks.write_jsonl(rec, f"{out_root}/shards", partition_by=("shard_start",))
         marks = progress_marks_from(out, spark, start, end, n)
         sinks.write_progress(marks, f"{out_root}/progress")
-        merged = spark.read.json(f"{out_root}/shards")
+        merged = spark.read.schema(rec.schema).json(f"{out_root}/shards")
         merged.orderBy(F.coalesce(F.col("BusinessId"), F.lit(0)), "shard_start").drop("shard_start", "shard_end").write.mode(
             "overwrite").json(f"{out_root}/merged")
     return out.select("entity_key", "shard", "outcome")
@@ -546,6 +561,9 @@ def wy_backfill(spark, captures, year: int, start: int, end: int, out_root=None)
 
 
 def wy_backfill_keys(captures, cand: DataFrame, out_root=None) -> DataFrame:
+    """WY: the outcome of each filing key; unusable pages of any key go to the quarantine."""
+    from charterbase.operators.records import quarantine_pages, write_quarantine
+
     cap = of_profile(captures, "wy")
     sp = wy.wy_search_pages(cap, non_blank=True)
     s_used = earliest(sp, ["entity_key"], F.lit(True), extra=("page",))
@@ -560,9 +578,11 @@ def wy_backfill_keys(captures, cand: DataFrame, out_root=None) -> DataFrame:
                .when(F.col("has_search") & F.col("link").isNull(), "no_hit").otherwise("no_page"))
     out = out.withColumn("outcome", outcome)
     if out_root is not None:
+        out = settled(out)
         saved = out.filter(F.col("outcome") == "saved")
         sinks.write_jsonl(saved.select(F.col("entity_key").alias("Filing ID"), wy_record(F.col("p")).alias("r")).select(
             "Filing ID", "r.*"), f"{out_root}/records")
+        write_quarantine(quarantine_pages(cap), f"{out_root}/quarantine")
     return out.select("entity_key", "outcome")
 
 

@@ -110,3 +110,37 @@ def test_pa_backfill_writes_snapshot_then_progress(spark):
     # 7 saved and 8 a confirmed absence; 9 is unfinished, so the next ID to do is 9
     marks = spark.read.parquet(os.path.join(out, "progress")).collect()
     assert {(r["kind"], r["id"]) for r in marks} == {("next", 9)}
+
+
+def test_co_backfill_writes_records_and_the_end_of_the_finished_run(spark, tmp_path):
+    details = """<table><tr><td class="entity_conf_table_header">Details</td></tr><tr>
+      <th class="entity_conf_column_header_medium">Name</th><td>Café LLC</td></tr></table>"""
+    history = '<div id="box"><table><tr><th>#</th><th>Event</th></tr><tr><td>1</td><td>Filed</td></tr></table></div>'
+    seen = [("5", "detail", details), ("5", "history", history), ("6", "detail", "<p>none</p>"), ("6", "history", history),
+            ("8", "detail", details)]
+    cap = make_captures(spark, [{"capture_id": i, "profile": "co", "state": "CO", "entity_key": key, "step": step, "body": body}
+                                for i, (key, step, body) in enumerate(seen + seen[:2])])
+    prof = table_of(spark, "registry_profiles", [("CO", "backfill", "co", 1, 100, True)])
+    out = str(tmp_path / "co")
+    rows = backfills.co_backfill(spark, cap, prof, 5, 8, out_root=out).collect()
+    assert sorted((r["entity_key"], r["outcome"], r["n_history"]) for r in rows) == [
+        ("5", "saved", 1), ("6", "empty", None), ("7", "no_page", None), ("8", "no_page", None)]
+    [record] = spark.read.text(f"{out}/records").collect()
+    assert json.loads(record[0]) == {"ID": 5, "Details": {"Name": "Café LLC"}, "History and Documents": [{"Event": "Filed"}]}
+    assert "Café" in record[0]
+    assert [r["id"] for r in spark.read.parquet(f"{out}/progress").collect()] == [6]
+
+
+def test_wy_backfill_quarantines_pages_without_a_link(spark, tmp_path):
+    hit = 'x|<li class="rowRegular"><a href="http://wy.example/1">Acme</a></li>'
+    page = '<span class="fieldLabel">Name</span><span class="fieldData">Acme</span>'
+    cap = make_captures(spark, [
+        {"profile": "wy", "state": "WY", "entity_key": "2020-000000001", "body": hit},
+        {"profile": "wy", "state": "WY", "entity_key": "2020-000000001", "step": "detail", "ref": "http://wy.example/1", "body": page},
+        {"profile": "wy", "state": "WY", "entity_key": "2020-000000002", "body": "x|nothing found"}])
+    out = str(tmp_path / "wy")
+    rows = backfills.wy_backfill(spark, cap, 2020, 1, 3, out_root=out).collect()
+    assert sorted(map(tuple, rows)) == [("2020-000000001", "saved"), ("2020-000000002", "no_hit"), ("2020-000000003", "no_page")]
+    assert [json.loads(r[0])["General information"] for r in spark.read.text(f"{out}/records").collect()] == [{"Name": "Acme"}]
+    assert [(r["entity_key"], r["reason"], r["body"]) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [
+        ("2020-000000002", "no_link", "x|nothing found")]
