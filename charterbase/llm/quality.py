@@ -2,8 +2,9 @@
 
 Lines are normalised and hashed.  A line that stands in many otherwise different documents of one source is furniture
 (menus, notices) and is removed; a document that is mostly such lines is rejected.  Copies of one document share all
-their lines without any being furniture, so documents are told apart by a sketch of their wording and a line counts
-only where many of the documents that hold it differ.
+their lines without any being furniture, so documents are told apart by a sketch of their wording outside shared lines,
+and a line counts only where many of the documents that hold it differ there.  In near copies some of these lines are
+edited; two of a line's word runs tell whether it is a version of a shared one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from charterbase.llm.common import WordHashes, keyed, map_batches, prepare, stor
 MIN_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated windows
 SPAN = 8
-SKETCHED = 3        # words in the runs that the sketch is taken from
+SKETCHED = 3        # words in the runs that lines are recognised by
 SHARED_BY = 20      # documents of a source from which on a line is furniture
 DIFFERENT = 0.3     # part of them that must differ otherwise
 MOST_REMOVED = 0.7  # part of a document's words that furniture may take
@@ -31,8 +32,8 @@ SPACE = " \t\n\v\f\r"
 DIGITS = re.compile(rb"[0-9]+")
 KNOWN = WordHashes()  # of this process
 
-FIGURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, sketch long, "
-           "lines array<long>, line_words array<int>")
+FIGURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+           "lines array<long>, line_words array<int>, lows array<long>, highs array<long>")
 
 
 def repeated_words(hashes: np.ndarray, span: int = SPAN) -> int:
@@ -58,16 +59,38 @@ def figures(text: str | None, known: WordHashes) -> tuple:
     seen: set[bytes] = set()
     repeated = 0
     lines: dict[int, int] = {}
+    lengths, order = [], []
     for line in raw.split(b"\n"):
         parts = line.split()
         if not parts:
             continue
         repeated += line in seen
         seen.add(line)
-        lines[line_hash(parts)] = lines.get(line_hash(parts), 0) + len(parts)
-    grams = word_grams(hashes, min(SKETCHED, len(words))) if words else hashes
+        order.append(line_hash(parts))
+        lengths.append(len(parts))
+        lines[order[-1]] = lines.get(order[-1], 0) + len(parts)
+    low, high = line_runs(hashes, np.array(lengths, np.int64), np.array(order, np.int64))
+    at = np.unique(np.array(order, np.int64), return_index=True)[1]
+    at.sort()  # a line's first place, as in ``lines``
     return (len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)), repeated,
-            repeated_words(hashes), int(grams.min()) >> 1 if words else 0, list(lines), list(lines.values()))
+            repeated_words(hashes), list(lines), list(lines.values()), low[at], high[at])
+
+
+def line_runs(words: np.ndarray, lengths: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest hash of ``SKETCHED`` words in a row within each line; a shorter line's own hash."""
+    low, high = lines.copy(), lines.copy()
+    long = np.flatnonzero(lengths >= SKETCHED)
+    if len(long):
+        runs = word_grams(words, SKETCHED).view(np.int64)
+        begin = np.cumsum(lengths) - lengths
+        inside = np.ones(len(words), bool)  # a run that begins in a line's last words ends in the next line
+        for back in range(1, SKETCHED):
+            inside[(begin + lengths - back)[lengths >= back]] = False
+        runs = runs[inside[:len(runs)]]
+        count = lengths[long] - SKETCHED + 1
+        first = np.cumsum(count) - count
+        low[long], high[long] = np.minimum.reduceat(runs, first), np.maximum.reduceat(runs, first)
+    return low, high
 
 
 def line_hash(words: list[bytes]) -> int:
@@ -79,8 +102,9 @@ def measured(docs: DataFrame) -> DataFrame:
     """``docs`` (with a ``text`` column) and the ``FIGURES`` of each text, which replaces ``text``."""
     prepare(docs.sparkSession)
     schema = pa.schema([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                                  "n_repeat_words", "sketch")]
-                       + [("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int32()))])
+                                                  "n_repeat_words")]
+                       + [("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int32())),
+                          ("lows", pa.list_(pa.int64())), ("highs", pa.list_(pa.int64()))])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = list(zip(*(figures(text, KNOWN) for text in batch.column("text").to_pylist()), strict=True))
@@ -95,7 +119,24 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def furniture(figures: DataFrame, shared_by: int = SHARED_BY, different: float = DIFFERENT) -> DataFrame:
     """``source, line``: hashes of lines that at least ``shared_by`` otherwise different documents of a source hold."""
-    return (figures.select("source", "sketch", F.explode("lines").alias("line"))
+    marks = figures.select("row", "source", F.explode(F.array_distinct(F.concat("lines", "lows", "highs"))).alias("mark"))
+    many = stored(marks.groupBy("source", "mark").agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") >= shared_by).select("source", "mark"), "shared")
+    held = marks.join(many, ["source", "mark"]).groupBy("row").agg(F.collect_list("mark").alias("shared"))
+
+    def tell(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sketches, common = [], []
+        for shared, *arrays in zip(*(batch.column(c).to_pylist() for c in ("shared", "lines", "lows", "highs")), strict=True):
+            known = set(shared)
+            sketches.append(min((low for line, low, high in zip(*arrays, strict=True)
+                                 if not (line in known or low in known or high in known)), default=0))
+            common.append([line for line in arrays[0] if line in known])
+        return pa.RecordBatch.from_arrays([batch.column("source"), pa.array(sketches, pa.int64()),
+                                           pa.array(common, pa.list_(pa.int64()))], names=["source", "sketch", "lines"])
+
+    told = map_batches(figures.select("row", "source", "lines", "lows", "highs").join(held, "row").drop("row"), tell,
+                       "source string, sketch long, lines array<long>")
+    return (told.select("source", "sketch", F.explode("lines").alias("line"))
             .groupBy("source", "line", "sketch").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("source", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
             .filter((F.col("texts") >= shared_by) & (F.col("texts") >= different * F.col("n")))

@@ -53,5 +53,22 @@ def test_shared_lines(spark):
     assert texts[3] == own[3][1].removeprefix(menu + "\n") and texts[200] == copies[0][1]
 
 
+def test_pages_that_are_mostly_menu(spark):
+    # made-up documents: pages with few words of their own, and near copies of one text with three words changed in each
+    menu = "\n".join(" ".join(word(k, j) for j in range(8)) for k in range(5))
+    pages = [(i, menu + "\n" + " ".join(word(i, k) for k in range(100, 112)), "a") for i in range(300)]
+    text = [[word(k, j, 5) for j in range(40)] for k in range(6)]
+    near = []
+    for i in range(100):
+        lines = [list(line) for line in text]
+        for k in range(3):
+            lines[(i + k) % 6][(7 * i + 11 * k) % 40] = word(i, k, 3)
+        near.append((1000 + i, "\n".join(map(" ".join, lines)), "a"))
+    docs = spark.createDataFrame(pages + near, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in quality.judged(docs).collect()}
+    assert not any(found[r[0]].kept for r in pages) and all(len(found[r[0]].removed) == 5 for r in pages)
+    assert all(found[r[0]].kept and not found[r[0]].removed for r in near)
+
+
 def test_empty_table(spark):
     assert quality.judged(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
