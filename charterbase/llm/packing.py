@@ -159,26 +159,34 @@ class Shard:
         unit, token, times = terms(ids)
         norm = K1 * (1 - B + B * lengths[unit] / mean_length)
         weight = rarity[token] * times * (K1 + 1) / (times + norm)
-        # a unit's query is its heaviest terms; positive floats sort like their bits
-        heavy = np.uint64(0xFFFFFFFF) - weight.astype(np.float32).view(np.uint32)
-        order = np.argsort(unit.astype(np.uint64) << np.uint64(32) | heavy)
-        first = np.r_[0, np.cumsum(np.bincount(unit, minlength=self.n))]
-        kept = order[np.arange(len(order)) - first[unit] < QUERY_TERMS]  # units keep their places in this order
-        self.query = np.split(token[kept], np.searchsorted(unit[kept], np.arange(1, self.n)))
+        # a unit's terms that others hold too, heaviest first; positive floats sort like their bits
+        shared = np.flatnonzero(np.bincount(token, minlength=len(rarity))[token] > 1)
+        heavy = np.uint64(0xFFFFFFFF) - weight[shared].astype(np.float32).view(np.uint32)
+        order = shared[np.argsort(unit[shared].astype(np.uint64) << np.uint64(32) | heavy)]
+        self.terms = np.split(token[order], np.searchsorted(unit[order], np.arange(1, self.n)))
         order = np.argsort(token.astype(ids[0].dtype), kind="stable")
         self.first = np.r_[0, np.cumsum(np.bincount(token, minlength=len(rarity)))]
         self.unit, self.weight = unit[order], weight[order]
         self.free = np.ones(self.n, bool)
 
-    def neighbours(self, seed: int) -> list[int]:
-        """Unused units that share the seed's query terms, best first."""
-        query = self.query[seed]
-        postings = [slice(a, b) for a, b in zip(self.first[query].tolist(), self.first[query + 1].tolist(), strict=True)]
-        score = np.bincount(np.concatenate([self.unit[p] for p in postings]),
-                            np.concatenate([self.weight[p] for p in postings]), self.n) * self.free
-        best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if self.n > NEIGHBOURS else np.arange(self.n)
-        best = best[score[best] > 0]
-        return best[np.lexsort((best, -score[best]))].tolist()
+    def neighbours(self, seed: int) -> Iterator[list[int]]:
+        """Unused units that share terms with the seed, some at a time and best first, until none is left.
+
+        The heaviest terms are asked for first, and the others once no unused unit holds any of those.
+        """
+        for query in (self.terms[seed][:QUERY_TERMS], self.terms[seed][QUERY_TERMS:]):
+            if not len(query):
+                return
+            postings = [slice(a, b) for a, b in zip(self.first[query].tolist(), self.first[query + 1].tolist(), strict=True)]
+            score = np.bincount(np.concatenate([self.unit[p] for p in postings]),
+                                np.concatenate([self.weight[p] for p in postings]), self.n)
+            while True:
+                score *= self.free
+                best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if self.n > NEIGHBOURS else np.arange(self.n)
+                best = best[score[best] > 0]
+                if not len(best):
+                    break
+                yield best[np.lexsort((best, -score[best]))].tolist()
 
 
 def pack_shard(ids: list[np.ndarray], window: int, rarity: np.ndarray,
@@ -200,13 +208,15 @@ def pack_shard(ids: list[np.ndarray], window: int, rarity: np.ndarray,
                 shard.free[unit] = end < len(ids[unit])
 
             take(seed)
-            found = shard.neighbours(seed) if room else []
-            for unit in found:  # those that fit whole
-                if room and len(ids[unit]) - begin[unit] <= room:
-                    take(unit)
-            for unit in found:  # the best one left is cut
-                if room and shard.free[unit]:
-                    take(unit)
+            for found in shard.neighbours(seed) if room else ():
+                for unit in found:  # those that fit whole
+                    if room and len(ids[unit]) - begin[unit] <= room:
+                        take(unit)
+                for unit in found:  # the best one left is cut
+                    if room and shard.free[unit]:
+                        take(unit)
+                if not room:
+                    break
             after = seed
             while room:  # nothing related is left: go on in sketch order
                 rest = np.flatnonzero(shard.free[after:])

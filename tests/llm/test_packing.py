@@ -56,5 +56,13 @@ def test_neighbours_share_the_seeds_words():
     assert np.mean(alike) < 1.5 and sum(b - a for w in windows for _, a, b in w) == 160 * 50
 
 
+def test_windows_of_many_short_units_stay_related():
+    # 300 units of two topics in turn; each has one word of its topic and 20 rarer ones of its own
+    ids = [np.r_[i % 2, 10 + 20 * i + np.arange(20)].astype("<u2") for i in range(300)]
+    rarity = np.r_[np.ones(10), np.full(6000, 5.0)]
+    windows = list(packing.pack_shard(ids, 21 * 150, rarity, 21.0))
+    assert [{unit % 2 for unit, _, _ in w} for w in windows] == [{0}, {1}]
+
+
 def test_empty_table(spark, tokenizer):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer, 1).count() == 0
