@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from charterbase.llm.common import MIX, WordHashes, map_batches, prepare, stored, utf8, word_grams
 
 MIN_WORDS = 25    # a repeated passage of twice as many words always holds a whole run
-SHORT, LONG = 7, 16
+SHORT, LONG = 7, 12
 FACTOR = 0xD1342543DE82EF95
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LINE_END = "\x01"
@@ -46,11 +46,22 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(max(0, n - 1), base, np.uint64)])[:n]
 
 
+def lowest(words: np.ndarray) -> np.ndarray:
+    """Which words have the smallest hash of some eight words in a row; at least one of any eight has."""
+    least = words
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    most = np.pad(least, 7)
+    for step in (1, 2, 4):
+        most = np.maximum(most[:-step], most[step:])
+    return words == most
+
+
 def sentences(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of a text, and at which word each sentence begins (and the last one ends).
 
     An end that follows another one within ``SHORT`` words does not count, and sentences of more than ``LONG`` words
-    are cut after words whose hash has certain bits.  Both depend on the words around alone, so that copies of a passage
+    are cut after the words with the smallest hash around, so that no part is longer.  Both depend on the words around alone, so that copies of a passage
     are cut alike wherever they stand.
     """
     words = KNOWN.of(utf8(text.lower().replace("\n", LINE_END + " ")).split())
@@ -60,7 +71,7 @@ def sentences(text: str) -> tuple[np.ndarray, np.ndarray]:
     first = np.unique(np.r_[0, ends[np.diff(ends, prepend=0) >= SHORT], len(words)])
     if len(first) > 1 and (np.diff(first) > LONG).any():
         long = np.repeat(np.diff(first) > LONG, np.diff(first))
-        first = np.union1d(first, np.flatnonzero(long & ((words >> np.uint64(9)) & np.uint64(7) == 0)) + 1)
+        first = np.union1d(first, np.flatnonzero(long & lowest(words)) + 1)
     return words, first
 
 

@@ -46,5 +46,18 @@ def test_sentences_match_the_words_of_the_text():
     assert repeats.sentences("a b c d e f g h\ni j. k. l m n o p q r s.")[1].tolist() == [0, 8, 19]
 
 
+def test_long_passages_share_a_run_in_any_context():
+    rng = random.Random(5)
+
+    def hashes(text):
+        return set(repeats.runs(*repeats.sentences(text))[1].tolist())
+
+    for _ in range(3000):
+        passage = sentence(rng, 51).strip(" .!\n")  # no sentence ends in it
+        texts = [sentence(rng, rng.randint(1, 30)) + sentence(rng, rng.randint(1, 30)).strip(" .!\n") + f" {passage} "
+                 + sentence(rng, rng.randint(1, 30)) for _ in range(2)]
+        assert hashes(texts[0]) & hashes(texts[1]), passage
+
+
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
