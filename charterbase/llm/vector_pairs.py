@@ -9,6 +9,7 @@ rest, and only pairs that can still reach the threshold are multiplied in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import sqrt
 
 import numpy as np
@@ -76,15 +77,15 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     vectors: ``vec_id, embedding`` and any other columns, which are ignored.  ``n_links`` counts the other rows with a
     cosine of at least ``threshold``, in double precision; ``component_id`` is the smallest vec_id that links reach.
-    Vectors that are null, zero, or hold a null or non-finite component link with nothing, as do those whose width is
-    not the table's largest.  Repeated rows are vectors of their own.  An empty table gives no rows.
+    Vectors that are null, zero, or hold a null or non-finite component link with nothing; the others link with vectors
+    of their own width only.  Repeated rows are vectors of their own.  An empty table gives no rows.
     """
     prepare(vectors.sparkSession)
     given = stored(keyed(vectors.select("vec_id", "embedding"), "at"), "vectors")
-    width = given.agg(F.max(F.size("embedding"))).first()[0] or 0
-    links = None
-    if width > 0:
-        links = stored(_links(given, width, threshold), "links")
+    size = F.size("embedding")
+    widths = sorted(r[0] for r in given.filter(size > 0).groupBy(size.alias("width")).count().filter("count > 1").collect())
+    found = [stored(_links(given.filter(size == width), width, threshold), "links") for width in widths]
+    links = reduce(DataFrame.unionByName, found) if found else None
     if links is None:
         return given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))

@@ -33,6 +33,13 @@ def test_against_all_pairs(spark, monkeypatch):
     assert sorted(tuple(r) for r in found if r.vec_id is not None) == sorted(wanted)
 
 
+def test_each_width_is_compared_for_itself(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [1.0] * 4)]
+    found = vector_pairs.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True),
+                                               (5, 1, 4, False), (6, 0, 6, True)]
+
+
 def test_tables_without_usable_vectors(spark):
     kind = "vec_id long, embedding array<float>"
     assert vector_pairs.near_vectors(spark.createDataFrame([], kind)).count() == 0
