@@ -1,8 +1,8 @@
 """Packing documents into training windows, each filled with lexically related text.
 
 Documents are tokenised once.  Whole windows are cut from long documents as they stand; what is left of each document
-is a unit shorter than a window.  Units are range-partitioned by a vocabulary sketch, so that units of like wording
-meet in one shard.  A shard keeps a BM25 inverted index over token ids: for each seed unit it returns the unused
+is a unit shorter than a window.  Units are range-partitioned by a sketch of their less common tokens, so that units of
+like wording meet in one shard.  A shard keeps a BM25 inverted index over token ids: for each seed unit it returns the unused
 neighbours that score best, and these fill the seed's window; the last of them is cut where the window ends.
 """
 
@@ -24,8 +24,10 @@ SHARD_UNITS = 4096
 QUERY_TERMS = 16
 NEIGHBOURS = 64
 K1, B = 1.2, 0.75
+SKETCHES = 4   # smallest hashes that units are sorted by, in turn
+COMMON = 0.1   # part of the units from which on a token says little about their wording
 
-UNIT = "doc_id long, start long, length long, doc_tokens long, sketch long, ids binary"
+UNIT = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -111,22 +113,18 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, window: int) -> Data
         end = np.array([end_id], words.dtype).tobytes()
         width = len(end)
         for batch in batches:
-            rows: list[list] = [[] for _ in range(6)]
+            rows: list[list] = [[] for _ in range(5)]
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = words.encode(text) + end
                 total = len(ids) // width
                 for at in range(0, total, window):
                     piece = ids[at * width:(at + window) * width]
                     n = len(piece) // width
-                    sketch = -1
-                    if n < window:
-                        mixed = np.frombuffer(piece, words.dtype).astype(np.uint32) * np.uint32(2654435769)
-                        sketch = int((mixed ^ (mixed >> np.uint32(15))).min())
-                    for column, value in zip(rows, (doc_id, at, n, total, sketch, piece), strict=True):
+                    for column, value in zip(rows, (doc_id, at, n, total, piece), strict=True):
                         column.append(value)
-            kinds = [pa.int64()] * 5 + [pa.binary()]
+            kinds = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds, strict=True)],
-                                             names=["doc_id", "start", "length", "doc_tokens", "sketch", "ids"])
+                                             names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, UNIT)
 
@@ -150,6 +148,20 @@ def unit_frequencies(units: DataFrame, dtype: str, vocabulary: int) -> np.ndarra
     return counts
 
 
+def token_ranks(frequency: np.ndarray, held: int) -> np.ndarray:
+    """``SKETCHES`` random orders of the vocabulary, each with the tokens that are in many of the ``held`` units last."""
+    ranks = np.random.default_rng(1).integers(0, 1 << 31, (SKETCHES, len(frequency)), np.uint32)
+    return ranks | (frequency > COMMON * held).astype(np.uint32) << np.uint32(31)
+
+
+def sketches(ids: list[np.ndarray], ranks: np.ndarray) -> list[bytes]:
+    """The smallest rank of each unit's tokens in every order, as bytes that sort like these numbers in turn."""
+    tokens = np.concatenate(ids)
+    first = np.cumsum([0] + [len(x) for x in ids[:-1]])
+    least = np.stack([np.minimum.reduceat(order[tokens], first) for order in ranks], 1)
+    return [row.tobytes() for row in least.astype(">u4")]
+
+
 class Shard:
     """A BM25 inverted index over a few thousand units that hands out each unit's tokens once."""
 
@@ -282,7 +294,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) ->
         if rows:
             yield windows(rows, sequence)
 
+    ranks = docs.sparkSession.sparkContext.broadcast(token_ranks(frequency, held))
+
+    def sketched(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = sketches([np.frombuffer(x, dtype) for x in batch.column("ids").to_pylist()], ranks.value)
+        return batch.append_column("sketch", pa.array(found, pa.binary()))
+
     partitions = max(1, -(-held // (4 * SHARD_UNITS)))
+    # stored, as dealing by range reads the table twice
+    units = stored(map_batches(units, sketched, f"{UNIT}, sketch binary"), "sketched")
     related = (units.repartitionByRange(partitions, "sketch", "doc_id", "start")
                .sortWithinPartitions("sketch", "doc_id", "start")
                .select("doc_id", "start", "length", "doc_tokens", "ids"))

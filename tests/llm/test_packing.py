@@ -56,6 +56,17 @@ def test_neighbours_share_the_seeds_words():
     assert np.mean(alike) < 1.5 and sum(b - a for w in windows for _, a, b in w) == 160 * 50
 
 
+def test_sketches_sort_units_by_wording():
+    # 8 topics in turn; all units share the same few common tokens
+    rng = np.random.default_rng(3)
+    ids = [np.r_[:10, 100 * (i % 8 + 1) + rng.integers(0, 60, 50)].astype("<u2") for i in range(800)]
+    frequency = np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=1000)
+    found = packing.sketches(ids, packing.token_ranks(frequency, len(ids)))
+    assert len(set(found)) > 400
+    order = sorted(range(800), key=lambda i: (found[i], i))
+    assert np.mean([a % 8 == b % 8 for a, b in zip(order, order[1:])]) > 0.8
+
+
 def test_windows_of_many_short_units_stay_related():
     # 300 units of two topics in turn; each has one word of its topic and 20 rarer ones of its own
     ids = [np.r_[i % 2, 10 + 20 * i + np.arange(20)].astype("<u2") for i in range(300)]
