@@ -1,12 +1,14 @@
 """Licences of files, from notices in their text or from the nearest licence file above them.
 
-Lines that may be notices are compared with templates by the cosine of sparse TF-IDF vectors.  A file that is nothing
-but a notice is a licence file: it holds for its folder and everything below, except where a file has a notice of its
+Lines that may be notices are compared with templates by the cosine of sparse TF-IDF vectors, and files that may be a
+licence's whole text with the texts in ``license_texts``.  Such a text, or a file that is nothing but a notice, is a licence file: it holds for its folder and everything below, except where a file has a notice of its
 own or a nearer folder has a licence file.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,10 @@ TEMPLATES = (
     ("proprietary", "All rights reserved"),
 )
 MAYBE_NOTICE = r"(?i)licen[cs]e|rights reserved|hereby granted|redistribut|public domain"
+MAYBE_TEXT = r"(?i)warrant|public license"  # every whole licence text speaks of one of them
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 CLOSE = 0.65
+TEXT_CLOSE = 0.9    # whole texts share their many common words with any prose
 LICENCE_FILE = 0.9  # part of a file's words in notices that makes it a licence file
 
 
@@ -51,39 +55,63 @@ def template_table(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
     return spark.createDataFrame(list(templates), "license string, wording string")
 
 
+def text_table(spark: SparkSession) -> DataFrame:
+    """The whole licence texts that come with this package, in the columns of ``template_table``."""
+    files = resources.files("charterbase.llm").joinpath("license_texts").iterdir()
+    return template_table(spark, [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files])
+
+
 def _candidates(files: DataFrame) -> DataFrame:
-    """``path, n_words, lines`` of the files with lines that may be notices, stored: the one pass over all texts."""
+    """``path, n_words, lines, words`` of the files with lines that may be notices, stored: the one pass over all texts."""
     lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(MAYBE_NOTICE))
     return stored(files.filter(F.col("text").rlike(MAYBE_NOTICE)).select(
-        "path", word_count(F.col("text")).alias("n_words"), lines.alias("lines")), "notices")
+        "path", word_count(F.col("text")).alias("n_words"), lines.alias("lines"),
+        F.when(F.col("text").rlike(MAYBE_TEXT), _words(F.col("text"))).alias("words")), "notices")
 
 
-def _notices(candidates: DataFrame, templates: DataFrame, close: float) -> DataFrame:
-    """``path, license, score, n`` of each line that matches a template; ``n`` counts the line's words."""
-    lines = candidates.select("path", F.explode("lines").alias("line"))
-    # each distinct line is compared once
-    distinct = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times"))
-    terms = distinct.select("line", "times", F.explode(_words(F.col("line"))).alias("term")).groupBy(
-        "line", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("times").alias("times"))
-    known = templates.select("license", "wording", F.explode(_words(F.col("wording"))).alias("term")).groupBy(
-        "license", "wording", "term").agg(F.count(F.lit(1)).alias("tf"))
-    # a term is the rarer, the fewer lines and templates hold it
+def _closest(terms: DataFrame, templates: DataFrame, held: int, close: float) -> DataFrame:
+    """``key, best`` (score and licence) of the texts that a template is close to.
+
+    terms: ``key, term, tf, times``, where ``times`` tells how often the text occurs; ``held`` is the sum over all texts.
+    """
+    # a whole text is long: its hash names it from here on
+    known = templates.select("license", F.xxhash64("wording").alias("wording"), F.explode(
+        _words(F.col("wording"))).alias("term")).groupBy("license", "wording", "term").agg(F.count(F.lit(1)).alias("tf"))
+    # a term is the rarer, the fewer texts and templates hold it
     frequency = terms.select("term", "times").union(known.select("term", F.lit(1))).groupBy("term").agg(
         F.sum("times").alias("df"))
-    total = (distinct.agg(F.sum("times")).first()[0] or 0) + templates.count()
+    total = held + templates.count()
     rarity = frequency.select("term", (1 + F.log(F.lit(total) / F.col("df"))).alias("idf"))
     weight = F.col("tf") * F.col("idf")
     terms = terms.join(rarity, "term").withColumn("weight", weight)
     known = known.join(rarity, "term").withColumn("weight", weight)
-    norms = terms.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = terms.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     template_norms = known.groupBy("wording").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_norm"))
-    products = (terms.select("line", "term", "weight")
+    products = (terms.select("key", "term", "weight")
                 .join(known.select("license", "wording", "term", F.col("weight").alias("other")), "term")
-                .groupBy("line", "license", "wording").agg(F.sum(F.col("weight") * F.col("other")).alias("product")))
-    scores = products.join(norms, "line").join(template_norms, "wording").select(
-        "line", "license", (F.col("product") / F.col("norm") / F.col("template_norm")).alias("score"))
-    best = scores.filter(F.col("score") >= close).groupBy("line").agg(
-        F.max(F.struct("score", "license")).alias("best"))
+                .groupBy("key", "license", "wording").agg(F.sum(F.col("weight") * F.col("other")).alias("product")))
+    scores = products.join(norms, "key").join(template_norms, "wording").select(
+        "key", "license", (F.col("product") / F.col("norm") / F.col("template_norm")).alias("score"))
+    return scores.filter(F.col("score") >= close).groupBy("key").agg(F.max(F.struct("score", "license")).alias("best"))
+
+
+def _texts(candidates: DataFrame, close: float = TEXT_CLOSE) -> DataFrame:
+    """``path, license, score`` of each file that is a licence's whole text."""
+    files = candidates.filter("words is not null and path is not null")
+    terms = files.select(F.col("path").alias("key"), F.explode("words").alias("term")).groupBy("key", "term").agg(
+        F.count(F.lit(1)).alias("tf")).withColumn("times", F.lit(1))
+    best = _closest(terms, text_table(candidates.sparkSession), files.select("path").distinct().count(), close)
+    return best.select(F.col("key").alias("path"), "best.license", "best.score")
+
+
+def _notices(candidates: DataFrame, templates: DataFrame, close: float) -> DataFrame:
+    """``path, license, score, n`` of each line that matches a template; ``n`` counts the line's words."""
+    lines = candidates.select("path", F.explode("lines").alias("line"))
+    # each distinct line is compared once
+    distinct = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times"))
+    terms = distinct.select("line", "times", F.explode(_words(F.col("line"))).alias("term")).groupBy(
+        F.col("line").alias("key"), "term").agg(F.count(F.lit(1)).alias("tf"), F.first("times").alias("times"))
+    best = _closest(terms, templates, distinct.agg(F.sum("times")).first()[0] or 0, close).withColumnRenamed("key", "line")
     return lines.join(best, "line").select("path", "best.license", "best.score", word_count(F.col("line")).alias("n"))
 
 
@@ -96,11 +124,15 @@ def licensed(files: DataFrame, templates: DataFrame, close: float = CLOSE, part:
     inherits nothing.  Rows with equal paths count as parts of one file.  An empty table gives no rows.
     """
     candidates = _candidates(files)
-    notices = stored(_notices(candidates, templates, close).groupBy("path").agg(
-        F.max(F.struct("score", "license")).alias("best"), F.sum("n").alias("in_notices")), "notices")
+    # a file's whole text tells more than any of its lines
+    both = _notices(candidates, templates, close).withColumn("whole", F.lit(False)).unionByName(
+        _texts(candidates).select("*", F.lit(0).cast("long").alias("n"), F.lit(True).alias("whole")))
+    notices = stored(both.groupBy("path").agg(
+        F.max(F.struct("whole", "score", "license")).alias("best"), F.sum("n").alias("in_notices")).select(
+        "path", F.struct("best.score", "best.license").alias("best"), "best.whole", "in_notices"), "notices")
     words = candidates.groupBy("path").agg(F.sum("n_words").alias("n_words"))
     folder = F.regexp_extract("path", r"^(.*)/", 1)
-    whole = (notices.join(words, "path").filter(F.col("in_notices") >= part * F.col("n_words"))
+    whole = (notices.join(words, "path").filter(F.col("whole") | (F.col("in_notices") >= part * F.col("n_words")))
              .groupBy(folder.alias("folder")).agg(F.max("best").alias("above")))
     # each folder meets its ancestors once, however many files it has
     parts = F.split("own", "/")

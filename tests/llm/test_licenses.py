@@ -19,6 +19,19 @@ def test_notices_and_folders(spark):
         11: ("CC-BY-NC-4.0", "notice")}
 
 
+def test_whole_licence_texts(spark):
+    texts = {r.license: r.wording for r in licenses.text_table(spark).collect()}
+    assert len(texts) == 9
+    # made-up folders, each with a licence's whole text under a holder's name, and one with prose about licences
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Body\n\n{text}") for name, text in texts.items()]
+    rows += [(f"{name}/src/x.txt", "Plain words.") for name in texts]
+    rows += [("essay/a.txt", "The choice of a public license is of interest to the authors of the work. " * 30), ("essay/b.txt", "x")]
+    found = {r.row.path: r.license for r in licenses.licensed(
+        spark.createDataFrame(rows, "path string, text string"), licenses.template_table(spark)).collect()}
+    assert all(found[f"{name}/LICENSE"] == found[f"{name}/src/x.txt"] == name for name in texts), found
+    assert found["essay/b.txt"] is None
+
+
 def test_no_files(spark):
     files = spark.createDataFrame([], "path string, text string")
     assert licenses.licensed(files, licenses.template_table(spark)).count() == 0
