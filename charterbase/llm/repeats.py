@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from charterbase.llm.common import MIX, WordHashes, map_batches, prepare, stored, utf8, word_grams
 
-MIN_WORDS = 25    # a repeated passage of twice as many words always holds a whole run
+MIN_WORDS = 25    # a repeated passage of twice as many words holds a whole run, save for rare ones that open with short sentences
 SHORT, LONG = 7, 12
 FACTOR = 0xD1342543DE82EF95
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
