@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.llm import (licenses, mixing, packing, private_data, quality, repeats, shingle_join, token_counts,
-                             url_rules, vector_pairs)
+from charterbase.llm import (byte_pairs, licenses, mixing, packing, private_data, quality, repeats, shingle_join,
+                             token_counts, url_rules, vector_pairs)
 from charterbase.llm.common import word_count
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTED_VOCABULARY = "piece_bpe_32k.model"
+BYTE_PAIRS = "byte_bpe_multi_50k.tiktoken"
+# the split pattern that belongs to the .tiktoken rank files
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +95,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for k in private_data.KINDS]
     return found.select("row.doc_id", *counts, F.sha2(private_data.written(F.col("strict")), 256).alias("base_sha256"),
                         private_data.written(F.col("spans")).alias("spans"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again: number of tokens, and digests of ids and bytes."""
+    with open(_tokenizer_file(BYTE_PAIRS), "rb") as file:
+        ranks = byte_pairs.ranked_tokens(file.read())
+    found = byte_pairs.decoded(byte_pairs.encoded(_table(spark, folder, "documents"), ranks, SPLIT_PATTERN), ranks)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
