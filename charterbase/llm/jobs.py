@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.llm import (byte_pairs, licenses, mixing, packing, private_data, quality, repeats, shingle_join,
-                             token_counts, url_rules, vector_pairs)
+from charterbase.llm import (byte_pairs, hard_negatives, licenses, mixing, packing, private_data, quality, repeats,
+                             shingle_join, term_search, token_counts, url_rules, vector_pairs)
 from charterbase.llm.common import word_count
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -104,3 +104,16 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     found = byte_pairs.decoded(byte_pairs.encoded(_table(spark, folder, "documents"), ranks, SPLIT_PATTERN), ranks)
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh label is wrong on purpose, as labels often are."""
+    seventh = F.col("vec_id") % 7 == 0
+    label = F.when(seventh, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return hard_negatives.mined(vectors, F.col("vec_id") % 100 == 0)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return term_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
