@@ -1,9 +1,10 @@
 """Byte-level BPE over whole tables: each distinct word is encoded once, wherever it stands.
 
-Texts are dealt into blocks.  A block keeps its words once, and each text as positions in that list.  The lists go
-through one global shuffle by word, in which every distinct word is encoded a single time; its ids return to the blocks,
-and the texts' ids are put together from them.  A word occurs at most once for each block, so a very common one makes no
-task larger than others.  Decoding looks ids up in the table of token bytes, which is as small as the vocabulary.
+Texts are dealt into blocks.  A block keeps the words that the split pattern finds in it once, and each text as positions
+in that list.  The lists go through one global shuffle by word, in which every distinct word is encoded a single time;
+its ids return to the blocks, and the texts' ids are put together from them.  A word occurs at most once for each block,
+so a very common one makes no task larger than others.  Decoding looks ids up in the table of token bytes, which is as
+small as the vocabulary.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ import base64
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from charterbase.llm.common import keyed, prepare, stored
+from charterbase.llm.common import keyed, prepare
 
-BLOCK_CHARS = 8_000_000  # a block's words, positions and ids fit in some 200 MB
+BLOCK_CHARS = 16_000_000  # a block's words, positions and ids fit in some 300 MB
 IDS = np.dtype("<u4")
 
 # A space goes with the word after it, white space before that stays together, and a last other white-space character
@@ -36,66 +37,113 @@ def ranked_tokens(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines()) if token}
 
 
-def words_of(text: str, words) -> list[str]:
-    """A text cut into words, which joined give the text again; some may be empty.
+def stretches(text: str, cut) -> list[str]:
+    """A text cut at white space into stretches, which joined give the text again; some may be empty.
 
-    ``words`` is the compiled pattern ``WORDS``; it is only needed for texts with long white space.  In white space of
+    ``cut`` is the compiled pattern ``WORDS``; it is only needed for texts with long white space.  In white space of
     up to two characters before a word, each place is a cut, so plain replacements find them all.
     """
     if CUT in text or LONG_SPACE.search(text):
-        return words.findall(text)
+        return cut.findall(text)
     return text.replace("\n", f"{CUT}\n{CUT}").replace(" ", f"{CUT} ").split(CUT)
 
 
+def packed(places: np.ndarray) -> bytes:
+    """Positions compressed with equal bytes of all of them side by side."""
+    return pa.compress(np.ascontiguousarray(places.view(np.uint8).reshape(-1, IDS.itemsize).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` positions in ``data``."""
+    planes = np.frombuffer(pa.decompress(data, count * IDS.itemsize, "zstd"), np.uint8).reshape(IDS.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(IDS).ravel()
+
+
+def spread(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of ``values``, whose ``lengths`` are given, in the order of ``chosen``, and where each begins and ends."""
+    starts = np.cumsum(lengths) - lengths
+    taken = lengths[chosen]
+    ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int64)
+    return values[np.repeat(starts[chosen] - ends[:-1], taken) + np.arange(ends[-1])], ends
+
+
+class Block:
+    """Distinct words of some texts, and the texts as positions among them."""
+
+    def __init__(self):
+        self.found: dict[str, int] = defaultdict(count().__next__)
+        self.texts: list[np.ndarray] = []
+        self.chars = 0
+
+    def add(self, text: str, cut) -> None:
+        """Take in one text."""
+        parts = stretches(text, cut) if text else []
+        self.texts.append(np.fromiter(map(self.found.__getitem__, parts), np.int64, len(parts)))
+        self.chars += len(text)
+
+    def split(self, pattern) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words that ``pattern`` finds, the number of words of each text, and the positions of all."""
+        words: dict[str, int] = defaultdict(count().__next__)
+        parts = [[words[w] for w in pattern.findall(stretch)] for stretch in self.found]  # each stretch once
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        flat = np.fromiter(chain.from_iterable(parts), IDS, lengths.sum())
+        places, ends = spread(flat, lengths, np.concatenate(self.texts))
+        return list(words), np.diff(ends[np.cumsum([0, *map(len, self.texts)])]), places
+
+
 def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` for every row of ``docs``; ids are little-endian unsigned 32-bit integers.
 
     docs: ``doc_id, text`` and any other columns, which are ignored.  ``pattern`` splits a text into the pieces that are
     encoded separately; special tokens are ordinary text.  Null and empty texts have no tokens, and repeated rows are
-    encoded as often as they occur.  An empty table gives no rows.
+    encoded as often as they occur.  An empty table gives no rows.  ``docs`` is read twice and must give the same rows in
+    the same order both times, as a stored table does; storing the positions instead would take more disk than the texts.
     """
     spark = docs.sparkSession
     prepare(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
     vocabulary = spark.sparkContext.broadcast(ranks)  # one vocabulary, a few MB
+    rows = keyed(docs.select("doc_id", F.col("text").cast("string")), "at")
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         import regex
 
-        cut = regex.compile(WORDS)
-        names = ["block", "doc_ids", "sizes", "places", "words"]
-        block, chars, found, docs_in, sizes, places = None, 0, None, [], [], []
-
-        def row() -> pa.RecordBatch:
-            ids = pa.chunked_array(docs_in).combine_chunks()
-            packed = pa.compress(np.concatenate(places).tobytes(), "zstd", asbytes=True)
-            return pa.RecordBatch.from_arrays([
-                pa.array([block], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                pa.array([sizes], pa.list_(pa.int32())), pa.array([packed], pa.binary()),
-                pa.array([list(found)], pa.list_(pa.string()))], names=names)
-
+        cut, pieces = regex.compile(WORDS), regex.compile(pattern)
+        block = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if found is None:
-                block, chars, docs_in, sizes, places = batch.column("at")[0].as_py(), 0, [], [], []
-                found = defaultdict(count().__next__)
-            docs_in.append(batch.column("doc_id"))
+            if block is None:
+                block, number, ids = Block(), batch.column("at")[:1], []
+            ids.append(batch.column("doc_id"))
             for text in batch.column("text").to_pylist():
-                words = words_of(text, cut) if text else []
-                places.append(np.fromiter(map(found.__getitem__, words), IDS, len(words)))
-                sizes.append(len(words))
-                chars += len(text or "")
-            if chars >= BLOCK_CHARS:
-                yield row()
-                found = None
-        if found is not None:
-            yield row()
+                block.add(text or "", cut)
+            if block.chars >= BLOCK_CHARS:
+                yield number, ids, *block.split(pieces)
+                block = None
+        if block is not None:
+            yield number, ids, *block.split(pieces)
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, ids, _, sizes, places in blocks(batches):
+            ids = pa.concat_arrays(ids)
+            yield pa.RecordBatch.from_arrays(
+                [number, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 pa.array([sizes], pa.list_(pa.int64())), pa.array([packed(places)], pa.binary())],
+                names=["block", "doc_ids", "sizes", "places"])
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, found, _, _ in blocks(batches):
+            for i in range(0, len(found), 10_000):
+                part = found[i:i + 10_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number.to_pylist() * len(part), pa.int64()), pa.array(range(i, i + len(part)), pa.int32()),
+                     pa.array(part, pa.string())], names=["block", "place", "word"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoder = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=vocabulary.value, special_tokens={})
+        encoder = tiktoken.Encoding("word", pat_str="(?s:.+)", mergeable_ranks=vocabulary.value, special_tokens={})
         last, ids = "", b""
         for batch in batches:
             out = []
@@ -106,32 +154,23 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(out, pa.binary())],
                                              names=["block", "place", "ids"])
 
-    def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        row = blocks.slice(0, 1).to_pydict()
-        sizes = np.array(row["sizes"][0], np.int64)
-        places = np.frombuffer(pa.decompress(row["places"][0], int(sizes.sum()) * IDS.itemsize, "zstd"), IDS)
-        order = np.argsort(words.column("place").to_numpy())
-        listed = words.column("ids").combine_chunks().take(pa.array(order)).to_pylist()
+    def assemble(block: pa.Table, encoded_words: pa.Table) -> pa.Table:
+        sizes = np.array(block.column("sizes")[0].as_py(), np.int64)
+        order = pa.array(np.argsort(encoded_words.column("place").to_numpy()))
+        listed = encoded_words.column("ids").combine_chunks().take(order).to_pylist()
         lengths = np.fromiter(map(len, listed), np.int64, len(listed)) // IDS.itemsize
-        ids = np.frombuffer(b"".join(listed), IDS)
-        starts = np.cumsum(lengths) - lengths
-        taken = lengths[places] if len(places) else np.zeros(0, np.int64)
-        ends = np.cumsum(taken)
-        flat = ids[np.repeat(starts[places] - (ends - taken), taken) + np.arange(len(taken) and ends[-1])]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        data = flat.tobytes()
-        return pa.table({"doc_id": blocks.column("doc_ids").combine_chunks().flatten(),
+        places = unpacked(block.column("places")[0].as_py(), int(sizes.sum()))
+        ids, ends = spread(np.frombuffer(b"".join(listed), IDS), lengths, places)
+        bounds = ends[np.concatenate([[0], np.cumsum(sizes)])]
+        return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(),
                          "n_tokens": pa.array(np.diff(bounds), pa.int64()),
-                         "ids": pa.array([data[a * 4:b * 4] for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
+                         "ids": pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
                                          pa.binary())})
 
-    indexed = keyed(docs.select("doc_id", F.col("text").cast("string")), "at").mapInArrow(
-        index, f"block long, doc_ids array<{kind}>, sizes array<int>, places binary, words array<string>")
-    blocks = stored(indexed, "word-blocks", "zstd")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, place int, ids binary")
-    texts = blocks.select("block", "doc_ids", "sizes", "places")
-    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
+    found = rows.mapInArrow(words, "block long, place int, word string").repartition("word")
+    ids = found.sortWithinPartitions("word").mapInArrow(encode, "block long, place int, ids binary")
+    places = rows.mapInArrow(texts, f"block long, doc_ids array<{kind}>, sizes array<long>, places binary")
+    return places.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
         assemble, f"doc_id {kind}, n_tokens long, ids binary")
 
 
