@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from charterbase.llm.common import keyed, prepare
 
 BLOCK_CHARS = 16_000_000  # a block's words, positions and ids fit in some 300 MB
+HELD_WORDS = 300_000  # encoded words that a task gathers before it sends them back
 IDS = np.dtype("<u4")
 
 # A space goes with the word after it, white space before that stays together, and a last other white-space character
@@ -48,13 +50,13 @@ def stretches(text: str, cut) -> list[str]:
     return text.replace("\n", f"{CUT}\n{CUT}").replace(" ", f"{CUT} ").split(CUT)
 
 
-def packed(places: np.ndarray) -> bytes:
-    """Positions compressed with equal bytes of all of them side by side."""
-    return pa.compress(np.ascontiguousarray(places.view(np.uint8).reshape(-1, IDS.itemsize).T), "zstd", asbytes=True)
+def packed(values: np.ndarray) -> bytes:
+    """32-bit numbers compressed with equal bytes of all of them side by side."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, IDS.itemsize).T), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, count: int) -> np.ndarray:
-    """The ``count`` positions in ``data``."""
+    """The ``count`` numbers in ``data``."""
     planes = np.frombuffer(pa.decompress(data, count * IDS.itemsize, "zstd"), np.uint8).reshape(IDS.itemsize, -1)
     return np.ascontiguousarray(planes.T).view(IDS).ravel()
 
@@ -78,16 +80,19 @@ class Block:
     def add(self, text: str, cut) -> None:
         """Take in one text."""
         parts = stretches(text, cut) if text else []
-        self.texts.append(np.fromiter(map(self.found.__getitem__, parts), np.int64, len(parts)))
+        self.texts.append(np.fromiter(map(self.found.__getitem__, parts), IDS, len(parts)))
         self.chars += len(text)
 
     def split(self, pattern) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The words that ``pattern`` finds, the number of words of each text, and the positions of all."""
         words: dict[str, int] = defaultdict(count().__next__)
-        parts = [[words[w] for w in pattern.findall(stretch)] for stretch in self.found]  # each stretch once
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        flat = np.fromiter(chain.from_iterable(parts), IDS, lengths.sum())
-        places, ends = spread(flat, lengths, np.concatenate(self.texts))
+        flat, lengths = array("I"), array("I")
+        for stretch in self.found:
+            parts = pattern.findall(stretch)
+            lengths.append(len(parts))
+            flat.extend(map(words.__getitem__, parts))
+        self.found.clear()
+        places, ends = spread(np.array(flat, IDS), np.array(lengths, np.int64), np.concatenate(self.texts))
         return list(words), np.diff(ends[np.cumsum([0, *map(len, self.texts)])]), places
 
 
@@ -144,23 +149,43 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
         import tiktoken
 
         encoder = tiktoken.Encoding("word", pat_str="(?s:.+)", mergeable_ranks=vocabulary.value, special_tokens={})
-        last, ids = "", b""
+        last, ids = "", np.zeros(0, IDS)
+
+        def rows(held: list[pa.RecordBatch], out: list[np.ndarray]) -> pa.RecordBatch:
+            """The encoded words of each block in one row: their places, numbers of ids, and ids."""
+            table = pa.Table.from_batches(held)
+            block, place = (table.column(c).to_numpy() for c in ("block", "place"))
+            order = np.argsort(block, kind="stable")
+            starts = np.flatnonzero(np.diff(block[order], prepend=block[order[0]] - 1))
+            parts = np.split(order, starts[1:])
+            listed = [np.concatenate([place[p].astype(IDS), np.array([len(out[i]) for i in p], IDS), *[out[i] for i in p]])
+                      for p in parts]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(block[order[starts]]), pa.array([len(p) for p in parts], pa.int32()),
+                 pa.array([len(v) for v in listed], pa.int32()), pa.array(map(packed, listed), pa.binary())],
+                names=["block", "words", "size", "data"])
+
+        held, out = [], []
         for batch in batches:
-            out = []
             for word in batch.column("word").to_pylist():  # sorted, so equal words are neighbours
                 if word != last:
-                    last, ids = word, np.array(encoder.encode_ordinary(word), IDS).tobytes()
+                    last, ids = word, np.array(encoder.encode_ordinary(word), IDS)
                 out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(out, pa.binary())],
-                                             names=["block", "place", "ids"])
+            held.append(batch.select(["block", "place"]))
+            if len(out) >= HELD_WORDS:
+                yield rows(held, out)
+                held, out = [], []
+        if out:
+            yield rows(held, out)
 
     def assemble(block: pa.Table, encoded_words: pa.Table) -> pa.Table:
         sizes = np.array(block.column("sizes")[0].as_py(), np.int64)
-        order = pa.array(np.argsort(encoded_words.column("place").to_numpy()))
-        listed = encoded_words.column("ids").combine_chunks().take(order).to_pylist()
-        lengths = np.fromiter(map(len, listed), np.int64, len(listed)) // IDS.itemsize
-        places = unpacked(block.column("places")[0].as_py(), int(sizes.sum()))
-        ids, ends = spread(np.frombuffer(b"".join(listed), IDS), lengths, places)
+        parts = [(unpacked(r["data"], r["size"]), r["words"]) for r in encoded_words.to_pylist()]
+        place, lengths, ids = (np.concatenate([v[a * n:b and b * n] for v, n in parts] or [np.zeros(0, IDS)])
+                               for a, b in ((0, 1), (1, 2), (2, None)))
+        at = np.empty(len(place), np.int64)
+        at[place] = np.arange(len(place))
+        ids, ends = spread(ids, lengths.astype(np.int64), at[unpacked(block.column("places")[0].as_py(), int(sizes.sum()))])
         bounds = ends[np.concatenate([[0], np.cumsum(sizes)])]
         return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(),
                          "n_tokens": pa.array(np.diff(bounds), pa.int64()),
@@ -168,7 +193,7 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
                                          pa.binary())})
 
     found = rows.mapInArrow(words, "block long, place int, word string").repartition("word")
-    ids = found.sortWithinPartitions("word").mapInArrow(encode, "block long, place int, ids binary")
+    ids = found.sortWithinPartitions("word").mapInArrow(encode, "block long, words int, size int, data binary")
     places = rows.mapInArrow(texts, f"block long, doc_ids array<{kind}>, sizes array<long>, places binary")
     return places.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
         assemble, f"doc_id {kind}, n_tokens long, ids binary")
