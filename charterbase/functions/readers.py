@@ -43,6 +43,14 @@ def text_right_after(node: Node | None) -> str:
     return squash(rest[0]) if rest and isinstance(rest[0], str) else ""
 
 
+def text_until(node: Node, tag: str) -> tuple[str, Node | None]:
+    """The trimmed text between an element and its next sibling of this tag, and that sibling."""
+    rest = node.next_siblings()
+    end = node.next_element_sibling(tag)
+    between = rest[:rest.index(end)] if end else rest
+    return "".join(n if isinstance(n, str) else n.text() for n in between).strip(), end
+
+
 class Labels:
     """Elements whose text names the value beside them, looked up in any case."""
 

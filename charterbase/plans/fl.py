@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 from charterbase.functions.arrow import map_pages
-from charterbase.functions.html import Node, parse_html
+from charterbase.functions.html import Node, parse_html, row_cells, table_rows
+from charterbase.functions.readers import text_until
 from charterbase.functions.text import trim_ws
 from charterbase.plans.common import dedupe, pages_of
 
@@ -37,97 +38,59 @@ PAGE = StructType(
     + [
         StructField("mailing_address", StringType()),
         StructField("registered_agent", StringType()),
+        StructField("agent_name", StringType()),
         StructField("officers", ArrayType(OFFICER)),
         StructField("annual_reports", ArrayType(MapType(StringType(), StringType()))),
     ]
 )
 
 
-def _address_after(header: Node):
-    """First later sibling span holding a div: (plain span text before it, div text)."""
-    plain = None
-    for s in header.next_siblings():
-        if not isinstance(s, Node) or s.tag != "span":
-            continue
-        div = s.find("div")
-        if div is not None:
-            return plain, div.joined(", ")
-        plain = s.trimmed()
-    return None, None
-
-
-def _officers(section: Node, name: str):
-    out = []
-    for span in section.find_all("span", pred=lambda n: "Title" in n.text()):
-        title = span.text().split("\xa0")[-1].strip()
-        person, address, between = None, None, []
-        for s in span.next_siblings():
-            if isinstance(s, Node) and s.tag == "span":
-                div = s.find("div")
-                address = div.joined(", ") if div is not None else None
-                person = "".join(between).strip() if between else ""
-                break
-            between.append(s if isinstance(s, str) else s.text())
-        out.append({"section": name, "pos": len(out), "title": title,
-                    "name": person if person else None, "address": address if address else None})
-    return out
-
-
-def _annual(section: Node):
-    table = section.find("table")
-    if table is None:
-        return None
-    rows = table.find_all("tr")
-    if not rows:
-        return []
-    headers = [c.trimmed() for c in rows[0].find_all("td", cls="AnnualReportHeader")]
-    out = []
-    for tr in rows[1:]:
-        cells = tr.find_all("td")
-        out.append({h: c.trimmed() for h, c in zip(headers, cells)})
-    return out
+def address_under(heading: Node | None) -> tuple[str | None, str | None]:
+    """The address after a section's heading, which is the first span with a div, and the text of the span before it."""
+    spans = [n for n in heading.next_siblings() if isinstance(n, Node) and n.tag == "span"] if heading else []
+    boxes = [span.find("div") for span in spans]
+    at = next((i for i, box in enumerate(boxes) if box), None)
+    if at is None:
+        return None, None
+    return boxes[at].joined(", "), spans[at - 1].trimmed() if at else None
+
+
+def person(pos: int, section: str, title: Node) -> dict:
+    """An entry of an officer section: its name stands between the title's span and the span of the address."""
+    name, address = text_until(title, "span")
+    box = address and address.find("div")
+    return {"section": section, "pos": pos, "title": title.text().rpartition("\xa0")[2].strip(),
+            "name": name if address and name else None, "address": (box.joined(", ") if box else None) or None}
+
+
+def annual_reports(section: Node | None) -> list[dict[str, str]]:
+    """Rows by header; a short row ends early."""
+    rows = table_rows(section.find("table")) if section and section.find("table") else []
+    header = [cell.trimmed() for row in rows[:1] for cell in row_cells(row) if cell.has_class("AnnualReportHeader")]
+    return [dict(zip(header, [cell.trimmed() for cell in row_cells(row, ("td",))])) for row in rows[1:]]
 
 
 def parse_fl_detail(body):
-    root = parse_html(body)
-    out = {c: None for c, _ in FILING_LABELS}
-    out.update({"heading": None, "mailing_address": None, "registered_agent": None,
-                "officers": [], "annual_reports": []})
-    detail = root.find("div", cls="searchResultDetail")
-    if detail is None:
-        return out
-    name_el = detail.find("div", pred=lambda n: "detailSection" in n.classes and "corporationName" in n.classes)
-    if name_el is not None:
-        out["heading"] = name_el.joined(", ")
-    info = detail.find("div", pred=lambda n: "detailSection" in n.classes and "filingInformation" in n.classes)
-    if info is not None:
-        wanted = {label: col for col, label in FILING_LABELS}
-        for label in info.find_all("label"):
-            col = wanted.get(label.trimmed())
-            if col is None:
-                continue
-            value = label.next_element_sibling("span")
-            out[col] = value.trimmed() if value is not None else ""
-    officers = []
-    for section in detail.find_all("div", cls="detailSection"):
-        header = section.find("span")
-        if header is None:
-            continue
-        key = header.trimmed()
-        if key in OFFICER_SECTIONS:
-            officers.extend(_officers(section, OFFICER_SECTIONS[key]))
-        elif key == ANNUAL:
-            rows = _annual(section)
-            if rows is not None:
-                out["annual_reports"] = rows
-        elif key in (MAILING, AGENT):
-            plain, addr = _address_after(header)
-            if addr is None:
-                continue
-            col = "mailing_address" if key == MAILING else "registered_agent"
-            out[col] = f"{plain} {addr}" if (key == AGENT and plain) else addr
-    out["officers"] = officers
-    return out
+    detail = parse_html(body).find("div", cls="searchResultDetail")
+    blocks = detail.find_all("div", cls="detailSection") if detail else []
+    title, filing = (next((b for b in blocks if b.has_class(name)), None) for name in ("corporationName", "filingInformation"))
+    values = {label.trimmed(): label.next_element_sibling("span") for label in (filing.find_all("label") if filing else [])}
+    headings = {heading.trimmed(): heading for heading in (block.find("span") for block in blocks) if heading}
+    mailing, _ = address_under(headings.get(MAILING))
+    agent, agent_name = address_under(headings.get(AGENT))
+    people = [[person(pos, section, span) for pos, span in enumerate(
+        headings[name].parent.find_all("span", pred=lambda n: "Title" in n.text()))]
+        for name, section in OFFICER_SECTIONS.items() if name in headings]
+    return {
+        "heading": title.joined(", ") if title else None,
+        **{column: (values[label].trimmed() if values[label] else "") if label in values else None
+           for column, label in FILING_LABELS},
+        "mailing_address": mailing,
+        "registered_agent": f"{agent_name} {agent}" if agent is not None and agent_name else agent,
+        "agent_name": agent_name,
+        "officers": [entry for section in people for entry in section],
+        "annual_reports": annual_reports(headings[ANNUAL].closest("div") if ANNUAL in headings else None),
+    }
 
 
 def fl_pages(captures: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ content) in the same pass, so unusable pages are dropped without a second parse.
 
 from __future__ import annotations
 
+from itertools import zip_longest
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 from charterbase.functions.arrow import map_pages
-from charterbase.functions.html import parse_html, row_cells
+from charterbase.functions.html import Node, parse_html, row_cells, table_rows
+from charterbase.functions.readers import squash
 from charterbase.operators.pages import mo_page_class
 from charterbase.plans.common import dedupe, pages_of
 
@@ -40,7 +42,7 @@ GRID_ROW = StructType([
     StructField("fields", MapType(StringType(), StringType())),
 ])
 BULK_PAGE = StructType(
-    [StructField("page_class", StringType())]
+    [StructField("page_class", StringType()), StructField("n_values", IntegerType())]
     + [StructField(c, StringType()) for c in BULK_COLUMNS]
     + [StructField("tables", ArrayType(GRID_ROW))]
 )
@@ -54,70 +56,53 @@ LINK = StructType([StructField("pos", IntegerType()), StructField("href", String
 SEARCH_PAGE = StructType([StructField("page_class", StringType()), StructField("links", ArrayType(LINK))])
 
 
-def _sq(s):
-    return " ".join(s.split()) if s is not None else None
+def grid(table: Node) -> list[dict[str, str]]:
+    """Rows with as many data cells as the table has header cells, by header."""
+    header = [th.trimmed() for th in table.find_all("th")]
+    rows = [[td.trimmed() for td in row_cells(row, ("td",))] for row in table_rows(table)]
+    return [dict(zip(header, row)) for row in rows if row and len(row) == len(header)]
 
 
 def parse_mo_bulk(body):
+    """General values by position, and the page's three grids."""
     root = parse_html(body)
-    cls = mo_page_class(root, check_rendered=True)
-    out = {"page_class": cls, "tables": []}
-    spans = root.find_all("span", cls="swLabelDetailsBlack")
-    for i, col in enumerate(BULK_POSITIONS):
-        out[col] = spans[i].trimmed() if i < len(spans) else ""
-    wrap = root.find("span", cls="swLabelWrap")
-    out["principal_office_address"] = wrap.trimmed() if wrap is not None else ""
-    rows = []
-    for name, table in zip(BULK_TABLES, root.find_all("table", cls="rgMasterTable")):
-        headers = [th.trimmed() for th in table.find_all("th")]
-        pos = 0
-        for tr in table.find_all("tr"):
-            tds = tr.find_all("td")
-            if not tds or len(tds) != len(headers):
-                continue
-            rows.append({"table_name": name, "pos": pos, "fields": {h: td.trimmed() for h, td in zip(headers, tds)}})
-            pos += 1
-    out["tables"] = rows
-    return out
+    values = [span.trimmed() for span in root.find_all("span", cls="swLabelDetailsBlack")]
+    office = root.find("span", cls="swLabelWrap")
+    grids = zip(BULK_TABLES, root.find_all("table", cls="rgMasterTable"))
+    return {
+        "page_class": mo_page_class(root, check_rendered=True),
+        "n_values": len(values),
+        **dict(zip_longest(BULK_POSITIONS, values[:len(BULK_POSITIONS)], fillvalue="")),
+        "principal_office_address": office.trimmed() if office else "",
+        "tables": [{"table_name": name, "pos": pos, "fields": fields}
+                   for name, table in grids for pos, fields in enumerate(grid(table))],
+    }
+
+
+def value_below(spans: list[Node], label: str) -> str | None:
+    """The text of the div after the one that holds the first span with this label."""
+    span = next((s for s in spans if label in squash(s.text())), None)
+    box = span and span.closest("div")
+    value = box and box.next_element_sibling("div")
+    return squash(value.text()) if value else None
 
 
 def parse_mo_lookup_detail(body):
     root = parse_html(body)
-    out = {"page_class": mo_page_class(root, check_rendered=False)}
     panel = root.find("div", pred=lambda n: (n.get("id") or "").endswith("pvBEGeneral"))
-    spans = panel.find_all("span") if panel is not None else []
-    texts = [_sq(s.text()) for s in spans]
-    for col, label in LOOKUP_LABELS:
-        value = None
-        for s, t in zip(spans, texts):
-            if label in t:
-                parent = s.parent
-                while parent is not None and parent.tag != "div":
-                    parent = parent.parent
-                nxt = parent.next_element_sibling("div") if parent is not None else None
-                value = _sq(nxt.text()) if nxt is not None else None
-                break
-        out[col] = value
-    return out
+    spans = panel.find_all("span") if panel else []
+    return {"page_class": mo_page_class(root, check_rendered=False),
+            **{column: value_below(spans, label) for column, label in LOOKUP_LABELS}}
 
 
 def parse_mo_lookup_addresses(body):
+    """The address grid without its header row and first column; short rows keep what they have."""
     root = parse_html(body)
-    out = {"page_class": mo_page_class(root, check_rendered=False), "rows": []}
-    grid = root.find("table", pred=lambda n: "BEAddressGrid" in (n.get("id") or ""))
-    if grid is None:
-        return out
-    rows = []
-    for tr in grid.find_all("tr")[1:]:
-        cells = row_cells(tr, ("td",))[1:]
-        if not cells:
-            continue
-        row = {"pos": len(rows)}
-        for i, f in enumerate(ADDRESS_FIELDS):
-            row[f] = _sq(cells[i].text()) if i < len(cells) else None
-        rows.append(row)
-    out["rows"] = rows
-    return out
+    table = root.find("table", pred=lambda n: "BEAddressGrid" in (n.get("id") or ""))
+    rows = [[squash(cell.text()) for cell in row_cells(row, ("td",))[1:]] for row in (table_rows(table)[1:] if table else [])]
+    return {"page_class": mo_page_class(root, check_rendered=False),
+            "rows": [{"pos": pos, **dict(zip_longest(ADDRESS_FIELDS, row[:len(ADDRESS_FIELDS)]))}
+                     for pos, row in enumerate(filter(None, rows))]}
 
 
 def parse_mo_lookup_search(tagged):
