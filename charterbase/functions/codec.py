@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 
 def gunzip_text_value(data):
@@ -32,6 +32,19 @@ def gunzip_text(c) -> Column:
     return _gunzip_text(F.col(c) if isinstance(c, str) else c)
 
 
+@pandas_udf(BinaryType())
+def _gzip_text(texts: pd.Series) -> pd.Series:
+    import gzip
+
+    # without a time stamp equal texts give equal bytes, so a task that runs again writes the same object
+    return texts.map(lambda text: None if text is None else gzip.compress(text.encode("utf-8"), mtime=0))
+
+
+def gzip_text(c) -> Column:
+    """Arrow-batched gzip of a text column; null for null."""
+    return _gzip_text(F.col(c) if isinstance(c, str) else c)
+
+
 def json_object(text) -> Column:
     """VARIANT of ``text`` when it parses as a JSON object, else null."""
     v = F.try_parse_json(F.col(text) if isinstance(text, str) else text)

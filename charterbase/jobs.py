@@ -21,15 +21,12 @@ def _cap(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_captures(spark, root)
 
 
-def _staged(spark: SparkSession, root: str, profiles=None) -> DataFrame:
-    """Captures for jobs that read many registries' pages or one registry's many page types.
-
-    They read a copy partitioned by profile and step, so each branch of the plan
-    scans only its own folders (see ``tables.staged_captures``).
-    """
+def _parsed(spark: SparkSession, root: str, profiles=None) -> DataFrame:
+    """Captures whose pages were parsed in one pass, for jobs that read several page types."""
+    from charterbase.plans.page_pass import parsed_captures
     from charterbase.schemas import PROFILES
 
-    return tables.staged_captures(spark, root, profiles or PROFILES)
+    return parsed_captures(spark, root, profiles or PROFILES)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -205,7 +202,7 @@ def pa_backfill(spark, root):
     from charterbase.plans.backfills import pa_backfill as run
 
     start, end = _span(spark, root, "PA")
-    return run(spark, _staged(spark, root, ("pa",)), _profiles(spark, root), start, end, out_root=_output(spark, "pa-backfill"))
+    return run(spark, _parsed(spark, root, ("pa",)), _profiles(spark, root), start, end, out_root=_output(spark, "pa-backfill"))
 
 
 def ny_backfill(spark, root):
@@ -226,20 +223,20 @@ def co_backfill(spark, root):
     from charterbase.plans.backfills import co_backfill as run
 
     start, end = _span(spark, root, "CO")
-    return run(spark, _staged(spark, root, ("co",)), _profiles(spark, root), start, end, out_root=_output(spark, "co-backfill"))
+    return run(spark, _parsed(spark, root, ("co",)), _profiles(spark, root), start, end, out_root=_output(spark, "co-backfill"))
 
 
 def de_backfill(spark, root):
     from charterbase.plans.backfills import de_backfill as run
 
     start, end = _span(spark, root, "DE")
-    return run(spark, _staged(spark, root, ("de",)), _profiles(spark, root), start, end, out_root=_output(spark, "de-backfill"))
+    return run(spark, _parsed(spark, root, ("de",)), _profiles(spark, root), start, end, out_root=_output(spark, "de-backfill"))
 
 
 def md_backfill(spark, root):
     from charterbase.plans.backfills import md_backfill as run
 
-    return run(spark, _staged(spark, root, ("md",)), out_root=_output(spark, "md-backfill"))
+    return run(spark, _parsed(spark, root, ("md",)), out_root=_output(spark, "md-backfill"))
 
 
 def mo_bulk_backfill(spark, root):
@@ -305,13 +302,13 @@ def ny_records(spark, root):
 def co_records(spark, root):
     from charterbase.plans.backfills import co_records as run
 
-    return run(_staged(spark, root, ("co",)))
+    return run(_parsed(spark, root, ("co",)))
 
 
 def md_records(spark, root):
     from charterbase.plans.backfills import md_records as run
 
-    return run(_staged(spark, root, ("md",)))
+    return run(_parsed(spark, root, ("md",)))
 
 
 # --- hits, records and provenance ---------------------------------------------
@@ -319,19 +316,19 @@ def md_records(spark, root):
 def first_hit(spark, root):
     from charterbase.operators.records import first_hit as run
 
-    return run(_staged(spark, root), _profiles(spark, root))
+    return run(_parsed(spark, root), _profiles(spark, root))
 
 
 def join_hits_details(spark, root):
     from charterbase.operators.records import join_hits_details as run
 
-    return run(_staged(spark, root), _profiles(spark, root))
+    return run(_parsed(spark, root), _profiles(spark, root))
 
 
 def filter_valid_records(spark, root):
     from charterbase.operators.records import filter_valid_records as run
 
-    return run(_staged(spark, root))
+    return run(_parsed(spark, root))
 
 
 def fold_label_values(spark, root):
@@ -357,7 +354,7 @@ def clean_columns(spark, root):
     """Raw text of PA, DE and OH extractions, cleaned by each profile's variant."""
     from charterbase.operators.records import clean_raw_columns
 
-    return clean_raw_columns(_staged(spark, root))
+    return clean_raw_columns(_parsed(spark, root))
 
 
 def project_paths(spark, root):
@@ -374,7 +371,7 @@ def quarantine_pages(spark, root):
     from charterbase.operators.records import write_quarantine
     from charterbase.session import scratch_path
 
-    rejects = run(_staged(spark, root, ("wy",)))
+    rejects = run(_cap(spark, root))
     path = scratch_path(spark, "quarantine")
     write_quarantine(rejects, path)
     return spark.read.schema(rejects.schema).parquet(path).select(rejects.columns)
@@ -402,14 +399,14 @@ def lookup_demand(spark, root, k: int = 10):
 def registry_lookups(spark, root):
     from charterbase.operators.lookups import registry_lookups as run
 
-    return run(_t(spark, root, "lookup_requests"), _staged(spark, root), _profiles(spark, root))
+    return run(_t(spark, root, "lookup_requests"), _parsed(spark, root), _profiles(spark, root))
 
 
 def assemble_records(spark, root):
     """Every profile's records, serialised under the registries' own labels."""
     from charterbase.plans.records import assemble_records as run
 
-    return run(_staged(spark, root))
+    return run(_parsed(spark, root))
 
 
 # --- snapshots and shard files ----------------------------------------------------
@@ -426,6 +423,19 @@ def snapshot_changes(spark, root):
     return snapshot_changes(snapshot_versions(_t(spark, root, "snapshot_objects")))
 
 
+def snapshot_refresh(spark, root):
+    """New NY, OH and PA records merged into the daily archive, which is written; where each object comes from."""
+    from charterbase.plans.daily import daily_records
+    from charterbase.session import scratch_path
+    from charterbase.sources.sinks import stored, write_objects
+    from charterbase.sources.snapshots import merge_snapshots
+
+    records = daily_records(_parsed(spark, root, ("ny", "oh", "pa")))
+    merged = stored(merge_snapshots(_t(spark, root, "snapshot_objects"), records), "merged-snapshots")
+    write_objects(merged, scratch_path(spark, "snapshot-archive"))
+    return merged.filter("state is not null").select("state", "snapshot_date", "id", "origin", "capture_id")
+
+
 def union_shards(spark, root):
     from charterbase.sources.shards import union_shards as run
 
@@ -466,7 +476,7 @@ def stream_lookups(spark, root):
     base = scratch_path(spark, "stream-lookups")
     profiles = _profiles(spark, root)
     names = [r["profile"] for r in lookup_profiles(profiles).select("profile").distinct().collect()]
-    key_answers(_staged(spark, root), names).write.parquet(f"{base}/answers")
+    key_answers(_parsed(spark, root), names).write.parquet(f"{base}/answers")
     answers = spark.read.parquet(f"{base}/answers")
     routes = bounded_broadcast(lookup_profiles(profiles), MAX_PROFILE_ROWS)
     q = start_lookup_stream(_stream_of_table(spark, root, "lookup_requests"), routes, answers,
@@ -515,7 +525,7 @@ def entity_directory(spark, root):
     from charterbase.operators.attempts import pick_attempt
     from charterbase.operators.pages import with_usability
 
-    cap = _staged(spark, root)
+    cap = _parsed(spark, root)
     # pages are classified once; the attempt choice and the usable details both use it
     meta = with_usability(cap)
     # two hits may lead to one detail page; the name kept is the first in sort order
@@ -527,7 +537,7 @@ def entity_directory(spark, root):
 def entity_status_changes(spark, root):
     from charterbase.operators.entities import entity_status_changes as run
 
-    return run(_staged(spark, root))
+    return run(_parsed(spark, root))
 
 
 def extract_pages(spark, root):
@@ -545,7 +555,7 @@ def officer_directory(spark, root):
     """People named on detail pages across registries, grouped by normalised name."""
     from charterbase.operators.people import latest_details, officer_directory as run, party_rows
 
-    cap = _staged(spark, root, ("al", "fl", "ms", "nc", "pa", "wy"))
+    cap = _parsed(spark, root, ("al", "fl", "ms", "nc", "pa", "wy"))
     return run(party_rows(cap), latest_details(cap))
 
 
@@ -554,5 +564,40 @@ def filing_timeline(spark, root):
     from charterbase.operators.filings import filing_rows, filing_timeline as run
     from charterbase.operators.people import latest_details
 
-    cap = _staged(spark, root, ("al", "co", "fl", "md", "mo_bulk", "oh", "wy"))
+    cap = _parsed(spark, root, ("al", "co", "fl", "md", "mo_bulk", "oh", "wy"))
     return run(filing_rows(cap), latest_details(cap, ("detail", "history")))
+
+
+def _whole_log(spark, root):
+    """Captures and recaptures as one log of parsed pages."""
+    from charterbase.plans.page_pass import parsed_captures
+
+    return parsed_captures(spark, root).unionByName(parsed_captures(spark, root, log="recaptures"))
+
+
+def control_groups(spark, root):
+    """Businesses that share officers, directly or through other businesses."""
+    from charterbase.operators.insights import control_groups as run
+
+    return run(_whole_log(spark, root))
+
+
+def agent_load(spark, root):
+    """Registered agents per state, ranked by how many entities name them."""
+    from charterbase.operators.insights import agent_load as run
+
+    return run(_whole_log(spark, root))
+
+
+def field_coverage(spark, root):
+    """How many detail pages still yield each registry's fields, by month."""
+    from charterbase.operators.insights import field_coverage as run
+
+    return run(_parsed(spark, root))
+
+
+def lookup_latency(spark, root):
+    """The time between each lookup request and the fetch of the capture that answered it."""
+    from charterbase.operators.freshness import lookup_latency as run
+
+    return run(_t(spark, root, "lookup_requests"), _parsed(spark, root), _profiles(spark, root))

@@ -17,6 +17,7 @@ from charterbase.functions.html import parse_html
 from charterbase.functions.text import WS
 
 CLASSIFIED_PROFILES = ("mo_bulk", "mo_lookup", "de")
+PAGE_CLASS = "page_class"  # column of a table whose pages were parsed before
 
 
 def is_blank(c) -> Column:
@@ -72,7 +73,10 @@ def classify_pages(captures: DataFrame) -> DataFrame:
     """
     pages = captures.filter(
         F.col("profile").isin(*CLASSIFIED_PROFILES) & (F.col("http_status") == 200)
-    ).select(
+    )
+    if PAGE_CLASS in captures.columns:
+        return pages.select("capture_id", "profile", PAGE_CLASS).dropDuplicates(["capture_id"])
+    pages = pages.select(
         "capture_id", "profile",
         F.concat(F.col("profile"), F.lit("\x00"), F.coalesce(F.col("body"), F.lit(""))).alias("tagged"),
     )
@@ -94,8 +98,10 @@ def with_usability(captures: DataFrame) -> DataFrame:
         "fetched_at", "url", "http_status", "error_kind", "retry_after_s",
         is_blank("body").alias("blank"),
     )
-    classes = classify_pages(captures).select("capture_id", "page_class")
-    meta = meta.join(classes, "capture_id", "left")
+    if PAGE_CLASS in captures.columns:
+        meta = captures.select(*meta.columns[:-1], is_blank("body").alias("blank"), PAGE_CLASS)
+    else:
+        meta = meta.join(classify_pages(captures).select("capture_id", "page_class"), "capture_id", "left")
     usable = (F.col("http_status") == 200) & ~F.col("blank") & (
         F.col("page_class").isNull() | (F.col("page_class") == "content")
     )

@@ -22,7 +22,6 @@ from charterbase.operators.pages import is_blank
 from charterbase.operators.ranges import backfill_profile, id_range, key_number, shard_columns, shard_table
 from charterbase.plans import co, de, md, mo, ms, ny, oh, pa, wy
 from charterbase.plans.common import map_last_wins
-from charterbase.session import scratch_path
 from charterbase.sources import sinks
 
 
@@ -48,10 +47,8 @@ def status_ok(df: DataFrame) -> Column:
 
 
 def settled(outcomes: DataFrame) -> DataFrame:
-    """The outcomes written once and read back, so that records, progress and result come from one computation."""
-    path = scratch_path(outcomes.sparkSession, "outcomes")
-    outcomes.write.parquet(path)
-    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
+    """The outcomes written once, so that records, progress and result come from one computation."""
+    return sinks.stored(outcomes, "outcomes")
 
 
 def of_profile(captures: DataFrame, profile: str) -> DataFrame:
@@ -123,10 +120,7 @@ def _record_json(*fields) -> Column:
 
 
 def _record_frame(saved: DataFrame, state: str, record: Column) -> DataFrame:
-    return saved.select(
-        F.lit(state).alias("state"), F.col("id"), F.current_timestamp().alias("written_at"),
-        record.alias("record"),
-    )
+    return saved.select(F.lit(state).alias("state"), F.col("id"), record.alias("record"))
 
 
 # --- Pennsylvania --------------------------------------------------------------
@@ -192,7 +186,7 @@ def pa_officer_array(entries: Column) -> Column:
 
 def _write_snapshot_and_progress(spark, records, outcomes, out_root, run_date, start, last, kind):
     run_date = run_date or str(spark.range(1).select(F.current_date()).first()[0])
-    sinks.write_snapshot(spark, records, f"{out_root}/snapshots", run_date)
+    sinks.write_snapshot(records, out_root, run_date)
     finished = F.col("outcome").isin("saved", "no_hit")
     ids = outcomes.select(key_number(F.col("entity_key")).alias("id"), "outcome")
     mark = unbroken_mark(ids, finished, start, last, kind)

@@ -160,9 +160,12 @@ def site_base(url_col="url"):
     return F.concat(F.regexp_extract(F.col(url_col), "^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1), F.lit("/"))
 
 
+def body_with_site():
+    """A page's body after its site's address and a NUL, for parsers that complete links."""
+    return F.concat(site_base(), F.lit("\x00"), F.col("body"))
+
+
 def mo_lookup_search_pages(captures: DataFrame) -> DataFrame:
-    pages = pages_of(captures, "mo_lookup", "search").withColumn(
-        "tagged", F.concat(site_base(), F.lit("\x00"), F.col("body"))
-    )
+    pages = pages_of(captures, "mo_lookup", "search").withColumn("tagged", body_with_site())
     return map_pages(pages, parse_mo_lookup_search, SEARCH_PAGE,
                      keep=("capture_id", "run_id", "profile", "entity_key", "fetched_at", "attempt"), body="tagged")

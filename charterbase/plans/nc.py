@@ -12,7 +12,7 @@ from charterbase.functions.arrow import map_pages
 from charterbase.functions.html import Node, parse_html
 from charterbase.functions.readers import Labels, squash
 from charterbase.plans.common import dedupe, pages_of
-from charterbase.plans.mo import LINK, site_base
+from charterbase.plans.mo import LINK, body_with_site
 
 # General labels, matched by case-insensitive containment, and their columns.
 GENERAL_LABELS = [
@@ -103,8 +103,6 @@ def nc_officials(captures: DataFrame) -> DataFrame:
 
 
 def nc_search_pages(captures: DataFrame) -> DataFrame:
-    pages = pages_of(captures, "nc", "search").withColumn(
-        "tagged", F.concat(site_base(), F.lit("\x00"), F.col("body"))
-    )
+    pages = pages_of(captures, "nc", "search").withColumn("tagged", body_with_site())
     return map_pages(pages, parse_nc_search, SEARCH_PAGE,
                      keep=("capture_id", "run_id", "profile", "entity_key", "fetched_at", "attempt"), body="tagged")

@@ -138,6 +138,23 @@ def pa_record(entries: Column, title: Column, ref: Column) -> Column:
                     F.concat(F.lit(PA_DETAIL_URL), ref).alias("page_url"))
 
 
+def hit_titles(captures: DataFrame) -> DataFrame:
+    """The title of the matching PA search hit that led to each detail page: entity_key, ref, title.
+
+    The page itself has no name.  Hits of one page have the same title unless it was renamed; the latest one counts.
+    """
+    from charterbase.operators.hits import json_search_hits, match_hits_numeric
+
+    hits = match_hits_numeric(json_search_hits(captures, ("pa",)))
+    return hits.groupBy("entity_key", F.col("id").alias("ref")).agg(F.max_by("title", "capture_id").alias("title"))
+
+
+def ny_record(document: Column, names: Column) -> Column:
+    """JSON text of an entity's document and its assumed-name history, which may be null."""
+    return F.concat(F.lit('{"entity_information":'), document, F.lit(',"entity_assumed_name_history":'),
+                    F.coalesce(names, F.lit("null")), F.lit("}"))
+
+
 def oh_record() -> Column:
     listing = F.from_json("listing", oh.LISTING_SCHEMA)
     filings = F.transform(F.coalesce(listing, F.array()), lambda f: F.struct(
@@ -234,9 +251,9 @@ def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None,
 
     if "pa" in want:
         lists = pa.detail_lists(captures).select("capture_id", "entries").dropDuplicates(["capture_id"])
-        d = _details(fua, "pa").join(lists, "capture_id")
-        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"), _json(pa_record(F.col("entries"), F.lit(None).cast("array<string>"),
-                                                    F.col("ref"))).alias("record")))
+        d = _details(fua, "pa").join(lists, "capture_id").join(hit_titles(captures), ["entity_key", "ref"], "left")
+        parts.append(d.select(*KEY, F.col("capture_id").alias("_order"),
+                              _json(pa_record(F.col("entries"), F.col("title"), F.col("ref"))).alias("record")))
 
     if "oh" in want:
         ohp = oh.oh_parsed(captures).filter("valid").dropDuplicates(["capture_id"])
@@ -259,9 +276,8 @@ def assemble_records_flagged(captures: DataFrame, fua: DataFrame | None = None,
             F.col("assessments").alias("Personal Property Assessments Summary"))).alias("record")))
     if "ny" in want:
         n = ny_records(captures)
-        parts.append(n.select("run_id", F.lit("ny").alias("profile"), "entity_key", F.concat(
-            F.lit('{"entity_information":'), F.col("entity_information"), F.lit(',"entity_assumed_name_history":'),
-            F.coalesce(F.col("entity_assumed_name_history"), F.lit("null")), F.lit("}")).alias("record")))
+        parts.append(n.select("run_id", F.lit("ny").alias("profile"), "entity_key", ny_record(
+            F.col("entity_information"), F.col("entity_assumed_name_history")).alias("record")))
 
     out = None
     for p in parts:

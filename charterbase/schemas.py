@@ -83,6 +83,7 @@ RETRY_POLICIES = StructType(
 
 TABLES = {
     "captures": CAPTURES,
+    "recaptures": CAPTURES,
     "lookup_requests": LOOKUP_REQUESTS,
     "progress_lines": LINES,
     "shard_lines": LINES,
@@ -98,7 +99,6 @@ PROFILES = (
 )
 
 # The page types a request fetches.
-STEPS = ("search", "detail", "history", "property", "assumed_names", "addresses")
 
 # Columns that identify one request: all attempts of it share them.
 REQUEST_KEY = ["run_id", "profile", "entity_key", "step", "ref"]

@@ -1,24 +1,19 @@
 """Sinks: JSON-line outputs, daily outputs, dated snapshots and progress ledgers.
 
-Writes go through Spark's commit protocol, so a lost executor never leaves a
-half-written file behind.  The snapshot upsert has no table format to lean on:
-it merges the touched day partitions with the new records, keeps the last
-write per key (what overwriting an object key does), cuts the lineage with a
-checkpoint in the shared checkpoint folder, and then overwrites only those
-partitions.
+Table writes go through Spark's commit protocol, so a lost executor never leaves a
+half-written file behind.  Snapshots are objects of their own, one per entity and
+day, so that writing one never touches another.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-from charterbase.operators.joins import bounded_broadcast
-from charterbase.session import ensure_checkpoint_dir
 
-# States times days one snapshot write touches; a run usually writes one day.
-SNAPSHOT_DAYS = 100_000
+from charterbase.functions.codec import gzip_text
+from charterbase.session import scratch_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -44,35 +39,56 @@ def write_daily_jsonl(records: DataFrame, path: str, state_name: str, run_date:
     out.write.mode("append").partitionBy("state_name", "day").json(path)
 
 
-def latest_per_key(records: DataFrame, keys, order_cols) -> DataFrame:
-    """The last write per key: highest ``order_cols`` wins."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_cols])
-    return records.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that all its uses come from one computation."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_snapshot(spark: SparkSession, records: DataFrame, root: str, run_date: str) -> None:
-    """Gzipped JSON snapshot keyed by state, ISO date and ID; the same key on the same day is replaced.
+def write_snapshot(records: DataFrame, root: str, run_date: str) -> int:
+    """One gzipped JSON object per record at ``root/snapshots/STATE/DAY/ID.json.gz``; returns their number.
 
-    ``records`` needs ``state``, ``id``, ``written_at`` and a ``record`` JSON string.
-    Many records share a file; other days and other IDs of the same day remain.
+    ``records`` needs ``state``, ``id`` and a ``record`` JSON string.  An object with the same state, day and ID is
+    replaced; all others stay as they are.
     """
-    new = records.select(
-        "state", F.lit(run_date).alias("snapshot_date"), "id", "written_at", "record"
-    )
-    merged = new
-    if path_exists(spark, root):
-        old = spark.read.schema(
-            "id long, written_at timestamp, record string, state string, snapshot_date string"
-        ).json(root)
-        touched = new.select("state", "snapshot_date").distinct()
-        # one row per state and day written by this run
-        old = old.join(bounded_broadcast(touched, SNAPSHOT_DAYS), ["state", "snapshot_date"], "left_semi")
-        merged = old.select(*new.columns).unionByName(new)
-    ensure_checkpoint_dir(spark)
-    latest = latest_per_key(merged, ["state", "snapshot_date", "id"], ["written_at"]).checkpoint(eager=True)
-    (latest.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("compression", "gzip").partitionBy("state", "snapshot_date").json(root))
+    path = F.concat(F.lit("snapshots/"), F.col("state"), F.lit(f"/{run_date}/"), F.col("id").cast("string"),
+                    F.lit(".json.gz"))
+    return write_objects(records.select(path.alias("path"), gzip_text("record").alias("content")), root)
+
+
+def write_objects(objects: DataFrame, root: str) -> int:
+    """Write each row's ``content`` to its ``path`` below ``root``; returns how many objects were written.
+
+    Every object appears under its name only once it is complete.  Paths are unique and their bytes fixed, so a task
+    that runs again, also beside its first attempt, leaves the same objects.
+    """
+
+    def write(batches):
+        import posixpath
+        import uuid
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        store, base = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", root))
+        local = isinstance(store, fs.LocalFileSystem)
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                if ".." in path.split("/"):
+                    raise ValueError(f"object path leaves its folder: {path}")
+                target = posixpath.join(base, path.lstrip("/"))
+                # object stores show a new object only when it is whole; file systems need a rename for that
+                draft = f"{target}.{uuid.uuid4().hex}" if local else target
+                store.create_dir(posixpath.dirname(target))
+                with store.open_output_stream(draft, compression=None) as out:
+                    out.write(content or b"")
+                if local:
+                    store.move(draft, target)
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    written = objects.select("path", "content").mapInArrow(write, "n long").agg(F.sum("n")).first()[0]
+    return written or 0
 
 
 def write_progress(finished: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from charterbase.functions.codec import gunzip_text, json_object
+from charterbase.functions.codec import gunzip_text, gzip_text, json_object
 
 PATH_PATTERN = r"^(?:.*/)?snapshots/([A-Za-z]{2})/(\d{4}-\d{2}-\d{2})/(\d+)\.json\.gz$"
 
@@ -66,6 +66,32 @@ def snapshot_versions(objects: DataFrame) -> DataFrame:
     return rows.withColumn("version", F.row_number().over(w).cast("int"))
 
 
+def object_keys(objects: DataFrame) -> DataFrame:
+    """``objects`` with state, snapshot_date and id from their paths; null for other kinds of path."""
+    part = [F.regexp_extract("path", PATH_PATTERN, i) for i in (1, 2, 3)]
+    known = part[0] != ""
+    return objects.select("*", F.when(known, F.upper(part[0])).alias("state"),
+                          F.when(known, part[1].try_cast("date")).alias("snapshot_date"),
+                          F.when(known, part[2].try_cast("long")).alias("id"))
+
+
+def merge_snapshots(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """The archive after ``records`` went in: path, content, state, snapshot_date, id, origin, capture_id.
+
+    ``records`` has at most one row for a state, day and ID.  It replaces the object with the same key or is added;
+    the bytes of all other objects stay, damaged ones and those with another kind of path included.
+    """
+    new = records.select("state", "snapshot_date", "id", "capture_id", "record")
+    merged = object_keys(objects).join(new, ["state", "snapshot_date", "id"], "full")
+    taken = F.col("capture_id").isNotNull()
+    path = F.concat(F.lit("snapshots/"), F.col("state"), F.lit("/"), F.col("snapshot_date").cast("string"), F.lit("/"),
+                    F.col("id").cast("string"), F.lit(".json.gz"))
+    return merged.select(
+        F.coalesce("path", path).alias("path"), F.when(taken, gzip_text("record")).otherwise(F.col("content")).alias("content"),
+        "state", "snapshot_date", "id",
+        F.when(~taken, "kept").when(F.col("path").isNull(), "added").otherwise("replaced").alias("origin"), "capture_id")
+
+
 def snapshot_changes(versions: DataFrame) -> DataFrame:
     """Status changes between consecutive parsed versions of each entity."""
     w = Window.partitionBy("state", "id").orderBy("snapshot_date")

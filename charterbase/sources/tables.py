@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.schemas import PROFILES, STEPS, TABLES
+from charterbase.schemas import PROFILES, TABLES
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,26 +20,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].fieldNames())
 
 
-def read_captures(spark: SparkSession, root: str, dedupe: bool = False) -> DataFrame:
-    """Scan the attempt log of fetched pages.
+def read_captures(spark: SparkSession, root: str, dedupe: bool = False, log: str = "captures") -> DataFrame:
+    """Scan the attempt log of fetched pages, or a later one with the same columns.
 
     Copies of one log row share their ``capture_id`` and are identical.  Most jobs
     keep them in the scan and drop them after extraction, where rows are small,
     so page bodies never cross a shuffle; ``dedupe=True`` returns one row per
     capture_id for jobs that need the bodies themselves.
     """
-    df = read_table(spark, root, "captures")
+    df = read_table(spark, root, log)
     if dedupe:
         df = distinct_captures(df)
     return df
 
 
-_STAGED: dict = {}
-_STAGE_LOCK = threading.Lock()
-
-
-def _signature(spark: SparkSession, path: str):
-    """(bytes, files, modification time) of a stored table, so a changed input is staged again."""
+def signature(spark: SparkSession, path: str):
+    """(bytes, files, modification time) of a stored table, which tells when its content has changed."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,54 +43,6 @@ def _signature(spark: SparkSession, path: str):
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
 
 
-def _partitioned_by_profile(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table is a folder of ``profile=...`` partitions."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.getFileStatus(hpath).isDirectory():
-        return False
-    return any(st.isDirectory() and st.getPath().getName().startswith("profile=") for st in fs.listStatus(hpath))
-
-
-def staged_captures(spark: SparkSession, root: str, profiles=PROFILES) -> DataFrame:
-    """The captures of ``profiles``, read through a copy partitioned by profile and step.
-
-    Jobs that assemble several registries' pages read the attempt log once per
-    registry and page type.  On an unsorted table every such scan reads every
-    body; on this copy each branch's ``profile``/``step`` filter prunes to its
-    own folders.  The copy is written once per input version (size, file count
-    and modification time) into the shared checkpoint folder.  Writing it is one
-    shuffle of the selected rows, rebalanced by profile and step so files come
-    out near the advisory partition size rather than one small file per scan task
-    and folder.  A table already stored partitioned this way is read in place.
-    """
-    from charterbase.session import scratch_path
-
-    src = os.path.join(root, "captures.parquet")
-    want = frozenset(profiles)
-    if _partitioned_by_profile(spark, src):
-        # already stored in the layout the copy would have: read it in place
-        stored = spark.read.schema(TABLES["captures"]).parquet(src)
-        return stored.filter(F.col("profile").isin(*sorted(want))).select(*TABLES["captures"].fieldNames())
-    sig = (id(spark.sparkContext._jsc), os.path.abspath(src) if "://" not in src else src,
-           _signature(spark, src))
-    with _STAGE_LOCK:
-        path = next((p for (k, have), p in _STAGED.items() if k == sig and want <= have), None)
-        if path is None:
-            path = scratch_path(spark, "captures-by-profile")
-            raw = read_table(spark, root, "captures")
-            # REBALANCE lets AQE cut the shuffle into partitions of the advisory size,
-            # splitting a hot profile and step, so each folder gets a few large files
-            # instead of one small file per scan task
-            (raw.filter(F.col("profile").isin(*sorted(want)) & F.col("step").isin(*STEPS))
-             .hint("rebalance", "profile", "step")
-             .write.partitionBy("profile", "step").parquet(path))
-            _STAGED[(sig, want)] = path
-    staged = spark.read.schema(TABLES["captures"]).parquet(path)
-    return staged.filter(F.col("profile").isin(*sorted(want))).select(*TABLES["captures"].fieldNames())
-
-
 def distinct_captures(df: DataFrame) -> DataFrame:
     """One row per capture_id, unknown profiles rejected; columns and bodies unchanged."""
     return df.filter(F.col("profile").isin(*PROFILES)).dropDuplicates(["capture_id"])
