@@ -131,18 +131,24 @@ def _profiles(spark, root):
     return _t(spark, root, "registry_profiles")
 
 
-def _span(spark, root, state):
+def _span(spark, root, state, start=None, end=None):
+    """The asked range; an open side ends where the state's captures do."""
     from charterbase.plans.backfills import default_range
 
-    return default_range(_cap(spark, root), _profiles(spark, root), state)
+    if start is None or end is None:
+        first, last = default_range(_cap(spark, root), _profiles(spark, root), state)
+        return first if start is None else start, last if end is None else end
+    return start, end
 
 
-def id_range(spark, root):
-    """Candidate IDs of every backfill state over the span its captures cover."""
+def id_range(spark, root, state=None, start=None, end=None):
+    """Candidate IDs of a state's backfill range; without a state those of all states over their captured spans."""
     from charterbase.operators.ranges import id_range as make
     from charterbase.plans.backfills import captured_spans
 
     profiles = _profiles(spark, root)
+    if state is not None:
+        return make(spark, profiles, state, *_span(spark, root, state, start, end))
     spans = captured_spans(_cap(spark, root), profiles)
     out = None
     for state in ("CO", "DE", "MD", "MO", "MS", "NY", "OH", "PA", "WY"):
@@ -198,38 +204,38 @@ def _output(spark, name):
     return scratch_path(spark, name)
 
 
-def pa_backfill(spark, root):
+def pa_backfill(spark, root, start=None, end=None):
     from charterbase.plans.backfills import pa_backfill as run
 
-    start, end = _span(spark, root, "PA")
+    start, end = _span(spark, root, "PA", start, end)
     return run(spark, _parsed(spark, root, ("pa",)), _profiles(spark, root), start, end, out_root=_output(spark, "pa-backfill"))
 
 
-def ny_backfill(spark, root):
+def ny_backfill(spark, root, start=None, end=None):
     from charterbase.plans.backfills import ny_backfill as run
 
-    start, end = _span(spark, root, "NY")
+    start, end = _span(spark, root, "NY", start, end)
     return run(spark, _cap(spark, root), _profiles(spark, root), start, end, out_root=_output(spark, "ny-backfill"))
 
 
-def oh_backfill(spark, root):
+def oh_backfill(spark, root, start=None, end=None):
     from charterbase.plans.backfills import oh_backfill as run
 
-    start, end = _span(spark, root, "OH")
+    start, end = _span(spark, root, "OH", start, end)
     return run(spark, _cap(spark, root), _profiles(spark, root), start, end, out_root=_output(spark, "oh-backfill"))
 
 
-def co_backfill(spark, root):
+def co_backfill(spark, root, start=None, end=None):
     from charterbase.plans.backfills import co_backfill as run
 
-    start, end = _span(spark, root, "CO")
+    start, end = _span(spark, root, "CO", start, end)
     return run(spark, _parsed(spark, root, ("co",)), _profiles(spark, root), start, end, out_root=_output(spark, "co-backfill"))
 
 
-def de_backfill(spark, root):
+def de_backfill(spark, root, start=None, end=None):
     from charterbase.plans.backfills import de_backfill as run
 
-    start, end = _span(spark, root, "DE")
+    start, end = _span(spark, root, "DE", start, end)
     return run(spark, _parsed(spark, root, ("de",)), _profiles(spark, root), start, end, out_root=_output(spark, "de-backfill"))
 
 
@@ -239,18 +245,18 @@ def md_backfill(spark, root):
     return run(spark, _parsed(spark, root, ("md",)), out_root=_output(spark, "md-backfill"))
 
 
-def mo_bulk_backfill(spark, root):
+def mo_bulk_backfill(spark, root, start=None, end=None):
     """MO over the captured span."""
     from charterbase.plans.backfills import mo_bulk_backfill as run
 
-    start, end = _span(spark, root, "MO")
+    start, end = _span(spark, root, "MO", start, end)
     return run(spark, _cap(spark, root), _profiles(spark, root), start, end, out_root=_output(spark, "mo-bulk-backfill"))
 
 
-def ms_backfill(spark, root):
+def ms_backfill(spark, root, start=None, end=None):
     from charterbase.plans.backfills import ms_backfill as run
 
-    start, end = _span(spark, root, "MS")
+    start, end = _span(spark, root, "MS", start, end)
     return run(spark, _cap(spark, root), _profiles(spark, root), start, end, 100, out_root=_output(spark, "ms-backfill"))
 
 
@@ -347,7 +353,7 @@ def latest_per_day(spark, root):
 def add_source_urls(spark, root):
     from charterbase.operators.records import add_source_urls as run
 
-    return run(_cap(spark, root))
+    return run(_parsed(spark, root, ("pa", "oh", "de", "mo_lookup")))
 
 
 def clean_columns(spark, root):
@@ -515,6 +521,17 @@ def stream_progress(spark, root, n: int = 100, files: int = 8):
     return latest_per_key(spark, f"{base}/out", ["shard"])
 
 
+def stream_records(spark, root):
+    """Captured pages turned into records as a stream, one current record per entity; returns the records written."""
+    from charterbase.session import scratch_path
+    from charterbase.streaming.jobs import latest_per_key
+    from charterbase.streaming.records import ENTITY, start_record_stream
+
+    base = scratch_path(spark, "stream-records")
+    start_record_stream(_stream_of_table(spark, root, "captures"), base, f"{base}/checkpoint").awaitTermination()
+    return latest_per_key(spark, f"{base}/records", ENTITY)
+
+
 # --- entities across states ---------------------------------------------------------
 
 def entity_directory(spark, root):
@@ -601,3 +618,12 @@ def lookup_latency(spark, root):
     from charterbase.operators.freshness import lookup_latency as run
 
     return run(_t(spark, root, "lookup_requests"), _parsed(spark, root), _profiles(spark, root))
+
+
+def skipped_ids(spark, root):
+    """IDs that checkpoint files count as finished although no usable page was captured for them."""
+    from charterbase.operators.skipped import captured_outcomes
+    from charterbase.operators.skipped import skipped_ids as run
+
+    outcomes = captured_outcomes(spark, _parsed(spark, root, ("co", "oh", "ms", "mo_bulk")), _profiles(spark, root))
+    return run(_t(spark, root, "progress_lines"), outcomes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from charterbase.functions.text import utc_day
 from charterbase.operators.components import connected
-from charterbase.operators.joins import SIDE_TABLE_ROWS, bounded_broadcast
+from charterbase.operators.joins import SIDE_TABLE_ROWS, bounded_broadcast, skew_safe_join
 from charterbase.operators.page_values import (FIXED_FIELDS, detail_log, filled, labelled_values, named_people,
                                                registered_agents)
 from charterbase.sources.sinks import stored
@@ -32,7 +32,8 @@ def control_groups(captures: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws("/", "name", "address"), 256).alias("person"), node.alias("entity")).distinct(), "people")
     # one link from each entity to the first one of the same person is enough, however many share them
     first = listed.groupBy("person").agg(F.min("entity").alias("b"))
-    groups = connected(listed.join(first, "person").select(F.col("entity").alias("a"), "b"))
+    links = skew_safe_join(listed, first, ["person"], "inner", salt_source="entity")
+    groups = connected(links.select(F.col("entity").alias("a"), "b"))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("entities"))
     part = F.split("node", "/", 2)
     return groups.join(sizes, "root").select(part[0].alias("profile"), part[1].alias("entity_key"),

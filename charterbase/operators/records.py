@@ -124,9 +124,8 @@ def join_hits_details(captures: DataFrame, profiles: DataFrame, fua: DataFrame |
 # --- validity ----------------------------------------------------------------------
 
 def filter_valid_records(captures: DataFrame) -> DataFrame:
-    """One row per status-200 detail capture: valid, or the reason it is not."""
-    det = captures.filter((F.col("step") == "detail") & (F.col("http_status") == 200)).select(
-        "capture_id", "profile").dropDuplicates(["capture_id"])
+    """One row per detail capture, failed fetches included: valid, or the reason it is not."""
+    det = captures.filter(F.col("step") == "detail").select("capture_id", "profile").dropDuplicates(["capture_id"])
     from charterbase.operators.pages import with_usability
 
     usable = with_usability(captures.filter(F.col("step") == "detail")).select("capture_id", "usable")
@@ -185,11 +184,10 @@ DE_PAGE_PATH = "eCorp/EntitySearch/NameSearch.aspx"
 
 
 def add_source_urls(captures: DataFrame) -> DataFrame:
-    """A provenance URL per usable detail capture of pa, oh, de and mo_lookup."""
-    from charterbase.operators.pages import with_usability
-
-    meta = with_usability(captures.filter(F.col("profile").isin("pa", "oh", "de", "mo_lookup")
-                                          & (F.col("step") == "detail"))).filter("usable")
+    """A provenance URL per valid record of pa, oh, de and mo_lookup."""
+    own = captures.filter(F.col("profile").isin("pa", "oh", "de", "mo_lookup") & (F.col("step") == "detail"))
+    valid = filter_valid_records(own).filter("valid").select("capture_id")
+    meta = own.select("capture_id", "profile", "entity_key", "ref", "url").dropDuplicates(["capture_id"]).join(valid, "capture_id")
     base = F.coalesce(site_base("url"), F.lit("/"))
     p = F.col("profile")
     link = F.when(F.col("ref").startswith("http"), F.col("ref")).otherwise(

@@ -7,6 +7,8 @@ left-joined to the per-key choice of captures, which is itself an aggregation
 over capture metadata.  Page bodies only meet the parsers on the map side;
 everything that shuffles is small.
 
+Some take ``candidates`` (state, id, entity_key) in place of a range.
+
 Each ``*_backfill`` returns the outcome table; given an output folder it also
 writes the records and then the progress, in that order, so a stop between the
 two redoes at most the unrecorded IDs.
@@ -226,9 +228,9 @@ def ny_records(captures: DataFrame) -> DataFrame:
 
 # --- Ohio ----------------------------------------------------------------------
 
-def oh_backfill(spark, captures, profiles, start, end, out_root=None, run_date=None) -> DataFrame:
+def oh_backfill(spark, captures, profiles, start, end, out_root=None, run_date=None, candidates=None) -> DataFrame:
     """OH: flat records from the detail JSON, with a next-ID checkpoint."""
-    cand = id_range(spark, profiles, "OH", start, end)
+    cand = id_range(spark, profiles, "OH", start, end) if candidates is None else candidates
     parsed = oh.oh_parsed(captures).filter("valid")
     used = earliest(parsed, ["entity_key"], F.lit(True))
     rows = parsed.select("capture_id", "listing", "url", *[n for n, _ in oh.ENTITY_FIELDS]).dropDuplicates(["capture_id"])
@@ -253,9 +255,9 @@ def oh_backfill(spark, captures, profiles, start, end, out_root=None, run_date=N
 
 # --- Colorado ------------------------------------------------------------------
 
-def co_backfill(spark, captures, profiles, start, end, out_root=None) -> DataFrame:
+def co_backfill(spark, captures, profiles, start, end, out_root=None, candidates=None) -> DataFrame:
     """CO: both pages per ID; saved when the detail page yields a details pair."""
-    cand = id_range(spark, profiles, "CO", start, end)
+    cand = id_range(spark, profiles, "CO", start, end) if candidates is None else candidates
     cap = of_profile(captures, "co")
     used = earliest(cap, ["entity_key", "step"], status_ok(cap))
     det = used.filter(F.col("step") == "detail").select("entity_key", F.col("capture_id").alias("detail_id"))
@@ -420,9 +422,9 @@ def md_records(captures: DataFrame) -> DataFrame:
 # --- Missouri bulk -------------------------------------------------------------
 
 def mo_bulk_backfill(spark, captures, profiles, start, end, done: DataFrame | None = None,
-                     out_root=None) -> DataFrame:
+                     out_root=None, candidates=None) -> DataFrame:
     """MO: rendered detail pages; unusable pages are classified, finished IDs skipped."""
-    cand = id_range(spark, profiles, "MO", start, end)
+    cand = id_range(spark, profiles, "MO", start, end) if candidates is None else candidates
     if done is not None:
         cand = cand.join(done.select("id"), "id", "left_anti")
     pages = mo.mo_bulk_pages(captures)
@@ -454,9 +456,9 @@ MO_GENERAL_LABELS = ["Name(s)", "Principal Office Address", "Type", "Charter No.
 
 # --- Mississippi ---------------------------------------------------------------
 
-def ms_outcomes(spark, captures, profiles, start, end, n: int = 100) -> DataFrame:
+def ms_outcomes(spark, captures, profiles, start, end, n: int = 100, candidates=None) -> DataFrame:
     """Outcome, shard and chosen pages of every MS candidate."""
-    cand = id_range(spark, profiles, "MS", start, end)
+    cand = id_range(spark, profiles, "MS", start, end) if candidates is None else candidates
     total = max(end - start + 1, 0)
     shard, first, last = shard_columns(F.col("id"), start, total, n)
     cand = cand.select("id", "entity_key", shard.alias("shard"), first.alias("shard_start"), last.alias("shard_end"))

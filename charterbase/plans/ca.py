@@ -6,7 +6,7 @@ cut out before ``from_xml``; a body without a complete drawer gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from charterbase.functions.text import squash, trim_ws
@@ -28,13 +28,17 @@ def ca_drawers(captures: DataFrame) -> DataFrame:
     ).filter(F.col("details").isNotNull())
 
 
+def clean_detail(label: Column, value: Column) -> tuple[Column, Column]:
+    """A drawer's label and value as they are read; addresses and agents keep their line breaks."""
+    label = trim_ws(F.coalesce(label, F.lit("")))
+    raw = F.coalesce(value, F.lit(""))
+    return label, F.when(label.contains("Address") | label.contains("Agent"), trim_ws(raw)).otherwise(squash(raw))
+
+
 def ca_details(captures: DataFrame) -> DataFrame:
     """One row per DRAWER_DETAIL in document order: label and value."""
     d = ca_drawers(captures)
     ex = d.select("capture_id", F.posexplode("details").alias("pos", "d"))
-    label = trim_ws(F.coalesce(F.col("d.LABEL"), F.lit("")))
-    raw = F.coalesce(F.col("d.VALUE"), F.lit(""))
-    keep_lines = label.contains("Address") | label.contains("Agent")
-    value = F.when(keep_lines, trim_ws(raw)).otherwise(squash(raw))
+    label, value = clean_detail(F.col("d.LABEL"), F.col("d.VALUE"))
     out = ex.select("capture_id", F.col("pos").cast("int").alias("pos"), label.alias("label"), value.alias("value"))
     return dedupe(out, ["capture_id", "pos"])

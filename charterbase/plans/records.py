@@ -50,9 +50,11 @@ def al_record(p: Column) -> Column:
 
 
 def ca_record(details: Column, name: Column) -> Column:
-    pairs = F.transform(details, lambda d: F.struct(
-        F.regexp_replace(F.coalesce(d["LABEL"], F.lit("")), "^\\s+|\\s+$", "").alias("label"),
-        F.coalesce(d["VALUE"], F.lit("")).alias("value")))
+    def pair(d: Column) -> Column:
+        label, value = ca.clean_detail(d["LABEL"], d["VALUE"])
+        return F.struct(label.alias("label"), value.alias("value"))
+
+    pairs = F.transform(details, pair)
     with_name = F.concat(F.array(F.struct(F.lit("Business Name").alias("label"), name.alias("value"))), pairs)
     return map_last_wins(with_name)
 

@@ -9,6 +9,7 @@ import tempfile
 
 from charterbase.operators import hits
 from charterbase.plans import backfills
+from charterbase.sources.snapshots import read_entity_objects, snapshot_versions
 from tests.conftest import make_captures, table_of
 
 PROFILES = [("PA", "backfill", "pa", 1, 100, False), ("PA", "lookup", "pa", None, None, None)]
@@ -84,29 +85,21 @@ def test_pa_backfill_outcomes(spark):
     assert got == {"7": "saved", "8": "no_hit", "9": "no_page"}
 
 
-def _read_gz_json(folder):
-    out = []
-    for root, _, files in os.walk(folder):
-        for f in files:
-            if f.endswith(".gz"):
-                with gzip.open(os.path.join(root, f), "rt", encoding="utf-8") as fh:
-                    out += [json.loads(line) for line in fh if line.strip()]
-    return out
-
-
 def test_pa_backfill_writes_snapshot_then_progress(spark):
     cap = make_captures(spark, pa_rows())
     prof = table_of(spark, "registry_profiles", PROFILES)
     out = tempfile.mkdtemp(prefix="pa-backfill-")
     for _ in range(2):  # the same key on the same day is replaced, not added
         backfills.pa_backfill(spark, cap, prof, 7, 10, out_root=out, run_date="2026-02-01")
-    recs = _read_gz_json(os.path.join(out, "snapshots"))
-    assert [r["id"] for r in recs] == [7]
-    record = json.loads(recs[0]["record"])
+    folder = os.path.join(out, "snapshots", "PA", "2026-02-01")
+    assert os.listdir(folder) == ["7.json.gz"]
+    with gzip.open(os.path.join(folder, "7.json.gz"), "rt", encoding="utf-8") as file:
+        record = json.load(file)
     assert record["Business Entity Details"]["Status"] == "Active"
     assert record["Officers"][0]["Name"] == "Jo Doe"
     assert record["page_url"].endswith("/22")
-    assert os.path.isdir(os.path.join(out, "snapshots", "state=PA", "snapshot_date=2026-02-01"))
+    [version] = snapshot_versions(read_entity_objects(spark, out)).collect()
+    assert (version["state"], str(version["snapshot_date"]), version["id"], version["status"]) == ("PA", "2026-02-01", 7, "Active")
     # 7 saved and 8 a confirmed absence; 9 is unfinished, so the next ID to do is 9
     marks = spark.read.parquet(os.path.join(out, "progress")).collect()
     assert {(r["kind"], r["id"]) for r in marks} == {("next", 9)}

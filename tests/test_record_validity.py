@@ -25,7 +25,7 @@ ROWS = [
     dict(capture_id=5, profile="oh", state="OH", step="detail", body=oh_body(3, "x")),
     dict(capture_id=6, profile="ny", state="NY", step="detail", body='{"entityName": "Empire Inc"}'),
     dict(capture_id=7, profile="ny", state="NY", step="detail", body="   "),
-    # a search page and a failed fetch are not detail records
+    # a search page is no detail record, and a failed fetch is rejected
     dict(capture_id=8, profile="pa", step="search", body="{}"),
     dict(capture_id=9, profile="pa", step="detail", http_status=503, body="busy"),
 ]
@@ -39,4 +39,5 @@ def test_validity_reasons(spark):
         1: ("pa", True, None), 2: ("pa", False, "no_detail_list"),
         3: ("oh", True, None), 4: ("oh", False, "no_name"), 5: ("oh", False, "no_name"),
         6: ("ny", True, None), 7: ("ny", False, "empty_record"),
+        9: ("pa", False, "no_detail_list"),
     }

@@ -13,12 +13,14 @@ ROWS = [
     dict(capture_id=1, profile="pa", step="detail", ref="553126", url="https://pa.example.gov/api/x", body=PA_DETAIL),
     dict(capture_id=2, profile="pa", step="detail", ref="553126", url="https://pa.example.gov/api/y", body=PA_DETAIL),
     dict(capture_id=3, profile="oh", state="OH", step="detail", entity_key="1300000007",
-         url="https://oh.example.gov/api/z", body='{"data": []}'),
+         url="https://oh.example.gov/api/z",
+         body='{"data": [{}, {}, {}, {}, {"firstpanel": [{"business_name": "Buckeye LLC"}]}]}'),
     dict(capture_id=4, profile="de", state="DE", step="detail", url=None,
          body="<html><body><span id='x'>1</span></body></html>"),
     dict(capture_id=5, profile="mo_lookup", state="MO", step="detail", ref="/Details?id=42",
          url="https://mo.example.gov/search/results",
          body="<html><body><div class='row'>x</div></body></html>"),
+    dict(capture_id=6, profile="oh", state="OH", step="detail", entity_key="8", body='{"data": []}'),  # no record
 ]
 
 
