@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,29 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+_RECORDED: list[list[str]] = []  # for each open ``recorded`` block the folders written in it
+
+
+@contextmanager
+def recorded() -> Iterator[list[str]]:
+    """The folders that ``stored`` writes within the block."""
+    _RECORDED.append([])
+    try:
+        yield _RECORDED[-1]
+    finally:
+        _RECORDED.pop()
+
+
+def discard(spark: SparkSession, folders: list[str], reader: DataFrame) -> list[str]:
+    """Delete ``folders``, which this process wrote, and return those that stay because ``reader`` reads them."""
+    files = reader.inputFiles()
+    kept = [folder for folder in folders if any(os.path.basename(folder) in file.split("/") for file in files)]
+    for folder in set(folders) - set(kept):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return kept
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared folder and read back.
 
@@ -41,6 +66,8 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     out (row keys) stay as they are.  Tables of whole texts are worth "zstd", which takes a third less disk.
     """
     path = scratch_path(df.sparkSession, name)
+    for folders in _RECORDED:
+        folders.append(path)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

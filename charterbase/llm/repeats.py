@@ -21,6 +21,7 @@ from charterbase.llm.common import MIX, WordHashes, map_batches, prepare, stored
 
 MIN_WORDS = 25    # a repeated passage of twice as many words holds a whole run, save for rare ones that open with short sentences
 SHORT, LONG = 7, 12
+BLOCK_RUNS = 1_000_000  # runs that a task compares among themselves, some 20 MB of texts
 FACTOR = 0xD1342543DE82EF95
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LINE_END = "\x01"
@@ -106,26 +107,66 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40  # numbers all sentences; a document has its first one's
+        held, ats, found = [], [], []
+
+        def block() -> pa.RecordBatch:
+            """The documents held, each with its runs; those that occurred before in the block are marked at once."""
+            counts = [len(span) for span, _ in found]
+            span, hashes = (np.concatenate(c) for c in zip(*found, strict=True))
+            later = np.ones(len(hashes), bool)
+            later[np.unique(hashes, return_index=True)[1]] = False
+            owner = np.repeat(np.arange(len(counts)), counts)
+
+            def lists(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+                ends = np.cumsum(np.bincount(owner[chosen], minlength=len(counts)))
+                return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(values[chosen].view(np.int64)))
+
+            return pa.RecordBatch.from_arrays(
+                [pa.concat_arrays(held), pa.array(ats, pa.int64()), lists(span, ~later), lists(hashes, ~later), lists(span, later)],
+                names=["row", "at", "span", "hash", "known"])
+
         for batch in batches:
-            columns: list[list] = [[] for _ in range(3)]
+            held.append(batch.column("row"))
             for text in batch.column("row").field("text").to_pylist():
                 words, first = sentences(text or "")
-                found = (at, *runs(words, first)) if len(words) >= MIN_WORDS else (at, [], [])
-                for column, value in zip(columns, found, strict=True):
-                    column.append(value)
+                found.append(runs(words, first) if len(words) >= MIN_WORDS else (np.zeros(0, np.int64), np.zeros(0, np.uint64)))
+                ats.append(at)
                 at += len(first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.list_(pa.int64())),
-                 pa.array([np.asarray(c, np.uint64).view(np.int64) for c in columns[2]], pa.list_(pa.int64()))],
-                names=["row", "at", "span", "hash"])
-
-    rows = stored(given.mapInArrow(hashed, f"row {kind}, at long, span array<long>, hash array<long>"), "sentences",
-                  compression="zstd")
-    spans = rows.select("at", F.inline(F.arrays_zip("span", "hash")))
-    place = F.col("at") + F.shiftright("span", 32)
-    first = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = spans.join(first.select("hash", "first"), "hash").filter(place > F.col("first"))
-    marked = later.groupBy("at").agg(F.collect_list("span").alias("gone"))
+            if sum(len(span) for span, _ in found) >= BLOCK_RUNS:
+                yield block()
+                held, ats, found = [], [], []
+        if found:
+            yield block()
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs whose hash is that of the run before; runs come by hash and place."""
+        last = None
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy()
+            if len(hashes):
+                same = np.r_[hashes[0] == last, hashes[1:] == hashes[:-1]]
+                last = hashes[-1]
+                yield batch.select(["at", "span"]).filter(pa.array(same))
+
+    def merged(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Stretches of sentences that the runs of each document cover together."""
+        out = []
+        for gone in batch.column("gone").to_pylist():
+            begin, end = np.divmod(np.sort(np.array(gone, np.int64)), 1 << 32)
+            end = np.maximum.accumulate(end)
+            new = np.r_[True, begin[1:] > end[:-1]]
+            out.append(begin[new] << 32 | end[np.r_[new[1:], True]])
+        return pa.RecordBatch.from_arrays([batch.column("at"), pa.array(out, pa.list_(pa.int64()))], names=["at", "gone"])
+
+    rows = stored(given.mapInArrow(
+        hashed, f"row {kind}, at long, span array<long>, hash array<long>, known array<long>"), "sentences", compression="zstd")
+    # a block has each run once, so even one that most documents hold makes no large task
+    spans = rows.select("at", F.inline(F.arrays_zip("span", "hash"))).repartition("hash")
+    later = spans.sortWithinPartitions("hash", "at", "span").mapInArrow(repeated, "at long, span long")
+    later = later.union(rows.select("at", F.explode("known")))
+    # stretches are so few that Spark can mostly send them to the texts, which then stay where they are
+    marked = stored(map_batches(later.groupBy("at").agg(F.collect_list("span").alias("gone")), merged,
+                                "at long, gone array<long>"), "repeated-stretches")
 
     def strip(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, removed = [], []

@@ -27,3 +27,12 @@ def test_stages(spark, tmp_path):
     assert after["personal data"][104].endswith(" write to [EMAIL]")
     assert set(after["mix"]) <= set(after["personal data"])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_empty_table_and_clashing_columns(spark, tmp_path):
+    table = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int, row int, at int, size int")
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == table.columns
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 0
