@@ -22,6 +22,7 @@ from charterbase.llm.common import MIX, WordHashes, map_batches, prepare, stored
 MIN_WORDS = 25    # a repeated passage of twice as many words holds a whole run, save for rare ones that open with short sentences
 SHORT, LONG = 7, 12
 BLOCK_RUNS = 1_000_000  # runs that a task compares among themselves, some 20 MB of texts
+MOST_SENT = 4_000_000  # 32 MB of stretches that are sent to every executor; more of them are joined by a shuffle
 FACTOR = 0xD1342543DE82EF95
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LINE_END = "\x01"
@@ -164,9 +165,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spans = rows.select("at", F.inline(F.arrays_zip("span", "hash"))).repartition("hash")
     later = spans.sortWithinPartitions("hash", "at", "span").mapInArrow(repeated, "at long, span long")
     later = later.union(rows.select("at", F.explode("known")))
-    # stretches are so few that Spark can mostly send them to the texts, which then stay where they are
     marked = stored(map_batches(later.groupBy("at").agg(F.collect_list("span").alias("gone")), merged,
                                 "at long, gone array<long>"), "repeated-stretches")
+    sent = marked.agg(F.coalesce(F.sum(F.size("gone") + 4), F.lit(0))).first()[0]  # in units of 8 bytes
+    if sent <= MOST_SENT:
+        marked = F.broadcast(marked)  # whole texts then stay where they are
 
     def strip(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, removed = [], []
