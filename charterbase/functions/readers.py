@@ -64,3 +64,7 @@ class Labels:
     def equal_to(self, words: str) -> Node | None:
         """The first label whose text is ``words``."""
         return next((element for text, element in self.entries if text == words.lower()), None)
+
+    def named(self, words: str) -> Node | None:
+        """The first label whose text is ``words``, with or without a colon."""
+        return next((element for text, element in self.entries if text.rstrip(": ") == words.lower()), None)

@@ -627,3 +627,24 @@ def skipped_ids(spark, root):
 
     outcomes = captured_outcomes(spark, _parsed(spark, root, ("co", "oh", "ms", "mo_bulk")), _profiles(spark, root))
     return run(_t(spark, root, "progress_lines"), outcomes)
+
+
+def entity_history(spark, root):
+    """The periods in which each entity had the same status and registered agent."""
+    from charterbase.operators.histories import entity_history as run
+
+    return run(_whole_log(spark, root))
+
+
+def name_index(spark, root):
+    """Every current, former and assumed name of each business, by its letters and digits."""
+    from charterbase.operators.histories import name_index as run
+
+    return run(_whole_log(spark, root))
+
+
+def site_outages(spark, root):
+    """Stretches in which a registry's site answered no request."""
+    from charterbase.operators.histories import site_outages as run
+
+    return run(_whole_log(spark, root))

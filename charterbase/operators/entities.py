@@ -85,7 +85,7 @@ def _usable_details(captures: DataFrame, usable: DataFrame | None = None) -> Dat
 
 def entity_directory(captures: DataFrame, hit_names: DataFrame | None = None,
                      usable: DataFrame | None = None) -> DataFrame:
-    """One row per (state, entity_key) from its latest usable detail capture.
+    """One row per (state, entity_key) from its latest usable detail capture, also where no fact can be read from it.
 
     ``hit_names`` (detail_capture_id, hit_name) supplies names for registries
     whose detail page carries none (PA takes the name from the search hit).
@@ -93,7 +93,7 @@ def entity_directory(captures: DataFrame, hit_names: DataFrame | None = None,
     holds it, so pages are classified once.
     """
     facts = entity_facts(captures)
-    det = _usable_details(captures, usable).join(facts, "capture_id", "inner")
+    det = _usable_details(captures, usable).join(facts, "capture_id", "left")
     if hit_names is not None:
         det = det.join(hit_names.withColumnRenamed("detail_capture_id", "capture_id"), "capture_id", "left") \
             .withColumn("name", F.coalesce("name", squash(F.col("hit_name")))).drop("hit_name")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from charterbase.functions.text import WS, squash
+from charterbase.operators import hits
 from charterbase.plans import al, ca, co, de, fl, md, mo, ms, nc, ny, oh, pa, wy
 
 # Registries whose pages give a fixed set of fields; the others give whatever labels a page shows.
@@ -63,6 +64,17 @@ def telling_pages(captures: DataFrame) -> DataFrame:
         documents.select("capture_id")).distinct()
 
 
+def last_labelled(rows: DataFrame, label: str, value: Column | str = "value") -> DataFrame:
+    """The value of a page's last pair with this label: capture_id, value."""
+    return rows.filter(F.col("label") == label).groupBy("capture_id").agg(F.max_by(value, "pos").alias("value"))
+
+
+def whole_mo_pages(captures: DataFrame) -> DataFrame:
+    """MO bulk pages with all their general values, which go by position."""
+    return mo.mo_bulk_pages(captures).filter(
+        (F.col("page.page_class") == "content") & (F.col("page.n_values") >= len(mo.BULK_POSITIONS)))
+
+
 def registered_agents(captures: DataFrame) -> DataFrame:
     """The registered agent of every detail page that names one: capture_id, agent.
 
@@ -72,30 +84,84 @@ def registered_agents(captures: DataFrame) -> DataFrame:
     def first_line(text: Column) -> Column:
         return F.get(F.filter(F.split(text, "\\R"), filled), 0)
 
-    def labelled(rows: DataFrame, label: str, value: Column) -> DataFrame:
-        return rows.filter(F.col("label") == label).groupBy("capture_id").agg(F.max_by(value, "pos").alias("agent"))
-
     def pages(rows: DataFrame, column: str) -> DataFrame:
         return rows.select("capture_id", F.col(column).alias("agent"))
 
-    whole = mo.mo_bulk_pages(captures).filter(
-        (F.col("page.page_class") == "content") & (F.col("page.n_values") >= len(mo.BULK_POSITIONS)))
     found = united([
         pages(al.al_general(captures), "registered_agent_name"),
         pages(de.de_details(captures), "agent_name"),
         pages(fl.fl_pages(captures), "page.agent_name"),
-        pages(whole, "page.registered_agent"),
+        pages(whole_mo_pages(captures), "page.registered_agent"),
         pages(mo.mo_lookup_details(captures), "registered_agent"),
         pages(nc.nc_general(captures), "registered_agent"),
         pages(ms.ms_business_info(captures), "registered_agent"),
-        labelled(ca.ca_details(captures), "Agent", first_line(F.col("value"))),
-        labelled(co.co_sections(captures).filter(F.col("section") == "registered_agent"), "Name", F.col("value")),
-        labelled(md.md_general(captures), "Resident Agent", F.get("lines", 0)),
+        pages(last_labelled(ca.ca_details(captures), "Agent", first_line(F.col("value"))), "value"),
+        pages(last_labelled(co.co_sections(captures).filter(F.col("section") == "registered_agent"), "Name"), "value"),
+        pages(last_labelled(md.md_general(captures), "Resident Agent", F.get("lines", 0)), "value"),
     ])
     return found.filter(filled("agent")).select("capture_id", F.lower(squash("agent")).alias("agent")).dropDuplicates(
         ["capture_id"])
 
 
+def statuses(captures: DataFrame) -> DataFrame:
+    """The entity's status on every detail page that gives one: capture_id, status, lower-cased with single spaces.
+
+    DE pages give none, nor do MO bulk pages on which a general value is missing.
+    """
+    def pages(rows: DataFrame, status: Column | str) -> DataFrame:
+        return rows.select("capture_id", (F.col(status) if isinstance(status, str) else status).alias("status"))
+
+    lines = md.md_general(captures).withColumn("value", F.array_join("lines", " "))
+    pairs = [ca.ca_details(captures), co.co_sections(captures).filter(F.col("section") == "details"), lines,
+             wy.wy_general(captures)]
+    found = united([
+        pages(al.al_general(captures), "status"), pages(fl.fl_filing_info(captures), "status"),
+        pages(whole_mo_pages(captures), "page.status"), pages(mo.mo_lookup_details(captures), "status"),
+        pages(oh.oh_entity(captures), "status"), pages(pa.pa_details(captures), "status"),
+        pages(nc.nc_pages(captures), "page.own_status"),
+        pages(ms.ms_business_info(captures), F.col("fields")["Status"]),
+        pages(ny.ny_documents(captures, "detail"), F.get_json_object("doc", "$.status")),
+        *[pages(last_labelled(rows, "Status"), "value") for rows in pairs]])
+    return found.filter(filled("status")).select("capture_id", F.lower(squash("status")).alias("status")).dropDuplicates(
+        ["capture_id"])
+
+
+def current_names(captures: DataFrame) -> DataFrame:
+    """The entity's name on every page that gives it: capture_id, name.
+
+    CA and PA detail pages carry none, so there the search hits that match the searched key give it.
+    """
+    def pages(rows: DataFrame, column: str = "value") -> DataFrame:
+        return rows.select("capture_id", F.col(column).alias("name"))
+
+    found = hits.json_search_hits(captures)
+    lines = md.md_general(captures).withColumn("value", F.array_join("lines", " "))
+    return united([
+        pages(al.al_general(captures), "entity_name"), pages(de.de_details(captures), "entity_name"),
+        pages(fl.fl_filing_info(captures), "name"), pages(mo.mo_bulk_general(captures), "names"),
+        pages(mo.mo_lookup_details(captures), "name"), pages(nc.nc_general(captures), "legal_name"),
+        pages(oh.oh_entity(captures), "business_name"),
+        pages(ny.ny_documents(captures, "detail").withColumn("value", F.get_json_object("doc", "$.entityName"))),
+        pages(co.co_sections(captures).filter("section = 'details' and label = 'Name'")),
+        pages(wy.wy_general(captures).filter("label = 'Name'")), pages(lines.filter("label = 'Business Name'")),
+        pages(ms.ms_name_history(captures).filter("name_type = 'Current'"), "name"),
+        pages(hits.normalize_names(hits.match_hits_title(found)), "name"),
+        pages(hits.normalize_names(hits.match_hits_numeric(found)), "name")])
+
+
+def former_names(captures: DataFrame) -> DataFrame:
+    """Names that MS pages and matching PA search hits call former ones: capture_id, name."""
+    found = hits.split_former_names(hits.match_hits_numeric(hits.json_search_hits(captures)))
+    return ms.ms_name_history(captures).filter("name_type = 'Former'").select("capture_id", "name").union(
+        found.select("capture_id", "former_name"))
+
+
+def assumed_names(captures: DataFrame) -> DataFrame:
+    """Names under which NY entities do business: capture_id, name."""
+    rows = F.from_json("doc", "rows array<struct<assumedName string>>")["rows"]
+    return ny.ny_documents(captures, "assumed_names").select("capture_id", F.explode(rows["assumedName"]).alias("name"))
+
+
 def named_people(captures: DataFrame) -> DataFrame:
     """People and firms with their address on every detail page that lists them: capture_id, name, address."""
     contacts = mo.mo_bulk_tables(captures).filter(F.col("table_name") == "contacts")

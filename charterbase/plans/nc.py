@@ -32,7 +32,8 @@ OFFICIAL = StructType([StructField("pos", IntegerType()), StructField("title", S
 PAGE = StructType(
     [StructField("has_section", StringType())]
     + [StructField(c, StringType()) for c, _ in GENERAL_LABELS + ADDRESS_LABELS]
-    + [StructField("officials", ArrayType(OFFICIAL))]
+    # the general status may come from the label 'Annual Report Status'; this one never does
+    + [StructField("own_status", StringType()), StructField("officials", ArrayType(OFFICIAL))]
 )
 SEARCH_PAGE = StructType([StructField("links", ArrayType(LINK))])
 
@@ -65,6 +66,7 @@ def parse_nc_detail(body):
         **{column: value_beside(labels.holding(label), "a" if column == "registered_agent" else None)
            for column, label in GENERAL_LABELS},
         **{column: value_beside(labels.equal_to(label), "div", gap=" ") for column, label in ADDRESS_LABELS},
+        "own_status": value_beside(labels.named("Status")),
         "officials": [official(*e) for e in enumerate(officials.find_all("li") if officials else [])],
     }
 
