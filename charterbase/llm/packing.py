@@ -133,6 +133,7 @@ def unit_frequencies(units: DataFrame, dtype: str, vocabulary: int) -> np.ndarra
     """In how many units each token id occurs; at most one row per vocabulary entry reaches the caller."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # all words are encoded by now, and this process may live on
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
             if batch.num_rows:
@@ -282,6 +283,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) ->
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds, strict=True)], names=names)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # leaves room for the index
         # odd numbers, so that they never meet those of whole windows; the upper bits are the partition's
         sequence = (TaskContext.get().partitionId() << 34) + 1
         rows: list[tuple] = []
