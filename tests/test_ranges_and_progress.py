@@ -65,6 +65,12 @@ def test_expand_ranges_in_small_chunks(spark):
     assert got == [("a", i) for i in range(1, 11)] + [("b", 5)]
 
 
+def test_expand_ranges_spreads_a_long_range(spark):
+    df = spark.createDataFrame([(0, 79_999)], "lo long, hi long")
+    tasks = ranges.expand_ranges(df, "lo", "hi", chunk=10_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and {r["count"] for r in tasks} == {10_000}
+
+
 # Made-up checkpoint files, dirty on purpose: padding, non-digits, truncated and
 # quoted JSON, repeated and blank ledger lines, a copied log row.
 LINES = [
