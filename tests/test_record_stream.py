@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from charterbase import jobs
 from charterbase.schemas import CAPTURES
 from charterbase.streaming.jobs import latest_per_key
 from charterbase.streaming.records import ENTITY, start_record_stream
@@ -37,3 +38,13 @@ def test_restart_and_late_pages(spark, tmp_path):
     assert run() == {"A": (3, "r2", "second"), "B": (5, "r1", "now")}
     rejected = spark.read.parquet(f"{base}/rejected").collect()
     assert [(r.capture_id, r.reason) for r in rejected] == [(2, "no_value")]
+
+
+def test_a_table_of_many_files_comes_in_few_batches(spark, tmp_path):
+    log = [{"capture_id": i, "entity_key": str(i)} for i in range(12)]
+    make_captures(spark, log).repartition(12, "capture_id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/captures.parquet")
+    sizes = []
+    stream = jobs._stream_of_table(spark, str(tmp_path), "captures").writeStream.foreachBatch(
+        lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    stream.trigger(availableNow=True).start().awaitTermination()
+    assert sum(sizes) == 12 and 2 <= len(sizes) <= 4
