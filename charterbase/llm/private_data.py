@@ -2,16 +2,18 @@
 
 Strict patterns with checks (Luhn digits, number ranges) give the spans that are always redacted.  Looser patterns
 propose more spans, overlapping ones too, in formats that the strict ones miss.  Boosted trees learn which proposals are
-personal data from strict finds rewritten into those formats and from proposals that cannot be any, and a threshold per
-kind, set on held-out examples, selects those that are redacted as well.  Proposals that may be either are never taken
+personal data from all strict finds, rewritten into those formats, and from all proposals that cannot be any.  A
+threshold per kind, set on how each example is judged by trees that have not seen it, selects those that are redacted as
+well.  Proposals that may be either are never taken
 as examples, however common they are.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -46,10 +48,10 @@ DATE = r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[
 AT, DOT = (" (at) ", "(at)", " [at] ", " @ "), (" (dot) ", ".", " [dot] ")
 BETWEEN = {"ip": ("[.]", ","), "card": (".", "/", "_", ". "), "phone": (" ", ".", "-", "/", "")}
 
-SAMPLE = 5_000        # examples of each kind and label that the trees learn from and thresholds are set on
-HELD_OUT = 4          # one in so many of them is kept for the thresholds
+EVEN = 5_000          # examples of a kind and label that count in full; more of them share this weight in the trees
+FOLDS = 2             # parts of the examples, each judged by trees that learnt from the others
 PRECISION = 0.995
-LEAST_FINDS = 30      # held-out finds of a kind without which it gets no threshold
+LEAST_FINDS = 30      # finds of a kind without which it gets no threshold
 BLOCK = 256          # characters within which selected spans are compared
 PART = 256           # spans that are redacted in one cut of a text
 MOST_SENT = 200_000  # selected spans of some 100 bytes that are sent to every executor
@@ -227,31 +229,33 @@ def _examples(proposals: DataFrame) -> DataFrame:
 def _selected(proposals: DataFrame) -> DataFrame | None:
     """The proposals outside strict finds that the trees take for personal data; None where they can't learn."""
     proposals = proposals.withColumn("before", _before())
-    examples = _examples(proposals)
-    # as many of a rare kind as of a common one; each stands for all that it was drawn from
-    totals = F.broadcast(examples.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("total")))  # 8 rows
-    number = F.row_number().over(Window.partitionBy("kind", "label").orderBy("mixed"))
-    drawn = examples.withColumn("number", number).filter(F.col("number") <= SAMPLE).join(totals, ["kind", "label"]).withColumn(
-        "weight", F.col("total") / F.least("total", F.lit(SAMPLE)))
-    sample = stored(_described(drawn).select("kind", "features", "label", "mixed", "weight"), "sample")
-    held_out = F.pmod("mixed", F.lit(HELD_OUT)) == 0
-    if sample.filter(~held_out).select("label").distinct().count() < 2:
+    # examples that look the same become one row with their number, so that even very many are few rows for the trees
+    fold = F.pmod("mixed", F.lit(FOLDS)).alias("fold")
+    examples = stored(_described(_examples(proposals)).groupBy("kind", "label", "features", fold).agg(
+        F.count(F.lit(1)).alias("n")), "examples")
+    if examples.select("fold", "label").distinct().count() < 2 * FOLDS:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=1).fit(sample.filter(~held_out))
+    # all examples of a common kind together weigh little more than those of a rare one
+    totals = F.broadcast(examples.groupBy("kind", "label").agg(F.sum("n").alias("total")))  # 8 rows
+    examples = stored(examples.join(totals, ["kind", "label"]).withColumn(
+        "weight", F.col("n") * F.least("total", F.lit(EVEN)) / F.col("total")), "weighted")
+    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, weightCol="weight")
 
-    def scored(df: DataFrame) -> DataFrame:
+    def scored(model: GBTClassificationModel, df: DataFrame) -> DataFrame:
         chance = vector_to_array(F.col("probability"))[1]
         return model.transform(df).withColumn("percent", F.floor(chance * 100).cast("int"))
 
-    # per kind the lowest percentage from which on the held-out examples are precise enough
+    judged = [scored(trees.fit(examples.filter(F.col("fold") != k)), examples.filter(F.col("fold") == k)).select(
+        "kind", "label", "percent", "n") for k in range(FOLDS)]
+    # per kind the lowest percentage from which on the examples are precise enough
     above = Window.partitionBy("kind").orderBy(F.desc("percent"))
-    levels = scored(sample.filter(held_out)).groupBy("kind", "percent").agg(
-        F.sum("label").alias("finds"), F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).select(
-        "kind", "percent", *[F.sum(c).over(above).alias(c) for c in ("finds", "right", "n")])
-    thresholds = levels.filter((F.col("right") >= PRECISION * F.col("n")) & (F.col("finds") >= LEAST_FINDS)).groupBy(
+    levels = reduce(DataFrame.union, judged).groupBy("kind", "percent").agg(
+        F.sum(F.col("label") * F.col("n")).alias("finds"), F.sum("n").alias("n")).select(
+        "kind", "percent", *[F.sum(c).over(above).alias(c) for c in ("finds", "n")])
+    thresholds = levels.filter((F.col("finds") >= PRECISION * F.col("n")) & (F.col("finds") >= LEAST_FINDS)).groupBy(
         "kind").agg(F.min("percent").alias("least"))
     possible = proposals.filter(~F.col("known") & sound(F.col("value"), F.col("before")))
-    return scored(_described(possible)).join(F.broadcast(thresholds), "kind").filter(  # 4 rows
+    return scored(trees.fit(examples), _described(possible)).join(F.broadcast(thresholds), "kind").filter(  # 4 rows
         F.col("percent") >= F.col("least"))
 
 

@@ -98,6 +98,25 @@ def test_looser_formats_as_common_as_strict_ones(spark):
     assert not wrong, (len(wrong), wrong[:5])
 
 
+def test_trees_learn_from_all_examples(spark, monkeypatch):
+    # made-up contacts and numbers, more of each than weigh in full
+    rows = [f"write to user{i}@host{i % 9}.com now" for i in range(300)] + [f"host 300.{i}.1.1 is wrong" for i in range(200)]
+    seen = []
+
+    class Trees(private_data.GBTClassifier):
+        def fit(self, examples):
+            seen.append(examples.groupBy("label").agg({"n": "sum", "weight": "sum"}).orderBy("label").collect())
+            return super().fit(examples)
+
+    monkeypatch.setattr(private_data, "GBTClassifier", Trees)
+    monkeypatch.setattr(private_data, "EVEN", 100)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert private_data.private_spans(docs).count() == 500
+    assert [(r.label, r["sum(n)"], round(r["sum(weight)"])) for r in seen[-1]] == [(0.0, 200, 100), (1.0, 300, 100)]
+    # each example is judged once by trees that have not seen it
+    assert [sum(fit[i]["sum(n)"] for fit in seen[:-1]) for i in (0, 1)] == [200, 300]
+
+
 def test_proposals_lie_where_their_text_is(spark):
     # made-up addresses, of which the second continues the characters of the first
     text = "a@b.com_x@c.org, then foo (at) bar (dot) com"
