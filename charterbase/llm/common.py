@@ -12,12 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charterbase.session import scratch_path, ship_package
-
-# Whole texts travel to the Python workers, long ones next to each other where a table is sorted by size: a batch ends
-# at whichever bound it meets first.
-BATCH_BOUNDS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-                "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+from charterbase.session import prepare, scratch_path
 
 # White space of the word rules: space and the five control characters \t \n \v \f \r.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,14 +23,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def prepare(spark: SparkSession) -> None:
-    """Make the package importable on executors and bound an Arrow batch, where the cluster has not."""
-    ship_package(spark)
-    for name, value in BATCH_BOUNDS.items():
-        if not spark.sparkContext.getConf().contains(name):
-            spark.conf.set(name, value)
-
-
 _RECORDED: list[list[str]] = []  # for each open ``recorded`` block the folders written in it
 
 

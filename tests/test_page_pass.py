@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+import resource
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from charterbase import jobs
+from charterbase.functions.arrow import few_pages, map_pages
 from charterbase.plans import co, de, fl, mo, wy
 from charterbase.plans.page_pass import failed_pages, parse_pages, parsed_captures
 from charterbase.operators.pages import classify_pages, with_usability
@@ -41,3 +46,20 @@ def test_pages_that_cannot_be_parsed_keep_the_error(spark):
     log = make_captures(spark, [{"profile": "nc", "step": "search", "body": "<p>x</p>"}, {"profile": "nc", "http_status": 500}])
     [failed] = failed_pages(parse_pages(log)).collect()
     assert failed.capture_id == 1 and "Error" in failed.parse_failure
+
+
+def test_memory_of_a_task_does_not_grow_with_its_pages(spark):
+    # the made-up parser gives much text for a short page, and the memory that its process has taken so far
+    def parse(body):
+        return {"words": [f"{body} {i}" for i in range(3000)], "taken": resource.getrusage(resource.RUSAGE_SELF).ru_maxrss}
+
+    schema = StructType([StructField("words", ArrayType(StringType())), StructField("taken", LongType())])
+    pages = spark.range(0, 6000, 1, 1).select("id", F.col("id").cast("string").alias("body"))
+    first, last = map_pages(pages, parse, schema, keep=("id",)).agg(F.min("page.taken"), F.max("page.taken")).first()
+    assert last - first < 400_000  # KB
+
+
+def test_parsed_pages_leave_in_small_batches():
+    batch = pa.RecordBatch.from_pydict({"id": range(1001)})
+    parts = list(few_pages([batch]))
+    assert max(p.num_rows for p in parts) <= 250 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
