@@ -14,7 +14,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from charterbase.llm.common import keyed, prepare
 
 BLOCK_CHARS = 16_000_000  # a block's words, positions and ids fit in some 300 MB
 HELD_WORDS = 300_000  # encoded words that a task gathers before it sends them back
+COPIED = 100_000  # words whose ids are copied at once
 IDS = np.dtype("<u4")
 
 # A space goes with the word after it, white space before that stays together, and a last other white-space character
@@ -62,11 +63,19 @@ def unpacked(data: bytes, count: int) -> np.ndarray:
 
 
 def spread(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The parts of ``values``, whose ``lengths`` are given, in the order of ``chosen``, and where each begins and ends."""
+    """The parts of ``values``, whose ``lengths`` are given, in the order of ``chosen``, and where each begins and ends.
+
+    They are copied some at a time, since the places of all values take many times the memory of the values.
+    """
     starts = np.cumsum(lengths) - lengths
-    taken = lengths[chosen]
-    ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int64)
-    return values[np.repeat(starts[chosen] - ends[:-1], taken) + np.arange(ends[-1])], ends
+    ends = np.zeros(len(chosen) + 1, np.int64)
+    np.cumsum(lengths[chosen], out=ends[1:])
+    found = np.empty(ends[-1], values.dtype)
+    for at in range(0, len(chosen), COPIED):
+        part, bounds = chosen[at:at + COPIED], ends[at:at + COPIED + 1]
+        places = np.repeat(starts[part] - bounds[:-1], lengths[part]) + np.arange(bounds[0], bounds[-1])
+        found[bounds[0]:bounds[-1]] = values[places]
+    return found, ends
 
 
 class Block:
@@ -83,8 +92,12 @@ class Block:
         self.texts.append(np.fromiter(map(self.found.__getitem__, parts), IDS, len(parts)))
         self.chars += len(text)
 
-    def split(self, pattern) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The words that ``pattern`` finds, the number of words of each text, and the positions of all."""
+    def words(self, pattern) -> list[str]:
+        """The distinct words that ``pattern`` finds."""
+        return list(dict.fromkeys(chain.from_iterable(map(pattern.findall, self.found))))
+
+    def split(self, pattern) -> tuple[np.ndarray, np.ndarray]:
+        """The number of words of each text, and the positions of all in the list of ``words``."""
         words: dict[str, int] = defaultdict(count().__next__)
         flat, lengths = array("I"), array("I")
         for stretch in self.found:
@@ -92,8 +105,12 @@ class Block:
             lengths.append(len(parts))
             flat.extend(map(words.__getitem__, parts))
         self.found.clear()
-        places, ends = spread(np.array(flat, IDS), np.array(lengths, np.int64), np.concatenate(self.texts))
-        return list(words), np.diff(ends[np.cumsum([0, *map(len, self.texts)])]), places
+        words.clear()
+        bounds = np.cumsum([0, *map(len, self.texts)])
+        stretches = np.concatenate(self.texts)
+        self.texts.clear()
+        places, ends = spread(np.array(flat, IDS), np.array(lengths, np.int64), stretches)
+        return np.diff(ends[bounds]), places
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
@@ -113,7 +130,7 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         import regex
 
-        cut, pieces = regex.compile(WORDS), regex.compile(pattern)
+        cut = regex.compile(WORDS)
         block = None
         for batch in batches:
             if not batch.num_rows:
@@ -124,13 +141,17 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
             for text in batch.column("text").to_pylist():
                 block.add(text or "", cut)
             if block.chars >= BLOCK_CHARS:
-                yield number, ids, *block.split(pieces)
+                yield number, ids, block
                 block = None
         if block is not None:
-            yield number, ids, *block.split(pieces)
+            yield number, ids, block
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, ids, _, sizes, places in blocks(batches):
+        import regex
+
+        pieces = regex.compile(pattern)
+        for number, ids, block in blocks(batches):
+            sizes, places = block.split(pieces)
             ids = pa.concat_arrays(ids)
             yield pa.RecordBatch.from_arrays(
                 [number, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
@@ -138,7 +159,11 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
                 names=["block", "doc_ids", "sizes", "places"])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, _, found, _, _ in blocks(batches):
+        import regex
+
+        pieces = regex.compile(pattern)
+        for number, _, block in blocks(batches):
+            found = block.words(pieces)
             for i in range(0, len(found), 10_000):
                 part = found[i:i + 10_000]
                 yield pa.RecordBatch.from_arrays(
@@ -183,14 +208,14 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame
         parts = [(unpacked(r["data"], r["size"]), r["words"]) for r in encoded_words.to_pylist()]
         place, lengths, ids = (np.concatenate([v[a * n:b and b * n] for v, n in parts] or [np.zeros(0, IDS)])
                                for a, b in ((0, 1), (1, 2), (2, None)))
-        at = np.empty(len(place), np.int64)
-        at[place] = np.arange(len(place))
+        at = np.empty(len(place), IDS)
+        at[place] = np.arange(len(place), dtype=IDS)
         ids, ends = spread(ids, lengths.astype(np.int64), at[unpacked(block.column("places")[0].as_py(), int(sizes.sum()))])
         bounds = ends[np.concatenate([[0], np.cumsum(sizes)])]
+        offsets = pa.array(bounds * IDS.itemsize, pa.int32())  # an error where a block's ids take over 2 GB
         return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(),
                          "n_tokens": pa.array(np.diff(bounds), pa.int64()),
-                         "ids": pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                                         pa.binary())})
+                         "ids": pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(ids)])})
 
     found = rows.mapInArrow(words, "block long, place int, word string").repartition("word")
     ids = found.sortWithinPartitions("word").mapInArrow(encode, "block long, words int, size int, data binary")

@@ -1,6 +1,7 @@
 """Ids and decoded bytes against the library that defines the encoding."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -47,3 +48,14 @@ def test_empty_table_and_null_ids(spark, ranks):
     assert byte_pairs.encoded(spark.createDataFrame([], "doc_id long, text string"), ranks, SPLIT_PATTERN).count() == 0
     rows = spark.createDataFrame([(1, None), (2, b"")], "n int, ids binary")
     assert [(r.n, r.bytes) for r in byte_pairs.decoded(rows, ranks).orderBy("n").collect()] == [(1, None), (2, b"")]
+
+
+def test_ids_are_copied_in_little_memory():
+    values, lengths = np.arange(3_000, dtype="<u4"), np.full(1_000, 3)
+    chosen = np.arange(1_000_000) % 1_000
+    tracemalloc.start()
+    found, ends = byte_pairs.spread(values, lengths, chosen)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == np.arange(3_000_000) % 3_000).all() and (ends == np.arange(1_000_001) * 3).all()
+    assert peak < 4 * found.nbytes
