@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +35,16 @@ PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long
 # Byte-level vocabularies write each byte as one letter: printable Latin-1 characters as themselves, the others in
 # order from U+0100.
 _unprinted = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
-BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(_unprinted)}
+_letters = {b: chr(0x100 + i) for i, b in enumerate(_unprinted)}
+BYTE_LETTERS = [_letters.get(b, chr(b)) for b in range(256)]
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as bytes; each distinct word is encoded once.
 
     Exact for tokenizers that lower-case, drop white space and split letters from punctuation before the merges: no
-    token then crosses a space, a full stop or comma after a letter stands alone, and a word of Latin letters needs the
-    merges only.
+    token then crosses a space or the place between a letter and the signs after it, and a word of Latin letters needs
+    the merges only.
     """
 
     LIMIT = 500_000  # some 90 MB; later words, by then rare ones, are encoded each time
@@ -54,23 +56,25 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(spec)
         self.merges = self.tokenizer.model
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.width = int(self.dtype[-1])
 
     def __missing__(self, word: str) -> bytes:
         plain, end = word, b""
-        latin = max(word, default="") <= "\xff"
+        latin = word.isascii() or max(word) <= "\xff"
         if latin and "<|" not in word:
             plain = word.lower()
-            if len(plain) > 1 and plain[-1] in ".," and plain[-2].isalpha():
-                plain, end = plain[:-1], self[plain[-1]]
+            bare = plain.rstrip(punctuation)
+            if len(bare) < len(plain) and bare[-1:].isalpha():
+                plain, end = bare, self[plain[len(bare):]]
         room = len(self) < self.LIMIT
         found = self.get(plain) if plain is not word else None
         if found is None:
             if latin and plain.isalpha():
-                letters = plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+                letters = plain if plain.isascii() else "".join([BYTE_LETTERS[b] for b in plain.encode()])
                 ids = [token.id for token in self.merges.tokenize(letters)]
             else:
                 ids = self.tokenizer.encode(plain, add_special_tokens=False).ids
-            found = np.array(ids, self.dtype).tobytes()
+            found = b"".join([i.to_bytes(self.width, "little") for i in ids])
             if room:
                 self[plain] = found
         if plain is not word:

@@ -77,3 +77,11 @@ def test_windows_of_many_short_units_stay_related():
 
 def test_empty_table(spark, tokenizer):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer, 1).count() == 0
+
+
+def test_signs_after_a_word_are_encoded_once(tokenizer):
+    words = packing.WordIds(tokenizer)
+    text = "river%%% bank%%% (über)!? it's'. x_y__ 5%% a5%%"  # made up
+    found = np.frombuffer(words.encode(text), words.dtype).tolist()
+    assert found == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"river", "bank", "%%%"} <= words.keys()
