@@ -14,8 +14,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +47,7 @@ DATE = r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[
 AT, DOT = (" (at) ", "(at)", " [at] ", " @ "), (" (dot) ", ".", " [dot] ")
 BETWEEN = {"ip": ("[.]", ","), "card": (".", "/", "_", ". "), "phone": (" ", ".", "-", "/", "")}
 
+STEPS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24)  # numbers from which on the trees may tell proposals apart
 EVEN = 5_000          # examples of a kind and label that count in full; more of them share this weight in the trees
 FOLDS = 2             # parts of the examples, each judged by trees that learnt from the others
 PRECISION = 0.995
@@ -194,21 +194,29 @@ def _described(proposals: DataFrame) -> DataFrame:
 
     Any number of the right length can be a phone number, so neither its length nor its soundness is a feature: the trees
     have to tell it by its format and context.
+
+    Numbers become one yes-or-no feature for each of ``STEPS``.  Spark would look for the steps of a numeric feature in a
+    sample of the rows; yes-or-no features have none to look for, so that every row counts.
     """
     value, before = F.col("value"), F.lower("before")
     features = {f"is_{k}": F.col("kind") == k for k in KINDS}
     features |= {f"near_{k}": before.rlike(words) for k, words in CONTEXT.items()}
-    features |= {f"n_{name}": F.length(F.regexp_replace(value, f"[^{chars}]", "")) for name, chars in (
-        ("spaces", r"\x20"), ("dashes", "-"), ("dots", "."), ("brackets", r"()\[\]"), ("letters", "A-Za-z"),
-        ("slashes", "/_"), ("commas", ","))}
     features |= {
-        "groups": F.size(F.split(value, "[^0-9]+")), "last": F.length(F.regexp_extract(value, "[0-9]{0,5}$", 0)),
-        "first": F.coalesce(F.expr("try_cast(substring(regexp_replace(value, '[^0-9]', ''), 1, 1) AS int)"), F.lit(-1)),
         "sound": (F.col("kind") != "phone") & sound(value, F.col("before")),
         "in_word": before.rlike(r"[\p{L}0-9_]$"), "line_start": before.rlike(r"(?:^|\n)$")}
-    named = proposals.withColumns({f"x_{k}": v.cast("double") for k, v in features.items()})
-    return VectorAssembler(inputCols=[f"x_{k}" for k in features], outputCol="features").transform(named).drop(
-        *[f"x_{k}" for k in features])
+    numbers = {f"n_{name}": F.length(F.regexp_replace(value, f"[^{chars}]", "")) for name, chars in (
+        ("spaces", r"\x20"), ("dashes", "-"), ("dots", "."), ("brackets", r"()\[\]"), ("letters", "A-Za-z"),
+        ("slashes", "/_"), ("commas", ","))}
+    numbers |= {
+        "groups": F.size(F.split(value, "[^0-9]+")), "last": F.length(F.regexp_extract(value, "[0-9]{0,5}$", 0)),
+        # 1 to 10 for the digits, 0 for none
+        "first": F.coalesce(F.expr("try_cast(substring(regexp_replace(value, '[^0-9]', ''), 1, 1) AS int)") + 1, F.lit(0))}
+    steps = F.array(*map(F.lit, STEPS))
+    stepped = F.flatten(F.transform(F.array(*numbers.values()), lambda n: F.transform(steps, lambda s: (n >= s).cast("double"))))
+    size = len(features) + len(numbers) * len(STEPS)
+    binary = {"ml_attr": {"attrs": {"binary": [{"idx": i} for i in range(size)]}, "num_attrs": size}}
+    vector = array_to_vector(F.concat(F.array(*[v.cast("double") for v in features.values()]), stepped))
+    return proposals.select("*", vector.alias("features", metadata=binary))
 
 
 def _examples(proposals: DataFrame) -> DataFrame:

@@ -145,3 +145,12 @@ def test_overlapping_strict_finds_are_known(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert private_data.private_spans(docs).count() == 0 and private_data.redacted(docs).count() == 0
+
+
+def test_trees_need_no_sample_to_choose_steps(spark):
+    # made-up proposals
+    rows = spark.createDataFrame([("phone", "030 123 4567", "call "), ("email", "a (at) b.org", "")], "kind string, value string, before string")
+    described = private_data.stored(private_data._described(rows), "described")
+    features = described.schema["features"].metadata["ml_attr"]
+    assert features["attrs"].keys() == {"binary"} and len(features["attrs"]["binary"]) == features["num_attrs"]
+    assert described.select("features").distinct().count() == 2
